@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from itertools import permutations
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -44,13 +45,11 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def require_apart(spark: SparkSession, source: str, *targets: str) -> None:
-    """Refuse outputs that would overwrite the input or one another."""
-    paths = [f"{absolute_uri(spark, path)}/" for path in (source, *targets)]
-    for position, path in enumerate(paths):
-        for other in paths[:position]:
-            if path.startswith(other) or other.startswith(path):
-                raise ValueError(f"{path} and {other} must not be the same or lie in one another")
+def require_apart(spark: SparkSession, *paths: str) -> None:
+    """Refuse a job's paths if writing to one would overwrite another."""
+    for inner, outer in permutations([f"{absolute_uri(spark, path)}/" for path in paths], 2):
+        if inner.startswith(outer):
+            raise ValueError(f"{inner} and {outer} must not be the same or lie in one another")
 
 
 def read_note(spark: SparkSession, path: str) -> dict[str, Any]:

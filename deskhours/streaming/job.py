@@ -14,7 +14,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from deskhours.sources import folders
 
+# Event times are wall-clock times read as UTC. In any other zone, adding days to one would be off
+# by an hour across a daylight-saving change.
 _REQUIRED_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
     "spark.sql.streaming.multipleWatermarkPolicy": "min",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
@@ -72,11 +75,11 @@ class StreamJob(ABC):
                 for flow in self.flows(*feeds)
             ]
 
-    def catch_up(self, *feeds: DataFrame) -> None:
-        """Process all that the feeds hold now, then stop."""
-        with stopping(self.start(*feeds)) as queries:
-            for query in queries:
-                query.awaitTermination()
+    def run(self, *feeds: DataFrame, every: str | None = None) -> None:
+        """Start the job and wait until it has ended, or until any of its queries fails."""
+        with stopping(self.start(*feeds, every=every)) as queries:
+            while queries := [query for query in queries if not query.awaitTermination(1)]:
+                pass
 
     def _checkpoint(self, flow: str) -> str:
         return f"{self.folder}/checkpoints/{flow}"
