@@ -49,7 +49,7 @@ def compare_idle_thresholds(
         for name, run in thresholds.items()
     )
     hours = (
-        idle.idle_samples_by_threshold(idle.instants(log), thresholds)
+        idle.idle_samples_by_threshold(log, thresholds)
         .groupBy("username")
         .agg(F.array(*variants).alias("variants"))
         .select("username", F.inline("variants"))

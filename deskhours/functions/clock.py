@@ -19,17 +19,20 @@ DAY = 86400
 
 _EPOCH = datetime(1970, 1, 1)
 _PAST_YEAR_ONE = 1_000_000 * DAY
+_MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 
 def wall_time(value: datetime | date) -> Column:
     """A timestamp literal without a zone."""
     if getattr(value, "tzinfo", None) is not None:
         raise ValueError(f"expected a wall-clock time without a zone, not {value}")
-    return F.lit(value.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{value.isoformat()}'")
 
 
 def plus_seconds(moment: Column | str, seconds: Column | int) -> Column:
-    return as_column(moment) + F.lit(seconds) * F.expr("INTERVAL '1' SECOND")
+    if isinstance(seconds, Column):
+        return as_column(moment) + seconds * F.expr("INTERVAL '1' SECOND")
+    return as_column(moment) + F.expr(f"INTERVAL '{seconds}' SECOND")
 
 
 def whole_seconds(moment: Column | str) -> Column:
@@ -47,6 +50,15 @@ def from_seconds(seconds: Column) -> Column:
     return plus_seconds(wall_time(_EPOCH), seconds)
 
 
+def microseconds(moment: Column | str) -> Column:
+    """Microseconds since 1970, the full precision of a timestamp."""
+    return F.call_function("div", as_column(moment) - wall_time(_EPOCH), F.expr(_MICROSECOND))
+
+
+def from_microseconds(count: Column) -> Column:
+    return wall_time(_EPOCH) + count * F.expr(_MICROSECOND)
+
+
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """The distance of two times, each cut to whole seconds first."""
     return whole_seconds(end) - whole_seconds(start)

@@ -1,0 +1,44 @@
+"""Setting apart the few user-days that are too large to handle in one piece.
+
+A person sends a few hundred samples a day, and the cheapest way to put them in order is to pack
+them into one array. A login shared by a whole fleet of kiosks, or an agent that sends one sample
+over and over, can make a single user-day as large as a third of the log. Such days take a slower
+route that spreads each of them over many tasks. Both routes give the same result.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from deskhours.functions import clock
+
+LIMIT_SETTING = "spark.deskhours.crowded_day_samples"
+DEFAULT_LIMIT = 100_000
+
+_MOST_DAYS_LISTED = 10_000
+
+
+def by_crowding(
+    log: DataFrame,
+    ordinary: Callable[[DataFrame], DataFrame],
+    crowded: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Apply ``ordinary`` to the user-days within the limit of samples and ``crowded`` to the rest.
+
+    The user-days are counted at once, in a pass over two columns of the log. If too many are
+    crowded to name them in a filter, the whole log takes the ``crowded`` route.
+    """
+    limit = int(log.sparkSession.conf.get(LIMIT_SETTING, str(DEFAULT_LIMIT)))
+    # User-days with the same hash are counted together, which errs on the safe side.
+    user_day = F.xxhash64("username", clock.day_of())
+    oversized = log.groupBy(user_day.alias("user_day")).count().where(F.col("count") > limit)
+    listed = [row.user_day for row in oversized.take(_MOST_DAYS_LISTED + 1)]
+    if not listed:
+        return ordinary(log)
+    if len(listed) > _MOST_DAYS_LISTED:
+        return crowded(log)
+    is_crowded = user_day.isin(listed)
+    return ordinary(log.where(~is_crowded)).unionByName(crowded(log.where(is_crowded)))

@@ -3,104 +3,93 @@
 A user's samples are ordered by time, inactive first on ties. Repeated rows count, a run goes on
 over holes in the log, and midnight ends it.
 
-One login may own a large share of the log, so no step sorts a whole user-day. Samples of the
-same instant are counted up before the first shuffle, each clock hour is then summarised on its
-own, and a day is put together from at most 24 summaries.
+An ordinary user-day is shuffled once, as an array of eight bytes per sample. A crowded one is
+never gathered or sorted whole: its copies are counted up before the first shuffle and its runs
+are found hour by hour. :mod:`deskhours.operators.crowding` tells the two apart.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskhours.functions import clock, measures
 from deskhours.functions.arithmetic import from_hundredths, or_zero
 from deskhours.operators.activity import dated, with_day
+from deskhours.operators.crowding import by_crowding
 from deskhours.operators.timeline import stretches
 from deskhours.rules import DEFAULT_RULES, Rules
 
+_USER_DAY = ["username", "day"]
 
-def instants(log: DataFrame) -> DataFrame:
-    """``username, datetime`` with the number of ``inactive`` and ``active`` samples taken then."""
-    flagged = log.select("username", "datetime", measures.is_active().alias("is_active"))
-    return flagged.groupBy("username", "datetime").agg(
-        F.count_if(~F.col("is_active")).alias("inactive"), F.count_if("is_active").alias("active")
-    )
-
-
-def _if_idle(run: Column, min_run: int) -> Column:
-    return F.when(run >= min_run, run).otherwise(0)
 
+def _packed_days(log: DataFrame) -> DataFrame:
+    """``username, day, marks, flags`` for user-days that are known not to be crowded.
 
-def _concatenate(periods: DataFrame, unit: str, thresholds: Mapping[str, int]) -> DataFrame:
-    """Summarise each user's consecutive periods as one longer period per ``unit``.
-
-    A period knows its ``inactive`` samples, how many of them come ``before_first`` and
-    ``before_last`` active sample (null without one), and for each threshold the idle samples
-    enclosed between these two. The runs at its ends stay open until a neighbour closes them.
+    A mark is a sample's time in microseconds with its activity appended as the lowest bit, so
+    sorted marks are in the order of the samples. ``flags`` spells out those bits.
     """
-    earlier = (
-        Window.partitionBy("username", unit)
-        .orderBy("login")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    offset = or_zero(F.sum("inactive").over(earlier))
+    mark = or_zero(clock.microseconds("datetime")) * 2 + measures.is_active().cast("long")
+    digits = F.expr("transform(marks, mark -> if(mark & 1 = 1, '1', '0'))")
     return (
-        periods.withColumn("offset", offset)
-        .withColumns({end: F.col(end) + F.col("offset") for end in ("before_first", "before_last")})
-        .withColumn("closed_run", F.col("before_first") - F.max("before_last").over(earlier))
-        .groupBy("username", unit)
-        .agg(
-            F.min("login").alias("login"),
-            F.max("logout").alias("logout"),
-            F.sum("samples").alias("samples"),
-            F.sum("inactive").alias("inactive"),
-            F.min("before_first").alias("before_first"),
-            F.max("before_last").alias("before_last"),
-            *(
-                F.sum(F.col(name) + _if_idle(F.col("closed_run"), min_run)).alias(name)
-                for name, min_run in thresholds.items()
-            ),
-        )
+        log.select("username", clock.day_of().alias("day"), mark.alias("mark"))
+        .groupBy(*_USER_DAY)
+        .agg(F.sort_array(F.collect_list("mark")).alias("marks"))
+        .withColumn("flags", F.array_join(digits, ""))
     )
 
 
-def idle_samples_by_threshold(counted: DataFrame, thresholds: Mapping[str, int]) -> DataFrame:
+def _time_at(position: Column | int) -> Column:
+    """The time of a packed day's sample, counted from 0; null past its end or without a day."""
+    taken = clock.from_microseconds(F.shiftright(F.get("marks", position), 1))
+    return F.when(F.col("day").isNotNull(), taken)
+
+
+def _points(log: DataFrame) -> DataFrame:
+    """``username, day, datetime, is_active`` with the number of such ``samples``."""
+    alike = with_day(log).groupBy(*_USER_DAY, "datetime", measures.is_active().alias("is_active"))
+    return alike.agg(F.count("*").alias("samples"))
+
+
+def idle_samples_by_threshold(log: DataFrame, thresholds: Mapping[str, int]) -> DataFrame:
     """``username, day, login, logout, samples`` and one count of idle samples per threshold.
 
     Args:
-        counted: the result of :func:`instants`.
         thresholds: for each result column, the shortest run that counts as idle.
     """
-    before_active = F.when(F.col("active") > 0, F.col("inactive"))
-    moments = (
-        counted.withColumn("hour", clock.slot_of("datetime", clock.HOUR))
-        .repartition("username", "hour")
-        .select(
-            "username",
-            "hour",
-            "inactive",
-            F.col("datetime").alias("login"),
-            F.col("datetime").alias("logout"),
-            (F.col("inactive") + F.col("active")).alias("samples"),
-            before_active.alias("before_first"),
-            before_active.alias("before_last"),
-            *(F.lit(0).alias(name) for name in thresholds),
+
+    def ordinary(samples: DataFrame) -> DataFrame:
+        def idle(min_run: int) -> Column:
+            runs = F.regexp_extract_all("flags", F.lit(f"0{{{min_run},}}"), 0)
+            return F.length(F.array_join(runs, "")).cast("long")
+
+        return _packed_days(samples).select(
+            *_USER_DAY,
+            _time_at(0).alias("login"),
+            _time_at(F.size("marks") - 1).alias("logout"),
+            F.size("marks").cast("long").alias("samples"),
+            *(idle(min_run).alias(name) for name, min_run in thresholds.items()),
         )
-    )
-    # Partitioning by user here also serves the per-user totals and roster joins that follow.
-    hours = _concatenate(moments, "hour", thresholds).repartition("username")
-    days = _concatenate(hours.withColumn("day", clock.day_of("login")), "day", thresholds)
 
-    def whole_day(name: str, min_run: int) -> Column:
-        first_run = _if_idle(F.col("before_first"), min_run)
-        last_run = _if_idle(F.col("inactive") - or_zero("before_last"), min_run)
-        return F.when(F.col("day").isNull(), 0).otherwise(first_run + F.col(name) + last_run)
+    def crowded(samples: DataFrame) -> DataFrame:
+        def idle(min_run: int) -> Column:
+            is_idle = ~F.col("is_active") & (F.col("samples") >= min_run)
+            return F.sum(F.when(is_idle, F.col("samples")).otherwise(0))
 
-    totals = (whole_day(name, min_run).alias(name) for name, min_run in thresholds.items())
-    return days.select("username", "day", "login", "logout", "samples", *totals)
+        runs = stretches(_points(samples), _USER_DAY, "is_active")
+        return runs.groupBy(*_USER_DAY).agg(
+            F.min("first_seen").alias("login"),
+            F.max("last_seen").alias("logout"),
+            F.sum("samples").alias("samples"),
+            *(idle(min_run).alias(name) for name, min_run in thresholds.items()),
+        )
+
+    is_undated = F.col("day").isNull()
+    return by_crowding(log, ordinary, crowded).withColumns(
+        {name: F.when(is_undated, 0).otherwise(F.col(name)) for name in thresholds}
+    )
 
 
 def user_days(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -108,7 +97,7 @@ def user_days(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
     A user's undated samples have no order. They give one row with a null day that is never idle.
     """
-    return idle_samples_by_threshold(instants(log), {"idle_samples": rules.min_idle_run})
+    return idle_samples_by_threshold(log, {"idle_samples": rules.min_idle_run})
 
 
 def with_idle_hours(days: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -121,56 +110,73 @@ def user_idle_hours(days: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return days.groupBy("username").agg(measures.idle_hours(rules).alias("idle_hours"))
 
 
-def idle_runs(counted: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Every idle run in the result of :func:`instants`.
+def idle_runs(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Every idle run: ``username, run_start, run_end, samples, resumed_at, confirmed_at``.
 
-    Returns ``username, run_start, run_end, samples``, then ``resumed_at``, the active sample that
-    follows on the same day, and ``confirmed_at``, the sample that made the run long enough.
+    ``resumed_at`` is the active sample that follows on the same day, and ``confirmed_at`` the
+    sample that made the run long enough.
     """
-    parts = F.array(
-        F.struct(F.lit(False).alias("is_active"), F.col("inactive").alias("samples")),
-        F.struct(F.lit(True).alias("is_active"), F.col("active").alias("samples")),
-    )
-    points = (
-        with_day(dated(counted))
-        .select("username", "day", "datetime", F.inline(parts))
-        .where(F.col("samples") > 0)
-    )
-    runs = stretches(points, ["username", "day"], "is_active", min_samples=rules.min_idle_run)
-    return runs.where(~F.col("is_active")).select(
-        "username",
-        F.col("first_seen").alias("run_start"),
-        F.col("last_seen").alias("run_end"),
-        "samples",
-        F.col("next_seen").alias("resumed_at"),
-        "confirmed_at",
-    )
+
+    def run_within(gap: Column) -> Column:
+        return F.struct(
+            _time_at(gap.before + 1).alias("run_start"),
+            _time_at(gap.after - 1).alias("run_end"),
+            (gap.after - gap.before - 1).cast("long").alias("samples"),
+            _time_at(gap.after).alias("resumed_at"),
+            _time_at(gap.before + rules.min_idle_run).alias("confirmed_at"),
+        )
+
+    def ordinary(samples: DataFrame) -> DataFrame:
+        # A run fills the gap between the positions of two active samples or the ends of the day.
+        active = F.expr("array_compact(transform(marks, (mark, n) -> if(mark & 1 = 1, n, NULL)))")
+        gaps = F.arrays_zip(
+            F.array_prepend("active", -1).alias("before"),
+            F.array_append("active", F.size("marks")).alias("after"),
+        )
+        long_gaps = F.filter(gaps, lambda gap: gap.after - gap.before > rules.min_idle_run)
+        days = _packed_days(samples).withColumn("active", active)
+        return days.select("username", F.inline(F.transform(long_gaps, run_within)))
+
+    def crowded(samples: DataFrame) -> DataFrame:
+        runs = stretches(_points(samples), _USER_DAY, "is_active", min_samples=rules.min_idle_run)
+        return runs.where(~F.col("is_active")).select(
+            "username",
+            F.col("first_seen").alias("run_start"),
+            F.col("last_seen").alias("run_end"),
+            "samples",
+            F.col("next_seen").alias("resumed_at"),
+            "confirmed_at",
+        )
+
+    return by_crowding(dated(log), ordinary, crowded)
 
 
 def activity_sequences(log: DataFrame) -> DataFrame:
     """``username, day, flags``: one character per sample in time order, '1' if it is active.
 
-    The text is built hour by hour, so only its own characters meet in one place. Use
+    A crowded day's text is built hour by hour, so only its own characters meet in one place. Use
     :func:`flags_as_array` for a list of numbers.
     """
 
-    def joined(order: str) -> Column:
-        pieces = F.sort_array(F.collect_list(F.struct(order, "flags")))
-        return F.array_join(pieces["flags"], "").alias("flags")
-
-    def digits(digit: str, count: str) -> Column:
-        return F.repeat(F.lit(digit), F.col(count).cast("int"))
+    def ordinary(samples: DataFrame) -> DataFrame:
+        return _packed_days(samples).drop("marks")
+
+    def crowded(samples: DataFrame) -> DataFrame:
+        def joined(*order: str) -> Column:
+            pieces = F.sort_array(F.collect_list(F.struct(*order, "flags")))
+            return F.array_join(pieces["flags"], "").alias("flags")
+
+        digit = F.when(F.col("is_active"), "1").otherwise("0")
+        return (
+            _points(samples)
+            .withColumn("flags", F.repeat(digit, F.col("samples").cast("int")))
+            .groupBy(*_USER_DAY, F.hour("datetime").alias("hour"))
+            .agg(joined("datetime", "is_active"))
+            .groupBy(*_USER_DAY)
+            .agg(joined("hour"))
+        )
 
-    return (
-        with_day(instants(log))
-        .withColumn("hour", F.hour("datetime"))
-        .repartition("username", "day", "hour")
-        .withColumn("flags", F.concat(digits("0", "inactive"), digits("1", "active")))
-        .groupBy("username", "day", "hour")
-        .agg(joined("datetime"))
-        .groupBy("username", "day")
-        .agg(joined("hour"))
-    )
+    return by_crowding(log, ordinary, crowded)
 
 
 def flags_as_array(sequences: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from deskhours.functions import clock
+from deskhours.functions.arithmetic import floor_div
 
 
 def running_count(condition: Column, window: WindowSpec) -> Column:
@@ -75,21 +76,23 @@ def stretches(
     def continues(window: WindowSpec) -> Column:
         same = F.lag(value).over(window) == F.col(value)
         if break_seconds is not None:
-            pause = clock.seconds_between(F.lag("last_seen").over(window), "first_seen")
+            pause = clock.whole_seconds("first_seen") - F.lag("last_second").over(window)
             same &= pause < break_seconds
         return F.coalesce(same, F.lit(False))
 
     def merged(parts: DataFrame, *group: str) -> DataFrame:
-        opening = F.sort_array(F.flatten(F.collect_list("opening")))
+        opening = F.slice(F.sort_array(F.flatten(F.collect_list("opening"))), 1, min_samples)
         return parts.groupBy(*keys, *group, value).agg(
             F.min("first_seen").alias("first_seen"),
             F.max("last_seen").alias("last_seen"),
+            F.max("last_second").alias("last_second"),
             F.sum("samples").alias("samples"),
             F.max_by("next_seen", "last_seen").alias("next_seen"),
-            F.slice(opening, 1, min_samples).alias("opening"),
+            opening.alias("opening"),
         )
 
-    # Within each clock hour, join points into pieces that remember their first few times.
+    # Within each clock hour, join points into pieces that remember their first few times. Spark
+    # prunes that memory from the plan unless ``confirmed_at`` is used.
     in_hour = Window.partitionBy(*keys, "hour").orderBy("first_seen", value)
     in_piece = Window.partitionBy(*keys, "hour", "piece").orderBy("first_seen")
     earlier = F.sum("samples").over(in_piece) - F.col("samples")
@@ -99,10 +102,11 @@ def stretches(
             *keys,
             value,
             "samples",
-            clock.slot_of("datetime", clock.HOUR).alias("hour"),
             F.col("datetime").alias("first_seen"),
             F.col("datetime").alias("last_seen"),
+            clock.whole_seconds("datetime").alias("last_second"),
         )
+        .withColumn("hour", floor_div(F.col("last_second"), clock.HOUR))
         .withColumns(
             {"continues": continues(in_hour), "next_seen": F.lead("first_seen").over(in_hour)}
         )
@@ -130,5 +134,5 @@ def stretches(
         merged(linked, "lane", "stretch")
         .where(F.col("samples") >= min_samples)
         .withColumn("confirmed_at", F.get("opening", min_samples - 1))
-        .drop("lane", "stretch", "opening")
+        .drop("lane", "stretch", "opening", "last_second")
     )

@@ -110,7 +110,7 @@ SELECT username, day, idle_samples, idle_hundredths / 100 AS idle_hours FROM {sq
 
 def idle_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every idle period behind the idle report, and when the user came back."""
-    return idle.idle_runs(idle.instants(activity_log(spark, data_dir))).drop("confirmed_at")
+    return idle.idle_runs(activity_log(spark, data_dir)).drop("confirmed_at")
 
 
 IDLE_RUNS_SQL = f"""

@@ -34,10 +34,7 @@ class IdleAlerts(StreamJob):
         "username string, idle_since timestamp_ntz, alert_at timestamp_ntz, "
         "samples long, cleared_at timestamp_ntz"
     )
-    _CARRIED = (
-        "username string, datetime timestamp_ntz, inactive long, active long, "
-        "final_before timestamp_ntz"
-    )
+    _CARRIED = "username string, datetime timestamp_ntz, keyboard double, mouse double"
 
     def __init__(
         self,
@@ -60,14 +57,8 @@ class IdleAlerts(StreamJob):
     def _update(self, batch: DataFrame, batch_id: int) -> None:
         now = latest_receipt(batch)
         horizon = now - timedelta(seconds=self.max_delay) if now else datetime.min
-        known = self.carry.hand_on(
-            self._unsettled(self.carry.received(batch_id))
-            .unionByName(idle.instants(batch))
-            .groupBy("username", "datetime")
-            .agg(F.sum("inactive").alias("inactive"), F.sum("active").alias("active"))
-            .withColumn("final_before", clock.wall_time(horizon)),
-            batch_id,
-        )
+        final_before = clock.wall_time(horizon)
+        known = self.carry.received(batch_id).unionByName(batch.drop("received_at"))
         alerts = idle.idle_runs(known, self.rules).select(
             "username",
             F.col("run_start").alias("idle_since"),
@@ -75,26 +66,26 @@ class IdleAlerts(StreamJob):
             "samples",
             F.col("resumed_at").alias("cleared_at"),
         )
-        final_before = clock.wall_time(horizon)
         was_cleared = F.coalesce(F.col("cleared_at") < final_before, F.lit(False))
         is_settled = was_cleared | (clock.day_of("idle_since") < clock.day_of(final_before))
         with cached(alerts):
             self.settled.write(alerts.where(is_settled), batch_id)
             store(alerts.where(~is_settled), self.open_path)
+        self.carry.hand_on(self._unsettled(known, final_before), batch_id)
 
     @staticmethod
-    def _unsettled(known: DataFrame) -> DataFrame:
+    def _unsettled(known: DataFrame, final_before: Column) -> DataFrame:
         """Forget finished days, and each open day up to its last active sample that is final."""
-        open_days = with_day(known).where(F.col("day") >= clock.day_of("final_before"))
+        open_days = with_day(known).where(F.col("day") >= clock.day_of(final_before))
         cuts = (
-            open_days.where((F.col("active") > 0) & (F.col("datetime") < F.col("final_before")))
+            open_days.where(measures.is_active() & (F.col("datetime") < final_before))
             .groupBy("username", "day")
             .agg(F.max("datetime").alias("cut"))
         )
         return (
             join_null_safe(open_days, cuts, ["username", "day"], "left")
             .where(F.col("cut").isNull() | (F.col("datetime") > F.col("cut")))
-            .select("username", "datetime", "inactive", "active")
+            .select(*known.columns)
         )
 
     def result(self) -> DataFrame:
