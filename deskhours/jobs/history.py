@@ -78,13 +78,3 @@ def load_daily_summary(
     untouched = join_null_safe(summary.read(days), touched, _USER_DAY, "anti")
     summary.revise(untouched.unionByName(idle.user_days(samples, rules)), progress)
     return summary
-
-
-def load_ends(log: DataFrame, loads: int, column: str = "received_at") -> list[datetime]:
-    """The ends of ``loads`` periods of equal length that together cover the whole log."""
-    if loads < 1:
-        raise ValueError(f"loads must be at least 1, not {loads}")
-    first, last = log.agg(F.min(column), F.max(column)).first()
-    if first is None:
-        return [datetime.min]
-    return [last - (last - first) / loads * remaining for remaining in reversed(range(loads))]

@@ -29,7 +29,8 @@ def deduplicate_log(log: DataFrame, path: str, quarantine_path: str) -> DayTable
 def apply_corrections(stored_log: DayTable, corrections: DataFrame) -> None:
     """Merge a delivery of inserts, updates and deletes; only the days they name are rewritten."""
     require_columns(stored_log.read().columns, [*SAMPLE_KEY, "correction"], "the stored log")
-    stored_log.merge(revisions.corrections_as_rows(corrections), revisions.merge_corrections)
+    changes = revisions.corrections_as_rows(corrections)
+    stored_log.merge(changes, revisions.merge_corrections, rebalance=False)
 
 
 def backfill_from_files(stored_log: DayTable, file_samples: DataFrame) -> DataFrame:

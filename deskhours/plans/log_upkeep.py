@@ -11,6 +11,7 @@ from deskhours.analyses import quality
 from deskhours.jobs import history, upkeep
 from deskhours.plans import fragments as sql
 from deskhours.sources import csv_log, tables
+from deskhours.sources.ranges import load_ends
 from deskhours.sources.stored_log import live_samples, store_log
 from deskhours.workspace import new_folder
 
@@ -176,7 +177,7 @@ QUALIFY row_number() OVER (
 def incremental_daily_summary(spark: SparkSession, data_dir: str, loads: int = 3) -> DataFrame:
     """Build the user-day table load by load, revising the earlier days that late samples touch."""
     log, path = tables.log(spark, data_dir), new_folder(spark, "daily-summary")
-    for end in history.load_ends(log, loads):
+    for end in load_ends(log, loads):
         summary = history.load_daily_summary(log, path, end)
     return summary.read()
 

@@ -78,10 +78,13 @@ class DayTable:
         self._settled_note()
         self._rebalanced(rows).write.mode("append").partitionBy(self.day_column).parquet(self.path)
 
-    def revise(self, rows: DataFrame, progress: dict[str, Any] | None = None) -> None:
+    def revise(
+        self, rows: DataFrame, progress: dict[str, Any] | None = None, *, rebalance: bool = True
+    ) -> None:
         """Replace the days that occur in ``rows`` and record ``progress``: both or neither."""
         progress = {**self.progress(), **(progress or {})}
-        self._rebalanced(rows).write.mode("overwrite").parquet(self._staged_path)
+        staged = self._rebalanced(rows) if rebalance else rows
+        staged.write.mode("overwrite").parquet(self._staged_path)
         note = {"schema": rows.schema.jsonValue(), "progress": progress, "staged": True}
         folders.write_note(self.spark, self._note_path, note)
         self._settled_note()
@@ -91,6 +94,8 @@ class DayTable:
         changes: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         progress: dict[str, Any] | None = None,
+        *,
+        rebalance: bool = True,
     ) -> None:
         """Revise the days that ``changes`` touch to ``combine(their stored rows, changes)``."""
         with cached(changes):
@@ -98,7 +103,7 @@ class DayTable:
                 stored = self.read(days_in(changes, self.day_column))
             else:
                 stored = changes.limit(0)
-            self.revise(combine(stored, changes), progress)
+            self.revise(combine(stored, changes), progress, rebalance=rebalance)
 
     def _settled_note(self) -> dict[str, Any]:
         note = folders.read_note(self.spark, self._note_path)

@@ -27,6 +27,7 @@ from deskhours.workspace import store
 class AttendanceBoard(StreamJob):
     """Keeps each user-day's login, latest sample, hours and lateness current."""
 
+    SAMPLE_COLUMNS = ("username", "datetime", "received_at")
     _SCHEMA = (
         "username string, day date, login timestamp_ntz, logout timestamp_ntz, "
         "span_hours double, samples long, is_late boolean"
@@ -104,6 +105,7 @@ class NoShows(StreamJob):
     ``came_later`` or, if the sample was taken in time, ``data_delayed``.
     """
 
+    SAMPLE_COLUMNS = ("username", "datetime", "received_at")
     _SCHEMA = "employee_id long, day date, login timestamp_ntz, outcome string"
 
     def __init__(
@@ -115,7 +117,7 @@ class NoShows(StreamJob):
         self.sightings = DayTable(spark, f"{self.folder}/sightings")
 
     def flows(self, feed: DataFrame) -> list[Flow]:
-        return [Flow("alerts", feed.select("username", "datetime", "received_at"), self._settle)]
+        return [Flow("alerts", feed.select(*self.SAMPLE_COLUMNS), self._settle)]
 
     def _settle(self, batch: DataFrame, batch_id: int) -> None:
         now = latest_receipt(batch)
@@ -170,6 +172,7 @@ class SitePresence(StreamJob):
     site spreads over all tasks. A period is written and forgotten once no sample can reach it.
     """
 
+    SAMPLE_COLUMNS = ("username", "datetime", "keyboard", "mouse", "received_at")
     _SCHEMA = (
         "site string, period_start timestamp_ntz, samples long, "
         "present_employees long, active_employees long"

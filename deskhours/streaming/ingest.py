@@ -65,6 +65,7 @@ class CorrectionMatching(StreamJob):
     forgets rows on both sides once the other feed is out of their reach.
     """
 
+    SAMPLE_COLUMNS = (*SAMPLE_KEY, "received_at")
     _SCHEMA = (
         "correction_id long, is_delete boolean, matched_samples long, "
         "first_received timestamp_ntz, day date"

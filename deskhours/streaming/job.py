@@ -39,6 +39,9 @@ class StreamJob(ABC):
     A job made anew on the same folder goes on where the last one stopped.
     """
 
+    # The columns of the sample feed that the job looks at.
+    SAMPLE_COLUMNS: tuple[str, ...] = ("*",)
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         if not folder or not str(folder).strip():
             raise ValueError("the job's folder must not be empty")
@@ -54,18 +57,14 @@ class StreamJob(ABC):
         """The job's output as of the last finished batch."""
 
     def start(
-        self, *feeds: DataFrame, every: str | None = None, state_partitions: int | None = None
+        self, *feeds: DataFrame, every: str | None = None, settings: Mapping[str, str] | None = None
     ) -> list[StreamingQuery]:
         """Start the job. It runs a batch ``every`` so often, or else ends once it has caught up.
 
-        ``state_partitions`` counts only on the very first start, and defaults to the session's
-        shuffle partitions.
+        ``settings`` are Spark settings that hold for this job alone.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        settings = dict(_REQUIRED_SETTINGS)
-        if state_partitions:
-            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
-        with _session_settings(self.spark, settings):
+        with _session_settings(self.spark, {**(settings or {}), **_REQUIRED_SETTINGS}):
             return [
                 flow.stream.writeStream.outputMode(flow.output_mode)
                 .foreachBatch(flow.store_batch)
@@ -75,9 +74,11 @@ class StreamJob(ABC):
                 for flow in self.flows(*feeds)
             ]
 
-    def run(self, *feeds: DataFrame, every: str | None = None) -> None:
+    def run(
+        self, *feeds: DataFrame, every: str | None = None, settings: Mapping[str, str] | None = None
+    ) -> None:
         """Start the job and wait until it has ended, or until any of its queries fails."""
-        with stopping(self.start(*feeds, every=every)) as queries:
+        with stopping(self.start(*feeds, every=every, settings=settings)) as queries:
             while queries := [query for query in queries if not query.awaitTermination(1)]:
                 pass
 

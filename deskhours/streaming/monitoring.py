@@ -30,6 +30,7 @@ class IdleAlerts(StreamJob):
     kept in the folder ``open``, and move to ``settled`` when nothing can change them any more.
     """
 
+    SAMPLE_COLUMNS = ("username", "datetime", "keyboard", "mouse", "received_at")
     _SCHEMA = (
         "username string, idle_since timestamp_ntz, alert_at timestamp_ntz, "
         "samples long, cleared_at timestamp_ntz"
@@ -50,8 +51,7 @@ class IdleAlerts(StreamJob):
         self.carry = Carry(spark, f"{self.folder}/carry", self._CARRIED)
 
     def flows(self, feed: DataFrame) -> list[Flow]:
-        columns = ["username", "datetime", "keyboard", "mouse", "received_at"]
-        timely = feed.where(feeds.came_in_time(self.max_delay)).select(*columns)
+        timely = feed.where(feeds.came_in_time(self.max_delay)).select(*self.SAMPLE_COLUMNS)
         return [Flow("alerts", timely, self._update)]
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
@@ -143,6 +143,7 @@ class SilentWorkstations(StreamJob):
     the folder ``open``, and move to ``settled`` when the workstation is heard again.
     """
 
+    SAMPLE_COLUMNS = ("workstation", "received_at")
     _SCHEMA = "workstation string, last_heard timestamp_ntz, heard_again timestamp_ntz"
 
     def __init__(self, spark: SparkSession, folder: str, silence_minutes: int = 30) -> None:
@@ -153,7 +154,7 @@ class SilentWorkstations(StreamJob):
         self.carry = Carry(spark, f"{self.folder}/carry", self._SCHEMA)
 
     def flows(self, feed: DataFrame) -> list[Flow]:
-        return [Flow("silences", feed.select("workstation", "received_at"), self._update)]
+        return [Flow("silences", feed.select(*self.SAMPLE_COLUMNS), self._update)]
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
         goes_on = F.col("heard_again").isNull()

@@ -8,29 +8,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskhours.functions import clock
-from deskhours.jobs.history import load_ends
 from deskhours.sources import folders
+from deskhours.sources.ranges import load_ends
 from deskhours.streaming import feeds
-from deskhours.streaming.job import StreamJob, stopping
+from deskhours.streaming.job import StreamJob
 from deskhours.workspace import new_folder
 
 
 def deliver(job: StreamJob, streams: Sequence[DataFrame], depots: Sequence[str]) -> DataFrame:
-    """Run a job while the folders in each ``<depot>/waiting`` move to ``<depot>/inbox`` in turn.
+    """Move the folders in each ``<depot>/waiting`` to ``<depot>/inbox`` in turn, for a job.
 
-    Folders of the same name in several depots arrive together. Returns the job's result.
+    Folders of the same name in several depots arrive together. After each arrival the job resumes
+    from its checkpoint, catches up and stops. Returns the job's result.
     """
     spark = job.spark
     waiting = {depot: folders.names_in(spark, f"{depot}/waiting") for depot in depots}
     deliveries = sorted({name for names in waiting.values() for name in names} - {"_SUCCESS"})
-    cores = spark.sparkContext.defaultParallelism
-    with stopping(job.start(*streams, every="0 seconds", state_partitions=cores)) as queries:
-        for name in deliveries:
-            for depot in depots:
-                if name in waiting[depot]:
-                    folders.move(spark, f"{depot}/waiting/{name}", f"{depot}/inbox/{name}")
-            for query in queries:
-                query.processAllAvailable()
+    settings = {
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        # The next delivery is never far, so it can also do the forgetting of old state.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    }
+    for name in deliveries:
+        for depot in depots:
+            if name in waiting[depot]:
+                folders.move(spark, f"{depot}/waiting/{name}", f"{depot}/inbox/{name}")
+        job.run(*streams, settings=settings)
     return job.result()
 
 
@@ -39,7 +42,7 @@ def replay(
 ) -> DataFrame:
     """Feed a stored log, and corrections if the job takes them, in their order of arrival."""
     cuts = load_ends(log, batches)[:-1]
-    histories = [(log, "received_at", feeds.samples)]
+    histories = [(log.select(*job.SAMPLE_COLUMNS), "received_at", feeds.samples)]
     if corrections is not None:
         histories.append((corrections, "issued_at", feeds.corrections))
 

@@ -152,6 +152,29 @@ def test_verification_notices_a_target_that_differs(spark, settings):
         publisher.verify(reports.IDLE_HOURS, figures)
 
 
+def test_verification_allows_for_characters_that_xml_forbids(spark, with_log):
+    settings = with_log([sample("bell\x07", "2024-01-01 09:00")])
+
+    found = report_jobs.publish_and_verify_total_hours(spark, settings)
+
+    assert by_user(found.select("target", "username")) == {
+        "database": "bell\x07",
+        "json": "bell\x07",
+        "xml": "bell\N{REPLACEMENT CHARACTER}",
+    }
+
+
+def test_single_targets_can_keep_the_names_that_consumers_know(spark, with_log, tmp_path):
+    locations = {"idle_hours": {"database": "hr_idle", "json": tmp_path / "exchange/idle"}}
+    settings = with_log(WORK).updated({"reports.locations": locations})
+
+    report_jobs.publish_idle_hours(spark, settings)
+
+    assert by_user(settings.database().read(spark, "hr_idle")) == {"ann": 1.0, "bo": 0.0}
+    assert data_files(tmp_path / "exchange/idle")
+    assert [path.name for path in (tmp_path / "reports").iterdir()] == ["idle_hours.xml"]
+
+
 def test_rerunning_a_week_replaces_no_other(spark, tmp_path):
     def weeks(user):
         return log_of(spark, [sample(user, "2024-01-07 23:59:59"), sample(user, "2024-01-08")])
@@ -198,7 +221,8 @@ def test_importing_the_database_twice_doubles_nothing(spark, settings, tmp_path)
 
 
 def test_csv_import_quarantines_bad_lines_and_doubles_nothing(spark, tmp_path):
-    good, bad = csv_line("2024-01-01 09:00:00", "ann"), csv_line("2024-01-01 09:05:00", "ann", "err")
+    good = csv_line("2024-01-01 09:00:00", "ann")
+    bad = csv_line("2024-01-01 09:05:00", "ann", "err")
     write_csv(tmp_path / "csv/site/1.csv", good, good, "", bad, "agent stopped")
     folder, path, quarantine = (str(tmp_path / name) for name in ("csv", "table", "rejected"))
 
@@ -254,7 +278,8 @@ def test_backfill_adds_a_sample_once_and_never_a_deleted_one(spark, tmp_path):
     stored = store_log(log_of(spark, [sample("ann", known)]), str(tmp_path / "log"))
     deletion = correction(1, "2024-02-01", "ann", deleted, delete=True)
     upkeep.apply_corrections(stored, corrections_of(spark, [deletion]))
-    write_csv(tmp_path / "csv/1.csv", *(csv_line(t, "ann", "5") for t in (known, deleted, lost, lost)))
+    offered = [csv_line(taken, "ann", "5") for taken in (known, deleted, lost, lost)]
+    write_csv(tmp_path / "csv/1.csv", *offered)
     offered = csv_log.intact_samples(csv_log.read_lines(spark, str(tmp_path / "csv")))
     existing = data_files(tmp_path / "log")
 

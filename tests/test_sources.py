@@ -5,6 +5,7 @@ from datetime import date, datetime, timedelta
 from xml.etree import ElementTree
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from deskhours.sources import csv_log, folders, report_files
@@ -25,7 +26,8 @@ from tests.support import (
 )
 
 REPORT = "username string, hours double"
-NAMES = [None, "", " ", " ann ", "007", "null", "a<&b>", "\"o'x\"", "]]>", "a\r\nb", "é🦊", "x" * 40000]
+MARKUP = ["a<&b>", "\"o'x\"", "]]>"]
+NAMES = [None, "", " ", " ann ", "007", "null", *MARKUP, "a\r\nb", "é🦊", "x" * 40000]
 MONDAY, TUESDAY = date(2024, 1, 1), date(2024, 1, 2)
 
 
@@ -80,6 +82,24 @@ def test_a_database_table_is_replaced_and_keeps_every_name(spark, settings, repo
     assert rows_of(database.read(spark, "hours")) == rows_of(report)
 
 
+@pytest.mark.parametrize("faulty_attempts", [1, 3])
+def test_rows_doubled_by_a_retried_task_never_pass(spark, settings, monkeypatch, faulty_attempts):
+    database, rows = settings.database(), frame(spark, [("ann", 1.0)], REPORT)
+    overwrite, faults = Database._overwrite, iter(range(faulty_attempts, 0, -1))
+
+    def doubling(self, rows, *arguments):
+        overwrite(self, rows.union(rows) if next(faults, 0) else rows, *arguments)
+
+    monkeypatch.setattr(Database, "_overwrite", doubling)
+
+    if faulty_attempts == 1:
+        database.replace(rows, "hours")
+        assert rows_of(database.read(spark, "hours")) == [("ann", 1.0)]
+    else:
+        with pytest.raises(RuntimeError, match="2 rows instead of 1"):
+            database.replace(rows, "hours")
+
+
 @pytest.mark.parametrize("connections", [1, 4, 9])
 def test_parallel_reads_are_complete_and_even_despite_a_reset_clock(spark, settings, connections):
     start = datetime(2024, 3, 9, 0, 0, 0, 123456)
@@ -139,7 +159,8 @@ def test_each_csv_line_gets_the_first_verdict_that_fits(spark):
 
 def test_csv_columns_are_found_by_the_header_in_a_folder_tree(spark, tmp_path):
     root = tmp_path / "my logs"
-    write_csv(root / "a+b/50% é.csv", "007,x,2024-02-20 09:00:00", header="USER_NAME,note,Datetime")
+    header = "USER_NAME,note,Datetime"
+    write_csv(root / "a+b/50% é.csv", "007,x,2024-02-20 09:00:00", header=header)
     lines = csv_log.read_lines(spark, str(root))
 
     samples = csv_log.every_sample(lines, csv_log.detect_layout(lines, ["datetime", "username"]))
@@ -153,6 +174,46 @@ def test_csv_columns_are_found_by_the_header_in_a_folder_tree(spark, tmp_path):
         csv_log.read_lines(spark, str(tmp_path / "missing"))
 
 
+def test_a_csv_table_is_text_unless_types_are_inferred(spark, tmp_path):
+    write_csv(tmp_path / "a/1.csv", "2024-02-20 09:00:00,007", header="Datetime,user_name")
+
+    as_text = csv_log.read_table(spark, str(tmp_path))
+    inferred = csv_log.read_table(spark, str(tmp_path), infer_types=True)
+
+    assert rows_of(as_text) == [("2024-02-20 09:00:00", "007")]
+    assert inferred.dtypes == [("Datetime", "timestamp"), ("user_name", "int")]
+    with pytest.raises(FileNotFoundError):
+        csv_log.read_table(spark, str(tmp_path / "missing"))
+
+
+def test_sightings_take_what_can_be_read_from_damaged_lines(spark, tmp_path):
+    # The damaged lines are made up for the test.
+    write_csv(
+        tmp_path / "1.csv",
+        csv_line("2024-02-20 09:00:00.5", ' o, "x" ') + ",surplus",
+        csv_line("2024-02-30 09:00:00", "corp\\ann "),
+        "",
+        CSV_HEADER,
+        "2024-02-20 09:05:00,cut",
+    )
+
+    assert rows_of(csv_log.read_sightings(spark, str(tmp_path))) == [
+        (None, "corp\\ann "),
+        (at("2024-02-20 09:00:00.5"), ' o, "x" '),
+        (at("2024-02-20 09:05:00"), None),
+    ]
+
+
+def test_a_file_with_another_header_fails_the_read(spark, tmp_path):
+    write_csv(tmp_path / "a/1.csv", *["2024-02-20 09:00:00,ann"] * 9, header="Datetime,user_name")
+    write_csv(tmp_path / "b/1.csv", "2024-02-20 09:00:00,ws", header="Datetime,workstation")
+
+    with pytest.raises(ValueError, match="user_name"):
+        csv_log.read_sightings(spark, str(tmp_path / "b"))
+    with pytest.raises(Py4JJavaError, match="header does not conform"):
+        csv_log.read_sightings(spark, str(tmp_path)).collect()
+
+
 def counts(spark, *rows):
     return frame(spark, rows, "day date, samples long")
 

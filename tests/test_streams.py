@@ -63,7 +63,8 @@ def test_ingest_lands_copies_once_and_a_fast_clock_drops_nobody(spark, folder, s
     first = sample("ann", on_monday("09:00"))
     fast = sample("fast", "2031-01-01", received=on_monday("09:00"))
     send(job, first, first, fast, sample("undated", None))
-    send(job, sample("ann", first[0], received="2024-01-02 09:00"), sample("bo", "2024-01-02 09:00"))
+    next_day = "2024-01-02 09:00"
+    send(job, sample("ann", first[0], received=next_day), sample("bo", next_day))
 
     landed = send(
         job,
@@ -92,8 +93,9 @@ def test_ingest_doubles_nothing_when_a_written_batch_is_repeated(spark, folder,
 def test_the_board_revises_a_late_day_and_survives_a_stop(spark, folder, send, monkeypatch):
     assert send(AttendanceBoard(spark, folder), sample("ann", on_monday("09:30"))).first().is_late
     stop_at(monkeypatch, folders, "write_note", 2)
+    earlier = sample("ann", on_monday("08:30"), received="2024-06-01")
     with pytest.raises(StreamingQueryException):
-        send(AttendanceBoard(spark, folder), sample("ann", on_monday("08:30"), received="2024-06-01"))
+        send(AttendanceBoard(spark, folder), earlier)
 
     board = send(AttendanceBoard(spark, folder))
 
@@ -189,7 +191,8 @@ def test_no_shows_are_raised_at_the_deadline_and_settled_later(spark, folder, se
         [1, 2, 3], "absent"
     )
     assert outcomes(
-        sample("late", on_monday("11:00")), sample("slow", on_monday("08:00"), received="2024-01-05")
+        sample("late", on_monday("11:00")),
+        sample("slow", on_monday("08:00"), received="2024-01-05"),
     ) == {1: "came_later", 2: "data_delayed", 3: "absent"}
 
 
