@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskhours.functions import clock, measures
-from deskhours.operators import graphs, leave, roster
+from deskhours.operators import graphs, leave, presence, roster
 from deskhours.operators.activity import attributed
 from deskhours.operators.hours import daily_login_logout
-from deskhours.operators.presence import SLOT_SECONDS
 from deskhours.rules import DEFAULT_RULES, Rules
 from deskhours.workspace import materialize
 
@@ -62,19 +61,26 @@ def attendance_by_person(
 
 
 def concurrent_use(log: DataFrame) -> DataFrame:
-    """User-days with five-minute slots in which the login was active on several workstations."""
-    busiest = F.min_by("slot", F.struct(-F.col("workstations"), "slot"))
+    """User-days with five-minute slots in which the login was active on several workstations.
+
+    The log shrinks to one bitmap of slots per user-day and workstation, and only the user-days
+    with several of them are looked at slot by slot.
+    """
+    user_day = ["username", "day"]
+    active = log.where(measures.is_active() & F.col("workstation").isNotNull())
+    desks = materialize(presence.daily_presence(active, "workstation"), "desks")
+    several = desks.groupBy(*user_day).count().where(F.col("count") > 1)
+    busiest = F.min_by("slot", F.struct(-F.col("workstations"), "slot")) * presence.SLOT_SECONDS
     return (
-        attributed(log)
-        .where(measures.is_active() & F.col("workstation").isNotNull())
-        .groupBy("username", clock.slot_of("datetime", SLOT_SECONDS).alias("slot"))
-        .agg(F.count_distinct("workstation").alias("workstations"))
+        presence.present_slots(desks.join(several, user_day, "semi"))
+        .groupBy(*user_day, "slot")
+        .agg(F.count("*").alias("workstations"))
         .where(F.col("workstations") > 1)
-        .groupBy("username", clock.day_of(clock.slot_start("slot", SLOT_SECONDS)).alias("day"))
+        .groupBy(*user_day)
         .agg(
             F.count("*").alias("shared_slots"),
             F.max("workstations").alias("peak_workstations"),
-            clock.slot_start(busiest, SLOT_SECONDS).alias("peak_slot"),
+            clock.plus_seconds(clock.midnight("day"), busiest).alias("peak_slot"),
         )
     )
 

@@ -12,9 +12,10 @@ from deskhours.functions import clock, measures
 from deskhours.functions.arithmetic import floor_div, or_zero
 from deskhours.operators import idle
 from deskhours.operators.activity import attributed, dated, with_day
+from deskhours.operators.crowding import by_crowding
 from deskhours.operators.joins import join_null_safe
 from deskhours.operators.ranking import with_standing
-from deskhours.operators.timeline import stretches
+from deskhours.operators.timeline import running_count, stretches
 from deskhours.rules import DEFAULT_RULES, Rules
 from deskhours.workspace import materialize
 
@@ -67,10 +68,10 @@ def elapsed_time(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     length = rules.sample_seconds
     if clock.DAY % length:
         raise ValueError("sample_minutes must divide a day")
-    slot, offset = F.col("slot"), F.col("offset")
+    slot, offset, nothing = F.col("slot"), F.col("offset"), F.lit(0).cast("long")
     shares = F.array(
-        F.struct(slot, F.lit(0).cast("long").alias("head"), (length - offset).alias("tail")),
-        F.struct((slot + 1).alias("slot"), offset.alias("head"), F.lit(0).cast("long").alias("tail")),
+        F.struct(slot, nothing.alias("head"), (length - offset).alias("tail")),
+        F.struct((slot + 1).alias("slot"), offset.alias("head"), nothing.alias("tail")),
     )
 
     def covered(counts: Column) -> Column:
@@ -97,21 +98,33 @@ def elapsed_time(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 def focus_time(log: DataFrame, min_focus_run: int = 6, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per user-day, the stretches of unbroken activity in one application on one workstation.
 
-    Missing a sample, that is a pause of one and a half intervals, also ends a stretch.
+    Missing a sample, that is a pause of one and a half intervals, also ends a stretch. Of several
+    applications at the same instant, the lowest counts.
     """
-    points = (
-        with_day(attributed(log))
-        .where(measures.is_active())
-        .dropna(subset=["workstation", "application"])
-        .groupBy("username", "workstation", "day", "datetime")
-        .agg(F.min("application").alias("application"), F.lit(1).alias("samples"))
-    )
-    found = stretches(
-        points,
-        ["username", "workstation", "day"],
-        "application",
-        break_seconds=rules.missed_sample_seconds,
-    )
+    desk, limit = ["username", "workstation", "day"], rules.missed_sample_seconds
+
+    def ordinary(samples: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy(*desk).orderBy("datetime", "application")
+        same = F.lag("application").over(in_order).eqNullSafe(F.col("application"))
+        continues = same & (F.col("datetime") < clock.plus_seconds("previous", limit))
+        return (
+            samples.withColumn("previous", F.lag("datetime").over(in_order))
+            .where(~F.col("previous").eqNullSafe(F.col("datetime")))
+            .withColumn("continues", continues)
+            .withColumn("stretch", running_count(~F.col("continues"), in_order))
+            .groupBy(*desk, "stretch")
+            .agg(F.count("*").alias("samples"))
+            .select(*desk, "samples")
+        )
+
+    def crowded(samples: DataFrame) -> DataFrame:
+        points = samples.groupBy(*desk, "datetime").agg(
+            F.min("application").alias("application"), F.lit(1).alias("samples")
+        )
+        return stretches(points, desk, "application", break_seconds=limit).select(*desk, "samples")
+
+    at_work = with_day(attributed(log)).where(measures.is_active())
+    found = by_crowding(at_work.dropna(subset=["workstation", "application"]), ordinary, crowded)
     minutes = F.col("samples") * rules.sample_minutes
     focused = F.when(F.col("samples") >= min_focus_run, minutes).otherwise(0)
     return found.groupBy("username", "day").agg(

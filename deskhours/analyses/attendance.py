@@ -49,7 +49,8 @@ def register(
     log: DataFrame, employees: DataFrame, calendar: DataFrame, requests: DataFrame
 ) -> DataFrame:
     """``employee_id, day, attendance`` for every day that an employee's site lists."""
-    days = _with_presence(roster.with_leave(roster.calendar_days(employees, calendar), requests), log)
+    listed = roster.calendar_days(employees, calendar)
+    days = _with_presence(roster.with_leave(listed, requests), log)
     status = (
         F.when(~F.col("is_employed"), "not_employed")
         .when(F.col("is_present"), "present")

@@ -104,9 +104,10 @@ def mirrored_pairs(
     )
     identical = sizes.select("username", "username", "size", F.lit(1.0))
     one_side = alike.union(identical).join(copies.drop("size"), "original")
+    other_side = copies.withColumnRenamed("original", "other_original")
     names = ["username", "other_username"]
     return (
-        _with_partners(one_side, copies.withColumnRenamed("original", "other_original"), "other_original")
+        _with_partners(one_side, other_side, "other_original")
         .where((F.col("original") != F.col("other_original")) | (F.col(names[0]) < F.col(names[1])))
         .select(
             F.least(*names).alias("username"),

@@ -6,6 +6,7 @@ window over one user's days is bounded by the calendar, however many samples the
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -50,14 +51,14 @@ def lateness_by_shift(
 ) -> DataFrame:
     """Each due day's arrival judged against the employee's own shift, which may pass midnight.
 
-    The login is the first sample from ``early_hours`` before the shift until its end. That range
-    join is done as an equi-join on login and clock hour, which also spreads a busy login.
+    The login is the first sample from ``early_hours`` before the shift until its end. Shifts start
+    on a grid, usually of half hours, so only the first sample in each cell of that grid can be a
+    login. These few meet the shifts in an equi-join on login and date.
     """
     start = clock.plus_seconds(clock.midnight("day"), F.col("start_minute") * clock.MINUTE)
     shifts = roster.with_shift(due_days, assignments).withColumn("entry_time", start)
     opens = clock.plus_seconds("entry_time", -early_hours * clock.HOUR)
     closes = clock.plus_seconds("entry_time", F.col("length_minutes") * clock.MINUTE)
-    hours = F.sequence(clock.slot_of(opens, clock.HOUR), clock.slot_of(closes, clock.HOUR))
     windows = shifts.select(
         "employee_id",
         "day",
@@ -65,17 +66,17 @@ def lateness_by_shift(
         F.col("username").alias("due_username"),
         opens.alias("opens"),
         closes.alias("closes"),
-        F.explode(hours).alias("hour"),
+        F.explode(F.sequence(clock.day_of(opens), clock.day_of(closes))).alias("date"),
     )
-    # Shifts begin and end on whole minutes, so only the first sample of a minute can be a login.
+    cell = math.gcd(roster.start_grid_minutes(assignments) * clock.MINUTE, early_hours * clock.HOUR)
     candidates = (
         attributed(log)
-        .groupBy("username", clock.slot_of("datetime", clock.MINUTE).alias("minute"))
+        .groupBy("username", clock.slot_of("datetime", cell).alias("cell"))
         .agg(F.min("datetime").alias("datetime"))
     )
     within = (
         (F.col("username") == F.col("due_username"))
-        & (clock.slot_of("datetime", clock.HOUR) == F.col("hour"))
+        & (clock.day_of() == F.col("date"))
         & (F.col("datetime") >= F.col("opens"))
         & (F.col("datetime") < F.col("closes"))
     )

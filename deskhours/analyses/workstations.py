@@ -10,6 +10,7 @@ from deskhours.functions.arithmetic import rounded_div
 from deskhours.operators.activity import attributed, dated, with_day
 from deskhours.operators.timeline import pauses, stretches
 from deskhours.rules import DEFAULT_RULES, Rules
+from deskhours.workspace import materialize
 
 
 def _on_a_workstation(log: DataFrame) -> DataFrame:
@@ -36,10 +37,18 @@ def sampling_gaps(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 def holder_history(log: DataFrame) -> DataFrame:
     """Who held each workstation from when to when; the last period has no ``valid_to``.
 
-    Of several logins at the same instant, the lowest counts.
+    Of several logins at the same instant, the lowest counts. On most days a workstation has one
+    login, whose first and last sample tell everything. Only the other days are read in full.
     """
+    machine_day = ["workstation", "day"]
+    samples = with_day(attributed(_on_a_workstation(log)))
+    ends = F.array(F.min("datetime"), F.max("datetime")).alias("ends")
+    visits = materialize(samples.groupBy(*machine_day, "username").agg(ends), "visits")
+    shared = visits.groupBy(*machine_day).count().where(F.col("count") > 1)
+    in_full = samples.join(materialize(shared, "shared-days"), machine_day, "semi")
     points = (
-        attributed(_on_a_workstation(log))
+        visits.select("workstation", "username", F.explode("ends").alias("datetime"))
+        .unionByName(in_full.select("workstation", "username", "datetime"))
         .groupBy("workstation", "datetime")
         .agg(F.min("username").alias("username"), F.lit(1).alias("samples"))
     )

@@ -18,10 +18,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskhours.functions import clock, measures
-from deskhours.operators.activity import dated
+from deskhours.functions.arithmetic import floor_div
+from deskhours.operators.activity import dated, with_day
 from deskhours.operators.joins import join_null_safe
 from deskhours.operators.presence import SLOT_SECONDS
 from deskhours.sources import folders
+from deskhours.workspace import materialize
 
 # Tasks get this module's code with their closure, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -34,6 +36,11 @@ _LEVELS = len(_LEVEL_BOUNDS) + 1
 _SYMBOLS = _LEVELS * _LEVELS
 _NO_SAMPLE = _SYMBOLS
 _SEQUENCES_AT_ONCE = 512
+_SEQUENCE = ["username", "workstation", "day"]
+_DECODED = (
+    "username string, workstation string, day date, "
+    "first_slot int, states array<tinyint>, beliefs array<double>"
+)
 
 
 @dataclass(frozen=True)
@@ -112,64 +119,60 @@ def _symbol() -> Column:
     return level("keyboard") * _LEVELS + level("mouse")
 
 
+def _slot() -> Column:
+    return floor_div(clock.second_of_day("datetime"), SLOT_SECONDS).cast("int")
+
+
 def sequences(log: DataFrame) -> DataFrame:
-    """``username, workstation, slots, symbols`` for each day at one machine.
+    """``username, workstation, day, steps`` for each day at one machine.
 
-    Each five-minute slot gives one symbol, that of its liveliest sample, so a sequence has at most
-    288 however many rows a login sends.
+    A step is a five-minute slot and a symbol seen in it, packed into one number. There are only
+    4,608 different steps, which bounds a sequence however many rows a login sends.
     """
-    steps = F.sort_array(F.collect_list(F.struct("slot", "symbol")))
-    return (
-        dated(log)
-        .groupBy("username", "workstation", clock.slot_of("datetime", SLOT_SECONDS).alias("slot"))
-        .agg(F.max(_symbol()).alias("symbol"))
-        .withColumn("day", clock.day_of(clock.slot_start("slot", SLOT_SECONDS)))
-        .repartition("username", "workstation", "day")
-        .groupBy("username", "workstation", "day")
-        .agg(steps.alias("steps"))
-        .select(
-            "username",
-            "workstation",
-            F.col("steps.slot").alias("slots"),
-            F.col("steps.symbol").alias("symbols"),
-        )
-    )
+    steps = F.sort_array(F.collect_set("step")).alias("steps")
+    stepped = with_day(dated(log)).withColumn("step", _slot() * _SYMBOLS + _symbol())
+    return stepped.groupBy(*_SEQUENCE).agg(steps)
 
 
-def _smoothed(model: StateModel, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """State probabilities for all steps of a batch of sequences, and its expected transitions."""
-    slots, symbols = (batch[name].flatten().to_numpy() for name in ("slots", "symbols"))
-    sizes = batch["slots"].value_lengths().to_numpy()
+def _as_matrix(steps: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``time x sequence`` matrix of symbols, and each sequence's first slot and length.
+
+    Of several symbols in one slot, the liveliest counts.
+    """
+    slots, symbols = np.divmod(steps.flatten().to_numpy(), _SYMBOLS)
+    sizes = steps.value_lengths().to_numpy()
     ends = np.cumsum(sizes)
+    first_slots = slots[ends - sizes]
+    lengths = slots[ends - 1] - first_slots + 1
     owner = np.repeat(np.arange(len(sizes)), sizes)
-    position = slots - slots[ends - sizes][owner]
-    lengths = position[ends - 1] + 1
-    matrix = np.full((lengths.max(), len(sizes)), _NO_SAMPLE)
-    matrix[position, owner] = symbols
-    posterior, transitions = model.smooth(matrix, lengths)
-    return posterior[position, owner], transitions
+    matrix = np.full((lengths.max(), len(sizes)), -1, symbols.dtype)
+    np.maximum.at(matrix, (slots - first_slots[owner], owner), symbols)
+    return np.where(matrix < 0, _NO_SAMPLE, matrix), first_slots, lengths
 
 
 def _in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Small batches of sequences of similar size, so that little padding is computed."""
+    """Small batches of sequences of similar length, so that little padding is computed."""
     for batch in batches:
-        by_size = batch.take(np.argsort(batch["slots"].value_lengths().to_numpy()))
-        for first in range(0, len(by_size), _SEQUENCES_AT_ONCE):
-            yield by_size.slice(first, _SEQUENCES_AT_ONCE)
+        steps = batch["steps"].flatten().to_numpy()
+        sizes = batch["steps"].value_lengths().to_numpy()
+        ends = np.cumsum(sizes)
+        by_length = batch.take(np.argsort(steps[ends - 1] - steps[ends - sizes]))
+        for first in range(0, len(by_length), _SEQUENCES_AT_ONCE):
+            yield by_length.slice(first, _SEQUENCES_AT_ONCE)
 
 
 def _expected_counts(model: StateModel, sequence_rows: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros_like(_prior_counts())
         for batch in _in_portions(batches):
-            posterior, transitions = _smoothed(model, batch)
-            sizes = batch["slots"].value_lengths().to_numpy()
-            starts = posterior[np.cumsum(sizes) - sizes].sum(axis=0)
-            symbols = batch["symbols"].flatten().to_numpy()
-            emissions = [np.bincount(symbols, weights, _SYMBOLS) for weights in posterior.T]
-            counts = np.column_stack([starts, transitions, emissions]).ravel()
-            yield pa.record_batch({"cell": np.arange(counts.size), "count": counts})
-
-    cells = sequence_rows.select("slots", "symbols").mapInArrow(count, "cell long, count double")
+            symbols, _, lengths = _as_matrix(batch["steps"])
+            posterior, transitions = model.smooth(symbols, lengths)
+            seen = symbols != _NO_SAMPLE
+            emissions = [np.bincount(symbols[seen], share, _SYMBOLS) for share in posterior[seen].T]
+            counts += np.column_stack([posterior[0].sum(axis=0), transitions, emissions])
+        yield pa.record_batch({"cell": np.arange(counts.size), "count": counts.ravel()})
+
+    cells = sequence_rows.select("steps").mapInArrow(count, "cell long, count double")
     totals = np.zeros_like(_prior_counts())
     for cell, total in cells.groupBy("cell").sum("count").collect():
         totals.flat[cell] = total
@@ -195,27 +198,28 @@ def label_samples(log: DataFrame, sequence_rows: DataFrame, model: StateModel) -
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _in_portions(batches):
-            posterior, _ = _smoothed(model, batch)
-            owner = batch["slots"].value_parent_indices()
+            symbols, first_slots, lengths = _as_matrix(batch["steps"])
+            posterior, _ = model.smooth(symbols, lengths)
+            unpadded = posterior.swapaxes(0, 1)[np.arange(len(symbols)) < lengths[:, None]]
+            offsets = np.append(0, np.cumsum(lengths)).astype("int32")
+            states = unpadded.argmax(axis=1).astype("int8")
             yield pa.record_batch(
                 {
-                    "username": batch["username"].take(owner),
-                    "workstation": batch["workstation"].take(owner),
-                    "slot": batch["slots"].flatten(),
-                    "state": posterior.argmax(axis=1),
-                    "confidence": posterior.max(axis=1).clip(max=1),
+                    **{name: batch[name] for name in _SEQUENCE},
+                    "first_slot": first_slots,
+                    "states": pa.ListArray.from_arrays(offsets, states),
+                    "beliefs": pa.ListArray.from_arrays(offsets, unpadded.max(axis=1).clip(max=1)),
                 }
             )
 
-    slot_states = sequence_rows.mapInArrow(
-        decode, "username string, workstation string, slot long, state long, confidence double"
-    )
+    decoded = materialize(sequence_rows.mapInArrow(decode, _DECODED), "decoded-days")
     samples = log.select("username", "workstation", "datetime", "keyboard", "mouse")
-    in_slots = dated(samples).withColumn("slot", clock.slot_of("datetime", SLOT_SECONDS))
-    # Spark takes the decoded slots for as small as the packed sequences and might broadcast them.
-    in_context = join_null_safe(
-        in_slots, slot_states.hint("merge"), ["slot", "workstation", "username"]
-    ).drop("slot")
+    position = _slot() - F.col("first_slot")
+    in_context = join_null_safe(with_day(dated(samples)), decoded, _SEQUENCE, "left").select(
+        *samples.columns,
+        F.get("states", position).alias("state"),
+        F.get("beliefs", position).alias("confidence"),
+    )
 
     alone = model.emission * model.start[:, None]
     alone /= alone.sum(axis=0)

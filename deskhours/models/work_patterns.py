@@ -38,7 +38,9 @@ def with_cluster(users: DataFrame, clusters: int = 5, seed: int = 0) -> DataFram
     """Add ``cluster_id``, found on the features scaled to mean 0 and variance 1."""
     users = materialize(users, "user-features")
     moments = users.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in FEATURES)).first()
-    scaled = [(F.col(name) - mean) / spread for name, (mean, spread) in zip(FEATURES, moments) if spread]
+    scaled = [
+        (F.col(name) - mean) / spread for name, (mean, spread) in zip(FEATURES, moments) if spread
+    ]
     if not scaled:
         return users.withColumn("cluster_id", F.lit(0))
     points = users.withColumn("features", array_to_vector(F.array(*scaled)))

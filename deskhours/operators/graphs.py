@@ -70,7 +70,7 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
         hops += 1
         lowest = F.min("source").alias("source")
         places = memberships.join(frontier, "node").groupBy("place").agg(lowest)
-        found = memberships.join(places, "place").select("node", F.lit(hops).alias("hops"), "source")
+        found = memberships.join(places, "place").drop("place").withColumn("hops", F.lit(hops))
         nearest = (
             reached.unionByName(found)
             .groupBy("node")

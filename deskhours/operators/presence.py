@@ -20,8 +20,8 @@ _WORDS = 6
 _BITS = clock.DAY // SLOT_SECONDS // _WORDS
 
 
-def daily_presence(log: DataFrame) -> DataFrame:
-    """``username, day, presence`` for the samples that have a login and a time."""
+def daily_presence(log: DataFrame, *further_keys: str) -> DataFrame:
+    """``username, day, further_keys, presence`` for the samples that have a login and a time."""
     word = floor_div(F.col("slot"), _BITS)
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("slot") % _BITS).cast("int"))
     words = (F.bit_or(F.when(F.col("word") == n, F.col("bit")).otherwise(0)) for n in range(_WORDS))
@@ -29,7 +29,7 @@ def daily_presence(log: DataFrame) -> DataFrame:
         attributed(log)
         .withColumn("slot", floor_div(clock.second_of_day("datetime"), SLOT_SECONDS))
         .withColumns({"word": word, "bit": bit})
-        .groupBy("username", clock.day_of().alias("day"))
+        .groupBy("username", clock.day_of().alias("day"), *further_keys)
         .agg(F.array(*words).alias("presence"))
     )
 

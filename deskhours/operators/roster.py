@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -54,6 +55,12 @@ def with_shift(days: DataFrame, assignments: DataFrame) -> DataFrame:
     return with_assigned_shift(days, assignments).fillna(standard)
 
 
+def start_grid_minutes(assignments: DataFrame) -> int:
+    """The longest step from midnight that hits every start, of which there are at most 1,440."""
+    starts = [row[0] for row in assignments.select("start_minute").distinct().collect()]
+    return math.gcd(24 * 60, DEFAULT_START_MINUTE, *starts)
+
+
 def with_leave(days: DataFrame, requests: DataFrame) -> DataFrame:
     """Add ``on_leave``: whether an approved request covers the day.
 

@@ -7,7 +7,7 @@ only a row or two per slot, so its size depends on the calendar and not on the t
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -15,18 +15,18 @@ from pyspark.sql import functions as F
 from deskhours.functions import clock
 from deskhours.functions.arithmetic import floor_div
 
+_SLOTS_PER_BLOCK = 8
+
 
 def running_count(condition: Column, window: WindowSpec) -> Column:
     """How many rows of an ordered window, up to and including this one, meet a condition."""
     return F.count_if(condition).over(window.rowsBetween(Window.unboundedPreceding, 0))
 
 
-def occupied_slots(
-    rows: DataFrame, keys: Sequence[str], seconds: int, time: str = "datetime"
-) -> DataFrame:
-    """``keys, slot, first_seen, last_seen`` for each clock slot in which a key has rows."""
-    return rows.groupBy(*keys, clock.slot_of(time, seconds).alias("slot")).agg(
-        F.min(time).alias("first_seen"), F.max(time).alias("last_seen")
+def occupied_slots(rows: DataFrame, keys: Sequence[str], seconds: int) -> DataFrame:
+    """``keys, slot, first_seen, last_seen`` for each clock slot in which a key has samples."""
+    return rows.groupBy(*keys, clock.slot_of("datetime", seconds).alias("slot")).agg(
+        F.min("datetime").alias("first_seen"), F.max("datetime").alias("last_seen")
     )
 
 
@@ -37,16 +37,24 @@ def pauses(
 
     Returns ``keys, pause_start, pause_end, pause_seconds``. The pause after a key's last row is
     included, with a null end and length. No such pause fits inside a slot of ``min_seconds``, so
-    the first and last time of each slot are all that has to be shuffled.
+    only the first and last time of each slot are shuffled, a block of slots to a row.
     """
-    in_order = Window.partitionBy(*keys).orderBy("slot")
+
+    def of_each_slot(extreme: Callable[[Column], Column]) -> Column:
+        times = (F.when(F.col("place") == n, F.col(time)) for n in range(_SLOTS_PER_BLOCK))
+        return F.array_compact(F.array(*map(extreme, times)))
+
+    blocks = (
+        rows.withColumn("slot", clock.slot_of(time, min_seconds))
+        .withColumn("place", F.pmod("slot", F.lit(_SLOTS_PER_BLOCK)))
+        .groupBy(*keys, floor_div(F.col("slot"), _SLOTS_PER_BLOCK).alias("block"))
+        .agg(of_each_slot(F.min).alias("firsts"), of_each_slot(F.max).alias("lasts"))
+    )
+    next_first = F.lead(F.get("firsts", 0)).over(Window.partitionBy(*keys).orderBy("block"))
+    ends = F.slice(F.array_append("firsts", F.col("next_first")), 2, _SLOTS_PER_BLOCK)
     return (
-        occupied_slots(rows, keys, min_seconds, time)
-        .select(
-            *keys,
-            F.col("last_seen").alias("pause_start"),
-            F.lead("first_seen").over(in_order).alias("pause_end"),
-        )
+        blocks.withColumn("next_first", next_first)
+        .select(*keys, F.inline(F.arrays_zip("lasts", ends)).alias("pause_start", "pause_end"))
         .withColumn("pause_seconds", clock.seconds_between("pause_start", "pause_end"))
         .where(F.col("pause_end").isNull() | (F.col("pause_seconds") >= min_seconds))
     )
@@ -66,7 +74,7 @@ def stretches(
         points: one row per ``keys, datetime, value``, with a non-null time and value, and the
             number of ``samples`` it stands for. Points at the same time are ordered by value.
         min_samples: shorter stretches are left out.
-        break_seconds: a pause of at least this many whole seconds also ends a stretch.
+        break_seconds: a pause at least this long, at full precision, also ends a stretch.
 
     Returns:
         ``keys, value, first_seen, last_seen, samples``, then ``next_seen``, the start of the
@@ -76,8 +84,8 @@ def stretches(
     def continues(window: WindowSpec) -> Column:
         same = F.lag(value).over(window) == F.col(value)
         if break_seconds is not None:
-            pause = clock.whole_seconds("first_seen") - F.lag("last_second").over(window)
-            same &= pause < break_seconds
+            broken_at = clock.plus_seconds(F.lag("last_seen").over(window), break_seconds)
+            same &= F.col("first_seen") < broken_at
         return F.coalesce(same, F.lit(False))
 
     def merged(parts: DataFrame, *group: str) -> DataFrame:
@@ -85,7 +93,6 @@ def stretches(
         return parts.groupBy(*keys, *group, value).agg(
             F.min("first_seen").alias("first_seen"),
             F.max("last_seen").alias("last_seen"),
-            F.max("last_second").alias("last_second"),
             F.sum("samples").alias("samples"),
             F.max_by("next_seen", "last_seen").alias("next_seen"),
             opening.alias("opening"),
@@ -104,9 +111,8 @@ def stretches(
             "samples",
             F.col("datetime").alias("first_seen"),
             F.col("datetime").alias("last_seen"),
-            clock.whole_seconds("datetime").alias("last_second"),
+            clock.slot_of("datetime", clock.HOUR).alias("hour"),
         )
-        .withColumn("hour", floor_div(F.col("last_second"), clock.HOUR))
         .withColumns(
             {"continues": continues(in_hour), "next_seen": F.lead("first_seen").over(in_hour)}
         )
@@ -134,5 +140,5 @@ def stretches(
         merged(linked, "lane", "stretch")
         .where(F.col("samples") >= min_samples)
         .withColumn("confirmed_at", F.get("opening", min_samples - 1))
-        .drop("lane", "stretch", "opening", "last_second")
+        .drop("lane", "stretch", "opening")
     )

@@ -76,7 +76,7 @@ WITH kept AS (
     WHERE active AND workstation IS NOT NULL AND application IS NOT NULL GROUP BY ALL
 ), marked AS (
     SELECT *, lag(application) OVER w IS DISTINCT FROM application
-              OR {sql.seconds("datetime")} - {sql.seconds("lag(datetime) OVER w")} >= 450 AS begins
+              OR datetime - lag(datetime) OVER w >= INTERVAL 450 SECOND AS begins
     FROM kept WINDOW w AS (PARTITION BY username, workstation, day ORDER BY datetime)
 ), lengths AS (
     SELECT username, day, workstation, stretch, count(*) AS samples

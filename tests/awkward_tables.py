@@ -71,7 +71,9 @@ SCHEMAS = {
     ),
     "work_calendar": dict(site=TEXT, calendar_day=pa.date32(), is_working=pa.bool_()),
     "account_links": dict(link_id=ID, username=TEXT, other_username=TEXT),
-    "day_audits": dict(audit_id=ID, username=TEXT, audit_day=pa.date32(), simulated_input=pa.bool_()),
+    "day_audits": dict(
+        audit_id=ID, username=TEXT, audit_day=pa.date32(), simulated_input=pa.bool_()
+    ),
     "events": dict(ts=TIMESTAMP, user_id=ID, event_type=TEXT, value=NUMBER),
 }
 
@@ -88,7 +90,8 @@ def _visit(dice, user, workstation, start, length):
         typed = (float(dice.randrange(40)), _seldom(dice, float(dice.randrange(1, 40)), [None]))
         keyboard, mouse = typed if is_active else dice.choice(NO_INPUT)
         received = moment + timedelta(seconds=_seldom(dice, 0, DELAYS))
-        taken, machine = _seldom(dice, moment, [None], 0.01), _seldom(dice, workstation, [None], 0.02)
+        taken = _seldom(dice, moment, [None], 0.01)
+        machine = _seldom(dice, workstation, [None], 0.02)
         rows.append((taken, user, keyboard, mouse, machine, application, received))
         moment += timedelta(seconds=_seldom(dice, 300, STEPS))
     return rows
@@ -107,7 +110,8 @@ def _samples(dice):
             rows += _visit(dice, KIOSK, f"kiosk{number}", start, 40)
 
     arrival = datetime(2024, 2, 20, 12)
-    for reset in (datetime(1969, 12, 31, 23, 30, 0, 500000), datetime(2001, 1, 1), datetime(2031, 5, 5)):
+    before_1970 = datetime(1969, 12, 31, 23, 30, 0, 500000)
+    for reset in (before_1970, datetime(2001, 1, 1), datetime(2031, 5, 5)):
         rows += [(*row[:-1], arrival) for row in _visit(dice, "user01", "ws13", reset, 14)]
     rows += [(None, "never dated", 0.0, 0.0, "ws0", None, arrival)] * 7
     rows += [(arrival, "user02", 0.0, 0.0, "ws14", "editor", arrival)] * 500
@@ -158,7 +162,8 @@ def _file_lines(dice, samples):
             lines += _seldom(dice, [line], [[line, line]])
     for line in damaged * 2:
         files[dice.choice(sorted(files)[:-1])].append(line)
-    files["ｋ/retry.csv"] = files["🦊/retry.csv"] = [*files[min(files)][:30], csv_line(moment, "late")]
+    retried = [*files[min(files)][:30], csv_line(moment, "late")]
+    files["ｋ/retry.csv"] = files["🦊/retry.csv"] = retried
     return [
         (name, number, line)
         for name, lines in files.items()
@@ -175,7 +180,8 @@ def _corrections(dice, samples):
         issued = received + timedelta(hours=dice.choice([-73, -72, 1, 1, 72, 72 + MICRO / 3600]))
         is_delete = taken.year == 2001 or dice.random() < 0.4
         if taken.year != 2001:
-            taken = _seldom(dice, taken, [taken - timedelta(hours=3), taken + timedelta(days=90)], 0.2)
+            other_times = [taken - timedelta(hours=3), taken + timedelta(days=90)]
+            taken = _seldom(dice, taken, other_times, 0.2)
         counters = dice.choice([(0.0, 0.0), (4.0, None), (None, None)])
         rows.append((number, issued, user, workstation, taken, is_delete, *counters))
     return rows + rows[:10]
@@ -203,7 +209,8 @@ def _employees(dice):
 def _links():
     chain = [f"link{n * 17 % 41:02}" for n in range(41)]
     pairs = [*zip(chain, chain[1:]), ("user03", chain[0]), (chain[-1], "user04")]
-    pairs += [("ｋ", "🦊"), ("🦊", "ｋ"), ("ann", "ANN"), ("ANN", " ann"), (" ann", "ann"), ("007", "007")]
+    pairs += [("ｋ", "🦊"), ("🦊", "ｋ")]
+    pairs += [("ann", "ANN"), ("ANN", " ann"), (" ann", "ann"), ("007", "007")]
     pairs += [("user06", KIOSK), (KIOSK, "user07"), ("lonely", None), ("", "user08")]
     return [(number, *pair) for number, pair in enumerate(pairs)]
 
@@ -228,7 +235,12 @@ def build(seed=7):
         "sample_corrections": _corrections(dice, samples),
         "employees": _employees(dice),
         "shift_assignments": [
-            (n, *someone(), dice.choice([0, 130, 540, 545, 1290, 1439]), dice.choice([1, 480, 1440]))
+            (
+                n,
+                *someone(),
+                dice.choice([0, 130, 540, 545, 1290, 1439]),
+                dice.choice([1, 480, 1440]),
+            )
             for n in range(70)
         ],
         "leave_requests": [leave(number) for number in range(50)],

@@ -1,0 +1,71 @@
+"""Crowded user-days take another route than ordinary ones, with the same result."""
+
+import pytest
+from pyspark.sql import functions as F
+
+from deskhours.operators import crowding, idle
+from deskhours.plans import catalogue
+from deskhours.sources import tables
+from tests.support import assert_same_rows, log_of, rows_of, sample, sql_database, with_limit
+
+LOG = [
+    *[sample("kiosk", "2024-01-01 09:00")] * 4,
+    *[sample("kiosk", "2024-01-02 09:00")] * 3,
+    *[sample(None, None)] * 4,
+    sample("ann", "2024-01-01 09:00"),
+]
+
+
+def routes(spark):
+    def route(name):
+        return lambda samples: samples.select("username", F.lit(name).alias("route"))
+
+    routed = crowding.by_crowding(log_of(spark, LOG), route("ordinary"), route("crowded"))
+    return rows_of(routed.groupBy("username", "route").count())
+
+
+def test_only_user_days_above_the_limit_are_crowded(spark):
+    assert routes(with_limit(spark, 3)) == [
+        (None, "crowded", 4),
+        ("ann", "ordinary", 1),
+        ("kiosk", "crowded", 4),
+        ("kiosk", "ordinary", 3),
+    ]
+
+
+def test_the_whole_log_is_crowded_when_too_many_days_are(spark, monkeypatch):
+    monkeypatch.setattr(crowding, "_MOST_DAYS_LISTED", 1)
+
+    assert routes(with_limit(spark, 3)) == [
+        (None, "crowded", 4),
+        ("ann", "crowded", 1),
+        ("kiosk", "crowded", 7),
+    ]
+
+
+@pytest.mark.parametrize("limit", [0, 30])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "daily_activity_sequence",
+        "daily_focus_time",
+        "daily_idle_hours",
+        "idle_runs",
+        "idle_threshold_comparison",
+        "net_average_hours",
+    ],
+)
+def test_a_query_equals_its_definition_on_either_route(spark, awkward_dir, name, limit):
+    expected = sql_database(awkward_dir).sql(catalogue.definitions()[name]).fetchall()
+
+    result = catalogue.queries()[name](with_limit(spark, limit), awkward_dir)
+
+    assert_same_rows(result.collect(), expected)
+
+
+def test_both_routes_confirm_a_run_at_the_same_sample(spark, awkward_dir):
+    ordinary = idle.idle_runs(tables.log(spark, awkward_dir))
+
+    crowded = idle.idle_runs(tables.log(with_limit(spark, 0), awkward_dir))
+
+    assert rows_of(crowded) == rows_of(ordinary)

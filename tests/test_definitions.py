@@ -34,7 +34,8 @@ def results(request, spark, folders):
         result = catalogue.queries()[name](spark.newSession(), folders[tables])
         return result.columns, result.collect()
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = (item for item in request.session.items if item.module is request.module)
+    selected = [case.callspec.params for case in cases]
     pool = ThreadPoolExecutor(4)
     yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in selected}
     pool.shutdown(cancel_futures=True)

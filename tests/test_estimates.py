@@ -48,7 +48,8 @@ def test_a_sketch_of_many_users_stays_small_and_close(spark):
     sketches = attendance.user_sketches(log)
 
     assert len(sketches.first().users) < 17_000
-    assert attendance.estimate_users(sketches).first().daily_users == pytest.approx(300_000, rel=0.03)
+    estimate = attendance.estimate_users(sketches).first()
+    assert estimate.daily_users == pytest.approx(300_000, rel=0.03)
 
 
 def test_arrival_percentiles(spark, data_dir):
@@ -57,7 +58,8 @@ def test_arrival_percentiles(spark, data_dir):
         f"""SELECT site, isodow(day), list(arrival_seconds)
             FROM {sql.NAMED_SPANS} JOIN employees USING (username) GROUP BY 1, 2""",
     )
-    found = {row[:2]: row[2:] for row in arrivals.approx_arrival_percentiles(spark, data_dir).collect()}
+    estimates = arrivals.approx_arrival_percentiles(spark, data_dir)
+    found = {row[:2]: row[2:] for row in estimates.collect()}
 
     assert len(found) == len(groups)
     for site, weekday, values in groups:
@@ -86,7 +88,8 @@ def test_heavy_hitters(spark, data_dir):
     found = {row[:2]: row[2] for row in log_upkeep.approx_heavy_hitters(spark, data_dir).collect()}
 
     for column in ("username", "workstation", "application"):
-        counts = dict(exact(data_dir, f"SELECT {column}, count(*) FROM activity_samples GROUP BY 1"))
+        per_value = f"SELECT {column}, count(*) FROM activity_samples GROUP BY 1"
+        counts = dict(exact(data_dir, per_value))
         rows = sum(counts.values())
         for value, count in counts.items():
             if (column, value) in found:
@@ -99,7 +102,8 @@ def test_heavy_hitters(spark, data_dir):
 
 def test_heavy_hitters_among_more_values_than_the_sketch_holds(spark):
     lot = F.col("id") % 1000
-    name = F.when(lot < 11, "🦊 often").when(lot < 15, "seldom").otherwise(F.col("id").cast("string"))
+    unique = F.col("id").cast("string")
+    name = F.when(lot < 11, "🦊 often").when(lot < 15, "seldom").otherwise(unique)
     log = spark.range(0, 200_000, 1, 5).select(name.alias("username"))
 
     ((_, value, estimate),) = quality.heavy_hitters(log, ["username"]).collect()
@@ -112,7 +116,8 @@ def test_heavy_hitters_among_more_values_than_the_sketch_holds(spark):
 def test_the_audit_sample_has_the_exact_size_in_every_department(spark, data_dir, percent):
     population = exact(
         data_dir,
-        f"SELECT employee_id, day, department FROM {sql.NAMED_SPANS} JOIN employees USING (username)",
+        "SELECT employee_id, day, department "
+        f"FROM {sql.NAMED_SPANS} JOIN employees USING (username)",
     )
     sizes = Counter(department for _, _, department in population)
 
@@ -135,7 +140,8 @@ def test_the_audit_sample_is_fair_and_depends_only_on_the_seed(spark, data_root)
 
     drawn = rows_of(attendance.sample_days(log, employees, 0.5, seed=1))
 
-    assert drawn == rows_of(attendance.sample_days(log.union(log).repartition(3), employees, 0.5, 1))
+    doubled = log.union(log).repartition(3)
+    assert drawn == rows_of(attendance.sample_days(doubled, employees, 0.5, 1))
     assert drawn != rows_of(attendance.sample_days(log, employees, 0.5, seed=2))
     everyone = rows_of(attendance.sample_days(log, employees, 1))
     assert weekday_shares(drawn) == pytest.approx(weekday_shares(everyone), abs=0.05)

@@ -75,7 +75,7 @@ def test_descendant_totals(spark, parents):
     expected = {
         node: (
             max(line.values()) if any(parents[above] is None for above in line) else None,
-            sum(other + 1 for other in range(len(parents)) if other != node and node in lines[other]),
+            sum(n + 1 for n in range(len(parents)) if n != node and node in lines[n]),
         )
         for node, line in enumerate(lines)
     }

@@ -239,7 +239,8 @@ def test_hidden_states_are_recovered_for_unseen_users(spark):
     for user in map(str, range(40)):
         moment = datetime(2024, 1, 1, 6)
         for _ in range(8):
-            for state in (dice.choice(["typing", "reading"]), dice.choice(["break"] * 3 + ["away"])):
+            work, pause = dice.choice(["typing", "reading"]), dice.choice(["break"] * 3 + ["away"])
+            for state in (work, pause):
                 for _ in range(dice.randint(*lengths[state])):
                     keyboard = dice.randint(5, 60) if state == "typing" else 0
                     mouse = dice.randint(1, 40) if state in ("typing", "reading") else 0

@@ -1,6 +1,7 @@
 """The rules of the six reports, on hand-made samples with known answers."""
 
 import itertools
+import math
 import random
 import re
 from datetime import date, datetime, time, timedelta
@@ -11,9 +12,10 @@ from pyspark.sql import functions as F
 
 from deskhours import Rules
 from deskhours.operators import activity, hours, idle, lateness, leave, reports
-from tests.support import at, by_user, frame, log_of, rows_of, sample, series
+from tests.support import at, by_user, frame, log_of, rows_of, sample, series, with_limit
 
 ONE_DAY = Rules(days=1)
+BOTH_ROUTES = [pytest.param(1000, id="ordinary"), pytest.param(0, id="crowded")]
 
 
 def test_edge_cases_of_all_reports(spark):
@@ -50,8 +52,9 @@ def test_edge_cases_of_all_reports(spark):
     }
 
 
+@pytest.mark.parametrize("limit", BOTH_ROUTES)
 @pytest.mark.parametrize("minutes_apart", [1, 25, 130])
-def test_every_short_sequence_against_a_regular_expression(spark, minutes_apart):
+def test_every_short_sequence_against_a_regular_expression(spark, minutes_apart, limit):
     """The spacing decides whether runs lie within an hour, cross some or skip whole ones."""
     patterns = ["".join(p) for n in range(1, 11) for p in itertools.product("01", repeat=n)]
 
@@ -60,13 +63,13 @@ def test_every_short_sequence_against_a_regular_expression(spark, minutes_apart)
 
     rows = [sample(p, moment(n), float(flag)) for p in patterns for n, flag in enumerate(p)]
     random.Random(1).shuffle(rows)
-    log, rules = log_of(spark, rows).repartition(5), Rules(min_idle_run=3)
+    log, rules = log_of(with_limit(spark, limit), rows).repartition(5), Rules(min_idle_run=3)
     runs = [(p, run) for p in patterns for run in re.finditer("0{3,}", p)]
 
     assert by_user(idle.user_days(log, rules).select("username", "idle_samples")) == {
         p: sum(map(len, re.findall("0{3,}", p))) for p in patterns
     }
-    assert set(map(tuple, idle.idle_runs(idle.instants(log), rules).collect())) == {
+    assert set(map(tuple, idle.idle_runs(log, rules).collect())) == {
         (
             p,
             moment(run.start()),
@@ -80,16 +83,18 @@ def test_every_short_sequence_against_a_regular_expression(spark, minutes_apart)
     assert all(row.username == row.flags for row in idle.activity_sequences(log).collect())
 
 
-def test_inactive_samples_come_first_on_ties_and_repeats_count(spark):
+@pytest.mark.parametrize("limit", BOTH_ROUTES)
+def test_inactive_samples_come_first_on_ties_and_repeats_count(spark, limit):
     rows = [sample("ann", "2024-01-01 09:00"), *[sample("ann", "2024-01-01 09:00", 0.0)] * 6]
-    log = log_of(spark, [*rows, *series("ann", "2024-01-01 09:05", "00000")])
+    log = log_of(with_limit(spark, limit), [*rows, *series("ann", "2024-01-01 09:05", "00000")])
 
     assert idle.user_days(log).first().idle_samples == 6
-    assert idle.flags_as_array(idle.activity_sequences(log)).first().flags == [0] * 6 + [1] + [0] * 5
+    sequence = idle.flags_as_array(idle.activity_sequences(log)).first()
+    assert sequence.flags == [0] * 6 + [1] + [0] * 5
 
 
 def test_only_counters_above_zero_are_activity(spark):
-    counters = [(10.0, 41.0), (10.0, 0.0), (None, 0.5), (0.0, 0.0), (-1.0, None), (float("nan"), 0.0)]
+    counters = [(10.0, 41.0), (10.0, 0.0), (None, 0.5), (0.0, 0.0), (-1.0, None), (math.nan, 0.0)]
     log = log_of(spark, [sample(str(n), None, *pair) for n, pair in enumerate(counters)])
 
     flags = activity.with_activity_flag(log).orderBy("username").select("active").collect()
@@ -121,7 +126,8 @@ def test_hours_from_a_log_with_times_as_text(spark):
     ]
     highest = list(map(tuple, reports.HIGHEST_AVERAGE_HOURS.ranked(averages).collect()))
     assert highest == [("ann", 7.0), (None, 2.5), ("bo", 0.0)]
-    assert list(map(tuple, reports.LOWEST_AVERAGE_HOURS.ranked(averages).collect())) == highest[::-1]
+    lowest = reports.LOWEST_AVERAGE_HOURS.ranked(averages)
+    assert list(map(tuple, lowest.collect())) == highest[::-1]
 
 
 def test_averages_round_halves_away_from_zero(spark):
@@ -139,7 +145,12 @@ def test_each_end_of_a_span_is_cut_to_whole_wall_clock_seconds(spark, day):
 
 
 def test_lateness_is_averaged_over_late_days_only(spark):
-    arrivals = [("ann", 12, "10:30"), ("ann", 13, "10:30"), ("bo", 12, "10:00"), ("bo", 13, "09:00")]
+    arrivals = [
+        ("ann", 12, "10:30"),
+        ("ann", 13, "10:30"),
+        ("bo", 12, "10:00"),
+        ("bo", 13, "09:00"),
+    ]
     log = log_of(spark, [sample(user, f"2019-10-{day} {clock}") for user, day, clock in arrivals])
     logins = lateness.daily_first_login(log)
     later_shift = Rules(shift_start=time(10, 15))
