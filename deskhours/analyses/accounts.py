@@ -17,8 +17,9 @@ from deskhours.workspace import materialize
 
 def _with_person(rows: DataFrame, links: DataFrame, shared_logins: Sequence[str]) -> DataFrame:
     """Add ``person``, the lowest name that ``username`` is linked to in any number of steps."""
-    names = links.select("username", "other_username")
-    personal = names.where(~F.arrays_overlap(F.array("*"), F.lit(list(shared_logins))))
+    ends = [F.col("username"), F.col("other_username")]
+    one, other = (end.isNotNull() & ~end.isin(list(shared_logins)) for end in ends)
+    personal = links.where(one & other).select(*ends)
     persons = graphs.connected_components(personal).toDF("username", "person")
     return rows.join(persons, "username", "left").withColumn(
         "person", F.coalesce("person", "username")

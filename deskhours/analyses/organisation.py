@@ -15,7 +15,6 @@ from deskhours.operators import presence
 from deskhours.operators.graphs import descendant_totals
 from deskhours.operators.ranking import with_standing
 from deskhours.rules import DEFAULT_RULES, Rules
-from deskhours.workspace import materialize
 
 
 def _day_counts(rules: Rules) -> list[Column]:

@@ -12,24 +12,27 @@ from deskhours.operators.activity import attributed
 from deskhours.operators.timeline import occupied_slots, pauses
 
 
-def sessions(log: DataFrame, pause_minutes: int = 30) -> DataFrame:
-    """Each user's samples split at pauses of more than ``pause_minutes``, midnight or not.
+def _session_slots(log: DataFrame, pause: int) -> DataFrame:
+    """Each user's occupied slots of ``pause`` seconds, with the ``session_start`` they belong to.
 
-    No such pause fits into a clock slot of that length, so sessions are found among the occupied
-    slots, and the samples only have to be counted per slot and workstation.
+    A pause that ends a session does not fit into such a slot, so the slots are enough to find it.
     """
-    log, pause = attributed(log), pause_minutes * clock.MINUTE
     in_order = Window.partitionBy("username").orderBy("slot")
     goes_on = F.col("first_seen") <= clock.plus_seconds(F.lag("last_seen").over(in_order), pause)
-    session_of_slot = (
+    return (
         occupied_slots(log, ["username"], pause)
         .withColumn("start", F.when(goes_on, None).otherwise(F.col("first_seen")))
         .withColumn("session_start", F.max("start").over(in_order))
     )
+
+
+def sessions(log: DataFrame, pause_minutes: int = 30) -> DataFrame:
+    """Each user's samples split at pauses of more than ``pause_minutes``, midnight or not."""
+    log, pause = attributed(log), pause_minutes * clock.MINUTE
     return (
         log.groupBy("username", clock.slot_of("datetime", pause).alias("slot"), "workstation")
         .agg(F.count("*").alias("samples"), F.count_if(measures.is_active()).alias("active"))
-        .join(session_of_slot, ["username", "slot"])
+        .join(_session_slots(log, pause), ["username", "slot"])
         .groupBy("username", "session_start")
         .agg(
             F.max("last_seen").alias("session_end"),
@@ -83,6 +86,57 @@ def short_rests(
     )
 
 
+def missed_breaks(
+    log: DataFrame, employees: DataFrame, longest_hours: int = 6, break_minutes: int = 30
+) -> DataFrame:
+    """Spells in which an employee was active for over ``longest_hours`` without a break.
+
+    A break is more than ``break_minutes`` from one active sample to the next.
+    """
+    active = attributed(log).where(measures.is_active())
+    return (
+        _session_slots(active, break_minutes * clock.MINUTE)
+        .groupBy("username", F.col("session_start").alias("spell_start"))
+        .agg(F.max("last_seen").alias("spell_end"))
+        .withColumn("spell_seconds", clock.seconds_between("spell_start", "spell_end"))
+        .where(F.col("spell_seconds") > longest_hours * clock.HOUR)
+        .join(employees, "username")
+        .select("employee_id", "spell_start", "spell_end", "spell_seconds")
+    )
+
+
+def unsocial_minutes(
+    log: DataFrame,
+    employees: DataFrame,
+    calendar: DataFrame,
+    morning_hour: int = 6,
+    evening_hour: int = 22,
+) -> DataFrame:
+    """Per employee and week, the active minutes, and those of them that earn a premium.
+
+    ``closed_day_minutes`` fall on days that the calendar lists as closed for the employee's site.
+    ``night_minutes`` fall on other days, before the morning or from the evening on.
+    """
+    if not 0 <= morning_hour <= evening_hour <= 24:
+        raise ValueError("the morning must come before the evening, both within a day")
+    days = (
+        presence.daily_presence(log.where(measures.is_active()))
+        .join(employees, "username")
+        .join(calendar.withColumnRenamed("calendar_day", "day"), ["site", "day"], "left")
+    )
+    is_closed = F.col("is_working").eqNullSafe(False)
+    all_day, daytime = presence.slot_count(), presence.slot_count(morning_hour, evening_hour)
+
+    def minutes(slots: Column) -> Column:
+        return or_zero(F.sum(slots)) * presence.SLOT_MINUTES
+
+    return days.groupBy("employee_id", clock.week_start("day").alias("week_start")).agg(
+        minutes(all_day).alias("active_minutes"),
+        minutes(F.when(~is_closed, all_day - daytime)).alias("night_minutes"),
+        minutes(F.when(is_closed, all_day)).alias("closed_day_minutes"),
+    )
+
+
 def rolling_hours(days: DataFrame) -> DataFrame:
     """Per user-day, the hours of the last seven calendar days against the seven before."""
     by_date = Window.partitionBy("username").orderBy("date_number")

@@ -39,6 +39,14 @@ def build_parser() -> argparse.ArgumentParser:
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         command.add_argument("name", choices=choices, metavar="NAME")
+        command.add_argument(
+            "--set",
+            type=_assignment,
+            action="append",
+            default=[],
+            metavar="KEY=VALUE",
+            help="a setting of a job or stream, or a parameter of a query",
+        )
         return command
 
     for command in (
@@ -46,9 +54,6 @@ def build_parser() -> argparse.ArgumentParser:
         add_kind("stream", "run a streaming job", STREAMS),
     ):
         command.add_argument("--config", help="a TOML file of settings")
-        command.add_argument(
-            "--set", type=_assignment, action="append", default=[], metavar="KEY=VALUE"
-        )
     query = add_kind("query", "run a named query on a folder of tables", catalogue.queries())
     query.add_argument("--data", required=True, help="the folder of the standard tables")
     query.add_argument("--output", help="a new folder for the result; without it, show a preview")
@@ -59,7 +64,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     spark = SparkSession.builder.appName(f"deskhours {options.name}").getOrCreate()
     if options.kind == "query":
-        result = catalogue.queries()[options.name](spark, options.data)
+        parameters = catalogue.parameters(options.name, dict(options.set))
+        result = catalogue.queries()[options.name](spark, options.data, **parameters)
         if options.output:
             result.write.parquet(options.output)
         else:

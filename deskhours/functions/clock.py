@@ -29,6 +29,11 @@ def wall_time(value: datetime | date) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{value.isoformat()}'")
 
 
+def calendar_date(value: date) -> Column:
+    """A date literal. A plain Python date cannot be passed to Spark before the year 1000."""
+    return F.expr(f"DATE '{value.isoformat()}'")
+
+
 def plus_seconds(moment: Column | str, seconds: Column | int) -> Column:
     if isinstance(seconds, Column):
         return as_column(moment) + seconds * F.expr("INTERVAL '1' SECOND")

@@ -7,18 +7,31 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskhours.jobs import history, imports, reports, upkeep
-from deskhours.jobs.inputs import configured_log
-from deskhours.settings import Settings
-from deskhours.sources import csv_log, folders
+from deskhours.jobs import history, imports, learning, registers, reports, upkeep
+from deskhours.jobs.inputs import configured_log, staff_table
+from deskhours.settings import Settings, names
+from deskhours.sources import csv_log, folders, tables
 from deskhours.sources.day_table import DayTable
 
 
+def _output_path(spark: SparkSession, settings: Settings, key: str) -> str:
+    """A path that a job replaces, which therefore must not overlap the stored log."""
+    path = settings.require(key)
+    if "log.path" in settings:
+        folders.require_apart(spark, path, settings.require("log.path"))
+    return path
+
+
+def _day_range(settings: Settings, section: str) -> list[date | None]:
+    ends = ("first_day", "last_day")
+    return [settings.get(f"{section}.{end}", parse=date.fromisoformat) for end in ends]
+
+
 def weekly_history(spark: SparkSession, settings: Settings) -> None:
     """Write the reports of all weeks, or of a range of them, to the history table."""
     history.backfill_weeks(
         configured_log(spark, settings),
-        settings.require("history.path"),
+        _output_path(spark, settings, "history.path"),
         settings.get("history.first_week", parse=date.fromisoformat),
         settings.get("history.last_week", parse=date.fromisoformat),
         settings.rules(),
@@ -29,7 +42,7 @@ def daily_summary(spark: SparkSession, settings: Settings) -> None:
     """Bring the user-day table up to the samples received by a given time."""
     history.load_daily_summary(
         configured_log(spark, settings),
-        settings.require("summary.path"),
+        _output_path(spark, settings, "summary.path"),
         settings.require("summary.up_to", datetime.fromisoformat),
         settings.rules(),
     )
@@ -44,9 +57,10 @@ def import_csv(spark: SparkSession, settings: Settings) -> None:
 
 def deduplicate(spark: SparkSession, settings: Settings) -> None:
     """Write a copy of the log with one version of each sample."""
-    targets = [settings.require(f"deduplication.{key}") for key in ("path", "quarantine")]
-    folders.require_apart(spark, *targets, *filter(None, [settings.get("log.path")]))
-    upkeep.deduplicate_log(configured_log(spark, settings), *targets)
+    path = _output_path(spark, settings, "deduplication.path")
+    quarantine_path = _output_path(spark, settings, "deduplication.quarantine")
+    folders.require_apart(spark, path, quarantine_path)
+    upkeep.deduplicate_log(configured_log(spark, settings), path, quarantine_path)
 
 
 def apply_corrections(spark: SparkSession, settings: Settings) -> None:
@@ -74,6 +88,43 @@ def retention(spark: SparkSession, settings: Settings) -> None:
     )
 
 
+def person_mapping(spark: SparkSession, settings: Settings) -> None:
+    """Write which person each login belongs to."""
+    registers.write_person_mapping(
+        configured_log(spark, settings),
+        staff_table(spark, settings, tables.account_links),
+        settings.get("persons.shared_logins", [], names),
+        _output_path(spark, settings, "persons.path"),
+    )
+
+
+def workstation_history(spark: SparkSession, settings: Settings) -> None:
+    """Write who held each workstation from when to when."""
+    path = _output_path(spark, settings, "holders.path")
+    registers.write_holder_history(configured_log(spark, settings), path)
+
+
+def attendance_register(spark: SparkSession, settings: Settings) -> None:
+    """Write every employee's status on all days, or on a range of them."""
+    registers.write_attendance_register(
+        configured_log(spark, settings),
+        staff_table(spark, settings, tables.employees),
+        staff_table(spark, settings, tables.calendar),
+        staff_table(spark, settings, tables.leave_requests),
+        _output_path(spark, settings, "register.path"),
+        *_day_range(settings, "register"),
+    )
+
+
+def user_sketches(spark: SparkSession, settings: Settings) -> None:
+    """Write the small daily summaries from which users are counted over any range of days."""
+    registers.write_user_sketches(
+        configured_log(spark, settings),
+        _output_path(spark, settings, "sketches.path"),
+        *_day_range(settings, "sketches"),
+    )
+
+
 COMMANDS: dict[str, Callable[[SparkSession, Settings], DataFrame | None]] = {
     "idle-hours": reports.publish_idle_hours,
     "highest-average-hours": reports.publish_highest_average_hours,
@@ -89,4 +140,13 @@ COMMANDS: dict[str, Callable[[SparkSession, Settings], DataFrame | None]] = {
     "apply-corrections": apply_corrections,
     "backfill": backfill,
     "retention": retention,
+    "person-mapping": person_mapping,
+    "workstation-history": workstation_history,
+    "attendance-register": attendance_register,
+    "user-sketches": user_sketches,
+    "simulated-input": learning.detect_simulated_input,
+    "late-arrival-model": learning.predict_late_arrivals,
+    "activity-states": learning.label_activity_states,
+    "work-patterns": learning.find_work_patterns,
+    "headcount-forecast": learning.forecast_headcount,
 }

@@ -9,20 +9,15 @@ from pyspark.sql import functions as F
 
 from deskhours.functions import clock
 from deskhours.operators import idle, reports
-from deskhours.operators.activity import activity_log, dated, with_day
+from deskhours.operators.activity import activity_log, dated, with_stored_day, within_days
 from deskhours.operators.joins import join_null_safe
 from deskhours.rules import DEFAULT_RULES, Rules
-from deskhours.sources.day_table import DayTable, days_in
+from deskhours.sources.day_table import DayTable, days_in, is_among
 from deskhours.workspace import materialize
 
 _USER_DAY = ["username", "day"]
 
 
-def _prunable(log: DataFrame) -> DataFrame:
-    """The log with a ``day`` column; a stored log keeps its own, so filters skip whole days."""
-    return log if "day" in log.columns else with_day(log)
-
-
 def backfill_weeks(
     log: DataFrame,
     path: str,
@@ -37,13 +32,9 @@ def backfill_weeks(
     """
     if first_week and last_week and first_week > last_week:
         raise ValueError(f"the first week {first_week} is after the last week {last_week}")
-    log = activity_log(_prunable(log), keep=["day"])
-    if first_week:
-        monday = first_week - timedelta(days=first_week.weekday())
-        log = log.where((F.col("day") >= monday) & (F.col("datetime") >= clock.wall_time(monday)))
-    if last_week:
-        monday = last_week + timedelta(days=7 - last_week.weekday())
-        log = log.where((F.col("day") < monday) & (F.col("datetime") < clock.wall_time(monday)))
+    monday = first_week and first_week - timedelta(days=first_week.weekday())
+    sunday = last_week and last_week + timedelta(days=6 - last_week.weekday())
+    log = activity_log(within_days(log, monday, sunday))
     days = materialize(idle.user_days(dated(log), rules), "user-days")
     history = DayTable(log.sparkSession, path, day_column="week_start")
     history.replace_days(reports.weekly_figures(days, rules))
@@ -61,7 +52,7 @@ def load_daily_summary(
     or interrupted load is harmless.
     """
     summary = DayTable(log.sparkSession, path)
-    known = activity_log(_prunable(log), keep=["day", "received_at"])
+    known = activity_log(with_stored_day(log), keep=["day", "received_at"])
     known = dated(known).where(F.col("received_at") <= clock.wall_time(up_to))
     progress = {"loaded_up_to": up_to.isoformat()}
     if "loaded_up_to" not in (recorded := summary.progress()):
@@ -74,7 +65,7 @@ def load_daily_summary(
     batch = known.where(F.col("received_at") > clock.wall_time(loaded))
     touched = materialize(batch.select(*_USER_DAY).distinct(), "touched-user-days")
     days = days_in(touched)
-    samples = join_null_safe(known.where(F.col("day").isin(days)), touched, _USER_DAY, "semi")
+    samples = join_null_safe(known.where(is_among("day", days)), touched, _USER_DAY, "semi")
     untouched = join_null_safe(summary.read(days), touched, _USER_DAY, "anti")
     summary.revise(untouched.unionByName(idle.user_days(samples, rules)), progress)
     return summary

@@ -234,3 +234,12 @@ def label_samples(log: DataFrame, sequence_rows: DataFrame, model: StateModel) -
         .withColumn("state", F.get(F.lit(list(STATES)), F.col("state").cast("int")))
         .withColumn("is_idle", F.col("state") == "away")
     )
+
+
+def learn_and_label(log: DataFrame, folder: str, *, retrain: bool = True) -> DataFrame:
+    """Label a log with the model in ``folder``, first fitted to it unless ``retrain`` is off."""
+    spark, model_path = log.sparkSession, f"{folder}/model.json"
+    sequence_rows = materialize(sequences(log), "sequences")
+    if retrain:
+        save_model(spark, train(sequence_rows), model_path)
+    return label_samples(log, sequence_rows, load_model(spark, model_path))

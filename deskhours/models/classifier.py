@@ -44,7 +44,7 @@ def with_score(rows: DataFrame, folder: str) -> DataFrame:
 
 
 def record_quality(scored: DataFrame, label: str, folder: str) -> dict[str, Any]:
-    """Judge scores on rows the model has not seen, and write the result to ``quality.json``."""
+    """Evaluate scores on rows the model has not seen, and write the result to ``quality.json``."""
     judged = scored.select("score", F.col(label).cast("double").alias("outcome"))
     error = F.col("score") - F.col("outcome")
     summary = judged.agg(

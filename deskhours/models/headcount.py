@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from deskhours.analyses.attendance import attended_days
 from deskhours.operators import roster
+from deskhours.workspace import store
 
 # From coarse to fine: the kinds of day that are assumed to have a turnout of their own.
 _KINDS_OF_DAY = (["is_working"], ["is_working", "weekday"], ["is_working", "weekday", "site"])
@@ -69,3 +70,10 @@ def errors(forecasts: DataFrame) -> DataFrame:
         error.alias("absolute_error"),
         F.try_divide(error, F.sum("actual_headcount")).alias("relative_error"),
     )
+
+
+def store_with_errors(forecasts: DataFrame, folder: str) -> DataFrame:
+    """Write the forecasts and their errors to ``folder``, and return the stored forecasts."""
+    forecasts = store(forecasts, f"{folder}/forecast")
+    store(errors(forecasts), f"{folder}/errors")
+    return forecasts

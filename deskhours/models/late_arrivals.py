@@ -51,14 +51,21 @@ def day_features(logins: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 def predict(
-    logins: DataFrame, first_day: date, folder: str, rules: Rules = DEFAULT_RULES
+    logins: DataFrame,
+    first_day: date,
+    folder: str,
+    rules: Rules = DEFAULT_RULES,
+    *,
+    retrain: bool = True,
 ) -> DataFrame:
     """The ``late_probability`` of each user-day from ``first_day`` on, learned from earlier days.
 
-    The model and its quality on the predicted days are stored in ``folder``.
+    The model and its quality on the predicted days are stored in ``folder``. Without ``retrain``,
+    the model found there is used.
     """
     days = materialize(day_features(logins, rules), "arrival-features")
-    classifier.train(days.where(F.col("day") < first_day), FEATURES, "is_late", folder)
+    if retrain:
+        classifier.train(days.where(F.col("day") < first_day), FEATURES, "is_late", folder)
     scored = classifier.with_score(days.where(F.col("day") >= first_day), folder)
     classifier.record_quality(scored, "is_late", folder)
     return scored.select("username", "day", "is_late", F.col("score").alias("late_probability"))

@@ -48,10 +48,13 @@ def agreed_labels(audits: DataFrame) -> DataFrame:
     )
 
 
-def detect(log: DataFrame, audits: DataFrame, held_out_from: date, folder: str) -> DataFrame:
+def detect(
+    log: DataFrame, audits: DataFrame, held_out_from: date, folder: str, *, retrain: bool = True
+) -> DataFrame:
     """Score every user-day with a model learned from the audited days before ``held_out_from``.
 
-    The model and its quality on the later audited days are stored in ``folder``.
+    The model and its quality on the later audited days are stored in ``folder``. Without
+    ``retrain``, the model found there is used.
     """
     days = materialize(
         day_features(log)
@@ -60,7 +63,8 @@ def detect(log: DataFrame, audits: DataFrame, held_out_from: date, folder: str)
         "input-features",
     )
     is_labelled = F.col("label").isNotNull()
-    classifier.train(days.where(is_labelled & ~F.col("held_out")), FEATURES, "label", folder)
+    if retrain:
+        classifier.train(days.where(is_labelled & ~F.col("held_out")), FEATURES, "label", folder)
     scored = classifier.with_score(days, folder)
     classifier.record_quality(scored.where(is_labelled & F.col("held_out")), "label", folder)
     return scored.select("username", "day", "label", "held_out", "score")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from deskhours.functions import clock, measures
 from deskhours.operators.activity import attributed
 from deskhours.operators.hours import daily_login_logout
-from deskhours.workspace import materialize
+from deskhours.workspace import materialize, store
 
 FEATURES = ("attended_days", "mean_arrival_hours", "mean_span_hours", "active_share")
 
@@ -52,3 +52,10 @@ def describe_clusters(clustered: DataFrame) -> DataFrame:
     """Each cluster's number of ``users`` and its mean features."""
     means = (F.avg(name).alias(name) for name in FEATURES)
     return clustered.groupBy("cluster_id").agg(F.count("*").alias("users"), *means)
+
+
+def find_patterns(log: DataFrame, folder: str) -> DataFrame:
+    """Each regular user's features and cluster. The clusters are described in ``folder``."""
+    clustered = with_cluster(user_features(log))
+    store(describe_clusters(clustered), f"{folder}/clusters")
+    return clustered

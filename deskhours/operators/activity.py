@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
@@ -73,6 +74,25 @@ def with_day(log: DataFrame) -> DataFrame:
     return log.withColumn("day", clock.day_of())
 
 
+def with_stored_day(log: DataFrame) -> DataFrame:
+    """Like :func:`with_day`, but a stored log keeps its own column, so filters skip whole days."""
+    return log if "day" in log.columns else with_day(log)
+
+
+def within_days(log: DataFrame, first_day: date | None, last_day: date | None) -> DataFrame:
+    """The samples from one day to another, both included; None is no bound.
+
+    Each bound is put on the day and on the time, since sources can skip data by one or the other.
+    """
+    log, day, taken = with_stored_day(log), F.col("day"), F.col("datetime")
+    if first_day:
+        log = log.where((day >= first_day) & (taken >= clock.wall_time(first_day)))
+    if last_day:
+        end = clock.plus_seconds(clock.wall_time(last_day), clock.DAY)
+        log = log.where((day <= last_day) & (taken < end))
+    return log
+
+
 def with_activity_flag(log: DataFrame) -> DataFrame:
     """Add ``active``: 1 if the sample saw keyboard or mouse input, else 0."""
     return log.withColumn("active", measures.is_active().cast("int"))

@@ -34,9 +34,12 @@ def daily_presence(log: DataFrame, *further_keys: str) -> DataFrame:
     )
 
 
-def slot_count() -> Column:
-    """The number of slots set in ``presence``."""
-    return sum(F.bit_count(F.col("presence")[n]) for n in range(_WORDS))
+def slot_count(from_hour: int = 0, to_hour: int = 24) -> Column:
+    """The number of slots set in ``presence`` between two hours of the day."""
+    first, end = (hour * clock.HOUR // SLOT_SECONDS for hour in (from_hour, to_hour))
+    wanted = (1 << end) - (1 << first)
+    masks = ((wanted >> (n * _BITS)) % (1 << _BITS) for n in range(_WORDS))
+    return sum(F.bit_count(F.col("presence")[n].bitwiseAND(mask)) for n, mask in enumerate(masks))
 
 
 def present_slots(days: DataFrame) -> DataFrame:

@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from deskhours.analyses import accounts, mirroring
+from deskhours.jobs import registers
 from deskhours.plans import fragments as sql
 from deskhours.sources import tables
-from deskhours.workspace import new_folder, store
+from deskhours.workspace import new_folder
 
 SHARED_LOGINS = ("frontdesk@corp.example",)
 
@@ -19,7 +20,7 @@ def linked_accounts(
 ) -> DataFrame:
     """Store which person each login belongs to, following chains of links to their end."""
     log, links = tables.log(spark, data_dir), tables.account_links(spark, data_dir)
-    return store(accounts.resolve_persons(log, links, shared_logins), new_folder(spark, "persons"))
+    return registers.write_person_mapping(log, links, shared_logins, new_folder(spark, "persons"))
 
 
 LINKED_ACCOUNTS_SQL = f"""

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from datetime import date, datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +21,15 @@ from deskhours.plans import (
     reporting,
     timesheets,
 )
+from deskhours.settings import names
 
+_PARSERS = {
+    int: int,
+    float: float,
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    tuple: names,
+}
 _MODULES = (
     timesheets,
     reporting,
@@ -52,3 +62,13 @@ def definitions() -> dict[str, str]:
         for name, query in queries().items()
     }
     return {name: text for name, text in found.items() if text}
+
+
+def parameters(name: str, texts: Mapping[str, str]) -> dict[str, Any]:
+    """Values for a query's optional parameters, each parsed to the type of its default."""
+    _, _, *optional = inspect.signature(queries()[name]).parameters.values()
+    parsers = {parameter.name: _PARSERS[type(parameter.default)] for parameter in optional}
+    if unknown := sorted(texts.keys() - parsers.keys()):
+        known = ", ".join(parsers) or "none"
+        raise ValueError(f"{name} has no parameter {', '.join(unknown)}; it has: {known}")
+    return {key: parsers[key](text) for key, text in texts.items()}

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from deskhours.analyses import activity, workstations
+from deskhours.jobs import registers
 from deskhours.operators import idle
 from deskhours.plans import fragments as sql
 from deskhours.sources import csv_log, tables
-from deskhours.workspace import new_folder, store
+from deskhours.workspace import new_folder
 
 
 def daily_top_idle_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,8 +145,7 @@ WHERE gap_seconds >= 450
 
 def workstation_user_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store who held each workstation when, as periods that can be looked up by time."""
-    history = workstations.holder_history(tables.log(spark, data_dir))
-    return store(history, new_folder(spark, "workstation-history"))
+    return registers.write_holder_history(tables.log(spark, data_dir), new_folder(spark, "holders"))
 
 
 WORKSTATION_USER_HISTORY_SQL = f"""

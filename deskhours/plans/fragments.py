@@ -96,6 +96,35 @@ def sessions(samples: str, keys: str) -> str:
     )"""
 
 
+def latest_versions(log: str = "activity_samples") -> str:
+    """The last version received of each dated sample, and how many it had."""
+    return f"""(
+        SELECT username, workstation, datetime, keyboard, mouse, application, received_at,
+               count(*) OVER (PARTITION BY username, workstation, datetime) AS versions
+        FROM {log} WHERE datetime IS NOT NULL
+        QUALIFY row_number() OVER (
+            PARTITION BY username, workstation, datetime
+            ORDER BY received_at DESC, keyboard DESC NULLS LAST, mouse DESC NULLS LAST,
+                     application DESC NULLS LAST
+        ) = 1
+    )"""
+
+
+def corrected(log: str = "activity_samples") -> str:
+    """The log with the last correction of each sample applied."""
+    return f"""(
+        SELECT datetime, username, workstation, keyboard, mouse, false AS corrected
+        FROM {log} ANTI JOIN sample_corrections USING (username, workstation, datetime)
+        UNION ALL
+        SELECT datetime, username, workstation, keyboard, mouse, true
+        FROM sample_corrections
+        QUALIFY row_number() OVER (
+            PARTITION BY username, workstation, datetime ORDER BY issued_at DESC, correction_id DESC
+        ) = 1 AND NOT is_delete
+    )"""
+
+
+CORRECTED_LOG = corrected()
 SPANS = spans()
 USER_DAYS = user_days()
 USER_FIGURES = figures(USER_DAYS)
@@ -135,17 +164,6 @@ CSV_LINES = r"""(
 CSV_SAMPLES = f"(SELECT * FROM {CSV_LINES} WHERE NOT is_skipped)"
 INTACT_CSV_SAMPLES = f"(SELECT * FROM {CSV_LINES} WHERE is_whole AND datetime IS NOT NULL)"
 
-CORRECTED_LOG = """(
-    SELECT datetime, username, workstation, keyboard, mouse, false AS corrected
-    FROM activity_samples ANTI JOIN sample_corrections USING (username, workstation, datetime)
-    UNION ALL
-    SELECT datetime, username, workstation, keyboard, mouse, true
-    FROM sample_corrections
-    QUALIFY row_number() OVER (
-        PARTITION BY username, workstation, datetime ORDER BY issued_at DESC, correction_id DESC
-    ) = 1 AND NOT is_delete
-)"""
-
 EMPLOYEE_DAYS = """(
     SELECT e.employee_id, e.username, c.calendar_day AS day, c.is_working,
            coalesce(c.calendar_day >= hired_on, true) AND coalesce(c.calendar_day <= left_on, true)

@@ -76,6 +76,42 @@ QUALIFY count(*) OVER (PARTITION BY normal_name) > 1
 """
 
 
+def workstation_clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The workstations whose fast or reset clocks fake late arrivals and leave days, and when."""
+    return quality.clock_faults(tables.log(spark, data_dir))
+
+
+WORKSTATION_CLOCK_FAULTS_SQL = f"""
+SELECT workstation, received_at::DATE AS received_on, count(*) AS samples,
+       count(*) FILTER (ahead > 60) AS fast_samples,
+       max(ahead) FILTER (ahead > 60) AS ahead_seconds,
+       count(*) FILTER (received_at > datetime + INTERVAL 365 DAY) AS reset_samples
+FROM (
+    SELECT *, {sql.seconds("datetime")} - {sql.seconds("received_at")} AS ahead
+    FROM activity_samples WHERE workstation IS NOT NULL AND datetime IS NOT NULL
+)
+GROUP BY 1, 2 HAVING fast_samples > 0 OR reset_samples > 0
+"""
+
+
+def unnamed_sample_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where samples lost their login, and which user the workstation's day points to."""
+    return quality.attribute_unnamed(tables.log(spark, data_dir))
+
+
+UNNAMED_SAMPLE_ATTRIBUTION_SQL = """
+SELECT workstation, day, unnamed_samples, len(logins) AS logins_seen,
+       CASE WHEN len(logins) = 1 THEN logins[1] END AS username
+FROM (
+    SELECT workstation, datetime::DATE AS day,
+           count(*) FILTER (coalesce(username, '') = '') AS unnamed_samples,
+           coalesce(list(DISTINCT username) FILTER (username <> ''), []) AS logins
+    FROM activity_samples WHERE workstation IS NOT NULL AND datetime IS NOT NULL GROUP BY 1, 2
+)
+WHERE unnamed_samples > 0
+"""
+
+
 def log_forms_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The samples on which the CSV log and the database log disagree."""
     file_samples = csv_log.intact_samples(tables.file_lines(spark, data_dir))
@@ -117,16 +153,7 @@ def log_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.deduplicate_log(log, f"{folder}/log", f"{folder}/undated").read().drop("day")
 
 
-LOG_DEDUPLICATION_SQL = """
-SELECT username, workstation, datetime, keyboard, mouse, application, received_at,
-       count(*) OVER (PARTITION BY username, workstation, datetime) AS versions
-FROM activity_samples WHERE datetime IS NOT NULL
-QUALIFY row_number() OVER (
-    PARTITION BY username, workstation, datetime
-    ORDER BY received_at DESC, keyboard DESC NULLS LAST, mouse DESC NULLS LAST,
-             application DESC NULLS LAST
-) = 1
-"""
+LOG_DEDUPLICATION_SQL = f"SELECT * FROM {sql.latest_versions()}"
 
 
 def apply_sample_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

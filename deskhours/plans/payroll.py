@@ -68,6 +68,39 @@ WHERE rest_seconds >= 4 * 3600 AND rest_seconds < 11 * 3600
 """
 
 
+def missed_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where an employee worked for over six hours without half an hour's break."""
+    log, employees = tables.log(spark, data_dir), tables.employees(spark, data_dir)
+    return working_time.missed_breaks(log, employees)
+
+
+MISSED_BREAKS_SQL = f"""
+WITH at_work AS (FROM {sql.NAMED_SAMPLES} WHERE active)
+SELECT employee_id, session_start AS spell_start, session_end AS spell_end,
+       {sql.seconds("session_end")} - {sql.seconds("session_start")} AS spell_seconds
+FROM {sql.sessions("at_work", "username")} JOIN employees USING (username)
+WHERE spell_seconds > 6 * 3600
+"""
+
+
+def unsocial_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each employee's weekly active minutes at night and on closed days, for premium pay."""
+    log, employees = tables.log(spark, data_dir), tables.employees(spark, data_dir)
+    return working_time.unsocial_minutes(log, employees, tables.calendar(spark, data_dir))
+
+
+UNSOCIAL_HOURS_SQL = f"""
+SELECT employee_id, date_trunc('week', day)::DATE AS week_start, 5 * count(*) AS active_minutes,
+       5 * count(*) FILTER (is_working IS NOT false AND hour(slot) NOT BETWEEN 6 AND 21)
+           AS night_minutes,
+       5 * count(*) FILTER (is_working IS false) AS closed_day_minutes
+FROM (SELECT DISTINCT username, day, slot FROM {sql.NAMED_SAMPLES} WHERE active)
+JOIN employees e USING (username)
+LEFT JOIN work_calendar c ON c.site = e.site AND calendar_day = day
+GROUP BY 1, 2
+"""
+
+
 def rolling_weekly_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's hours over the last seven days, and their change against the seven before."""
     return working_time.rolling_hours(_named_days(spark, data_dir))

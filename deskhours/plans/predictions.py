@@ -18,7 +18,7 @@ from deskhours.models import (
 from deskhours.operators.activity import attributed
 from deskhours.operators.lateness import daily_first_login
 from deskhours.sources import tables
-from deskhours.workspace import new_folder, store
+from deskhours.workspace import new_folder
 
 FIRST_UNSEEN_DAY = date(2024, 3, 11)
 CURRENT_SHIFTS_SINCE = date(2024, 3, 4)
@@ -42,25 +42,20 @@ def late_arrival_prediction(
 
 def work_pattern_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group users into five working patterns, and store a description of each."""
-    clustered = work_patterns.with_cluster(work_patterns.user_features(tables.log(spark, data_dir)))
-    store(work_patterns.describe_clusters(clustered), new_folder(spark, "work-patterns"))
-    return clustered
+    return work_patterns.find_patterns(tables.log(spark, data_dir), new_folder(spark, "patterns"))
 
 
 def site_headcount_forecast(
     spark: SparkSession, data_dir: str, first_day: date = FIRST_UNSEEN_DAY
 ) -> DataFrame:
     """Forecast each site's daily headcount, and store the forecast with its error."""
-    folder = new_folder(spark, "headcount")
     forecasts = headcount.forecast(
         tables.log(spark, data_dir),
         tables.employees(spark, data_dir),
         tables.calendar(spark, data_dir),
         first_day,
     )
-    forecasts = store(forecasts, f"{folder}/forecast")
-    store(headcount.errors(forecasts), f"{folder}/errors")
-    return forecasts
+    return headcount.store_with_errors(forecasts, new_folder(spark, "headcount"))
 
 
 def shift_start_inference(
@@ -78,8 +73,4 @@ def unusual_day_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activity_state_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the states typing, reading, break and away, and label every sample with one."""
-    log, folder = tables.log(spark, data_dir), new_folder(spark, "activity-states")
-    sequences = store(activity_states.sequences(log), f"{folder}/sequences")
-    activity_states.save_model(spark, activity_states.train(sequences), f"{folder}/model.json")
-    model = activity_states.load_model(spark, f"{folder}/model.json")
-    return activity_states.label_samples(log, sequences, model)
+    return activity_states.learn_and_label(tables.log(spark, data_dir), new_folder(spark, "states"))

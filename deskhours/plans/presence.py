@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from deskhours.analyses import attendance
+from deskhours.jobs import registers
 from deskhours.operators import roster
 from deskhours.operators.lateness import daily_first_login
 from deskhours.plans import fragments as sql
 from deskhours.sources import tables
-from deskhours.sources.day_table import DayTable
-from deskhours.workspace import new_folder, store
+from deskhours.workspace import new_folder
 
 
 def working_days_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,14 +28,13 @@ FROM {sql.SPANS} WHERE day IS NOT NULL GROUP BY day
 
 def attendance_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store, by day, a status for every employee that tells leave and closed days from absence."""
-    statuses = attendance.register(
+    register = registers.write_attendance_register(
         tables.log(spark, data_dir),
         tables.employees(spark, data_dir),
         tables.calendar(spark, data_dir),
         tables.leave_requests(spark, data_dir),
+        new_folder(spark, "register"),
     )
-    register = DayTable(spark, new_folder(spark, "register"))
-    register.replace_days(statuses)
     return register.read()
 
 
@@ -86,8 +85,8 @@ QUALIFY row_number() OVER (PARTITION BY site, day ORDER BY present DESC, slot) =
 
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a small sketch per day, and estimate user counts for ranges of days from them alone."""
-    sketches = attendance.user_sketches(tables.log(spark, data_dir))
-    return attendance.estimate_users(store(sketches, new_folder(spark, "user-sketches")))
+    log, path = tables.log(spark, data_dir), new_folder(spark, "user-sketches")
+    return attendance.estimate_users(registers.write_user_sketches(log, path).read())
 
 
 def audit_day_sample(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskhours.analyses import quality
 from deskhours.jobs import history
 from deskhours.jobs import reports as report_jobs
 from deskhours.jobs.publishing import Publisher
@@ -14,7 +15,7 @@ from deskhours.plans import timesheets
 from deskhours.plans.trial import trial_settings
 from deskhours.rules import Rules
 from deskhours.sources import tables
-from deskhours.workspace import new_folder
+from deskhours.workspace import materialize, new_folder
 
 
 def idle_hours_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,6 +124,20 @@ FROM {sql.figures("days", keys="week_start, username")} f
 """
 
 
+def cleaned_log_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All report figures once repeats and reset clocks are out and the corrections are in."""
+    log = quality.cleaned_log(tables.log(spark, data_dir), tables.corrections(spark, data_dir))
+    return reports.all_figures(materialize(idle.user_days(log), "user-days"))
+
+
+CLEANED_LOG_REPORTS_SQL = f"""
+WITH believable AS (FROM activity_samples WHERE received_at <= datetime + INTERVAL 365 DAY),
+latest AS {sql.latest_versions("believable")}
+SELECT username, idle_hours, total_hours, average_hours, late_count, average_late_hours, leave_count
+FROM {sql.figures(sql.user_days(sql.corrected("latest")))}
+"""
+
+
 def event_log_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours reports on another system's sparse events, with mapped columns and other rules."""
 

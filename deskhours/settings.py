@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import tomllib
 from collections.abc import Callable, Iterator, Mapping
@@ -22,7 +23,7 @@ def _flattened(values: Mapping[str, Any], prefix: str = "") -> Iterator[tuple[st
         if isinstance(value, Mapping):
             yield from _flattened(value, f"{prefix}{key}.")
         elif value is not None and str(value).strip():
-            yield prefix + key, str(value).lower() if isinstance(value, bool) else str(value)
+            yield prefix + key, json.dumps(value) if isinstance(value, bool | list) else str(value)
 
 
 def flag(text: str) -> bool:
@@ -31,6 +32,13 @@ def flag(text: str) -> bool:
     return text.lower() == "true"
 
 
+def names(text: str) -> list[str]:
+    parsed = json.loads(text)
+    if not isinstance(parsed, list) or not all(isinstance(name, str) for name in parsed):
+        raise ValueError('expected a list of names, such as ["kiosk"]')
+    return parsed
+
+
 class Settings:
     """Configuration values as text. Later sources win, and an empty value is a missing one."""
 

@@ -6,10 +6,11 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from deskhours.functions import clock
 from deskhours.sources import folders
 from deskhours.workspace import cached
 
@@ -19,6 +20,12 @@ def days_in(rows: DataFrame, column: str = "day") -> list[date | None]:
     return [row[0] for row in rows.select(column).distinct().collect()]
 
 
+def is_among(column: str, days: Sequence[date | None]) -> Column:
+    """Whether a date column holds one of ``days``, where None stands for a missing date."""
+    dates = [clock.calendar_date(day) for day in days if day is not None]
+    return F.col(column).isin(dates) | (F.col(column).isNull() & (None in days))
+
+
 class DayTable:
     """A Parquet folder with one partition per day, for one writer at a time.
 
@@ -53,10 +60,7 @@ class DayTable:
             raise FileNotFoundError(f"no complete table at {self.path}")
         rows = self.spark.read.schema(StructType.fromJson(note["schema"])).parquet(self.path)
         rows = rows.select(*(field["name"] for field in note["schema"]["fields"]))
-        if days is None:
-            return rows
-        day, dates = F.col(self.day_column), [each for each in days if each is not None]
-        return rows.where(day.isin(dates) | (day.isNull() & (None in days)))
+        return rows if days is None else rows.where(is_among(self.day_column, days))
 
     def replace(self, rows: DataFrame, *, rebalance: bool = True) -> None:
         """Replace the whole table.

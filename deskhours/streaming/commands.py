@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from deskhours.jobs.inputs import staff_table
 from deskhours.operators import roster
 from deskhours.settings import Settings
 from deskhours.sources import tables
@@ -31,11 +32,11 @@ def _job(spark: SparkSession, kind: type[StreamJob], settings: Settings) -> Stre
     if kind in (AttendanceBoard, CsvLateness, IdleAlerts):
         return kind(spark, folder, rules=settings.rules())
     if kind is SitePresence:
-        return SitePresence(spark, folder, tables.employees(spark, settings.require("staff.path")))
+        return SitePresence(spark, folder, staff_table(spark, settings, tables.employees))
     if kind is NoShows:
-        staff = settings.require("staff.path")
-        due_days = roster.due_days(tables.employees(spark, staff), tables.calendar(spark, staff))
-        return NoShows(spark, folder, due_days)
+        employees = staff_table(spark, settings, tables.employees)
+        calendar = staff_table(spark, settings, tables.calendar)
+        return NoShows(spark, folder, roster.due_days(employees, calendar))
     return kind(spark, folder)
 
 

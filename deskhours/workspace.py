@@ -28,8 +28,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/deskhours/{label}-{uuid.uuid4().hex}"
+    """A path that nothing has used yet, in this application's part of the shared folder."""
+    application = spark.sparkContext.applicationId
+    return f"{shared_folder(spark)}/deskhours/{application}/{label}-{uuid.uuid4().hex}"
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:

@@ -113,6 +113,10 @@ def _samples(dice):
     before_1970 = datetime(1969, 12, 31, 23, 30, 0, 500000)
     for reset in (before_1970, datetime(2001, 1, 1), datetime(2031, 5, 5)):
         rows += [(*row[:-1], arrival) for row in _visit(dice, "user01", "ws13", reset, 14)]
+    for far in (datetime(1, 1, 1), datetime(1582, 10, 20, 9, 30), datetime(9999, 6, 1)):
+        rows.append((far, "user03", 1.0, 0.0, "ws15", "editor", datetime(2024, 3, 15)))
+    marathon = [datetime(2024, 2, 24, 18) + timedelta(minutes=30 * n) for n in range(14)]
+    rows += [(taken, "user04", 1.0, 0.0, "ws16", "editor", taken) for taken in marathon]
     rows += [(None, "never dated", 0.0, 0.0, "ws0", None, arrival)] * 7
     rows += [(arrival, "user02", 0.0, 0.0, "ws14", "editor", arrival)] * 500
 

@@ -3,6 +3,7 @@
 import pytest
 
 from deskhours.cli import main
+from deskhours.plans import catalogue
 from deskhours.settings import PASSWORD_VARIABLE, Settings
 from tests.support import by_user, log_of, series
 
@@ -53,3 +54,17 @@ def test_a_query_writes_its_result(spark, tmp_path, log_path):
 def test_an_invalid_setting_is_named(value):
     with pytest.raises(ValueError, match="days"):
         Settings({"rules.days": value}).rules()
+
+
+def test_a_query_takes_parameters(spark, tmp_path, log_path):
+    places = ["--data", str(log_path.parent), "--output", f"{tmp_path}/hourly"]
+
+    main(["query", "log_retention_rollup", *places, "--set", "cutoff=2024-01-01T09:40"])
+
+    assert spark.read.parquet(f"{tmp_path}/hourly").first().samples == 2
+
+
+@pytest.mark.parametrize("name", ["late_count", "linked_accounts", "audit_day_sample"])
+def test_an_unknown_parameter_is_named(name):
+    with pytest.raises(ValueError, match="no parameter colour"):
+        catalogue.parameters(name, {"colour": "red"})
