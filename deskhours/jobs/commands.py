@@ -73,7 +73,9 @@ def backfill(spark: SparkSession, settings: Settings) -> None:
     """Add to the stored log the samples that reached only the CSV files."""
     stored_log = DayTable(spark, settings.require("log.path"))
     lines = csv_log.read_lines(spark, settings.require("csv.path"))
-    layout = csv_log.detect_layout(lines, imports.CSV_COLUMNS)
+    header = csv_log.first_header(lines)
+    layout = csv_log.CsvLayout.from_header(header, imports.CSV_COLUMNS)
+    csv_log.require_header(lines, header)
     upkeep.backfill_from_files(stored_log, csv_log.intact_samples(lines, layout))
 
 

@@ -63,6 +63,9 @@ class CorrectionMatching(StreamJob):
 
     A correction is stored as soon as it arrives and its count rises as samples match. The join
     forgets rows on both sides once the other feed is out of their reach.
+
+    The copies of one sample are spread at random over ``salts`` shares, and each of the far fewer
+    corrections meets every share. That number must stay the same for the life of the job.
     """
 
     SAMPLE_COLUMNS = (*SAMPLE_KEY, "received_at")
@@ -70,26 +73,25 @@ class CorrectionMatching(StreamJob):
         "correction_id long, is_delete boolean, matched_samples long, "
         "first_received timestamp_ntz, day date"
     )
-    _SALTS = 8
 
-    def __init__(self, spark: SparkSession, folder: str, reach_hours: int = 72) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, reach_hours: int = 72, salts: int = 16
+    ) -> None:
         super().__init__(spark, folder)
-        self.reach_hours = reach_hours
+        self.reach_hours, self.salts = reach_hours, salts
         self.matches = DayTable(spark, f"{self.folder}/matches")
 
     def flows(self, sample_feed: DataFrame, correction_feed: DataFrame) -> list[Flow]:
-        # Copies of one sample are spread by the file split they come from, and each of the few
-        # corrections meets every share.
         samples = feeds.watermarked(sample_feed, "received_at", 0, "received").select(
             *(F.col(name).alias(f"sample_{name}") for name in SAMPLE_KEY),
-            (F.spark_partition_id() % self._SALTS).alias("sample_salt"),
+            (F.rand() * self.salts).cast("int").alias("sample_salt"),
             "received_at",
             "received",
         )
         corrections = (
             feeds.watermarked(correction_feed, "issued_at", 0, "issued")
             .dropDuplicates(["correction_id", "issued"])
-            .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(self._SALTS - 1))))
+            .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(self.salts - 1))))
         )
         reach = F.expr(f"INTERVAL {self.reach_hours:d} HOURS")
         hits = [F.col(name) == F.col(f"sample_{name}") for name in (*SAMPLE_KEY, "salt")]

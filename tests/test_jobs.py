@@ -15,6 +15,7 @@ from deskhours.sources import csv_log, folders
 from deskhours.sources.day_table import DayTable
 from deskhours.sources.stored_log import read_log, store_log
 from tests.support import (
+    CSV_HEADER,
     Stop,
     at,
     by_user,
@@ -85,6 +86,13 @@ def test_a_rerun_after_a_stop_leaves_only_the_new_report(spark, with_log, monkey
     assert published(spark, settings, reports.IDLE_HOURS) == {"cy": 0.5}
 
 
+def test_averages_refuse_an_idle_report_that_a_stop_left_unfinished(spark, with_log, tmp_path):
+    (tmp_path / "reports/idle_hours.json/_temporary").mkdir(parents=True)
+
+    with pytest.raises(FileNotFoundError, match="no complete report"):
+        report_jobs.publish_highest_average_hours(spark, with_log(WORK))
+
+
 def test_lateness_and_leave_from_csv_files(spark, settings, tmp_path):
     write_csv(tmp_path / "csv/a/1.csv", csv_line("2024-01-01 10:30:00", "007") + ",surplus")
     write_csv(tmp_path / "csv/b/2.csv", csv_line("2024-01-02 09:00:00", "bo"), "", "agent stopped")
@@ -238,6 +246,19 @@ def test_csv_import_quarantines_bad_lines_and_doubles_nothing(spark, tmp_path):
         imports.import_csv_log(spark, folder, str(tmp_path), quarantine)
 
 
+def test_csv_import_refuses_files_whose_headers_differ(spark, tmp_path):
+    line = csv_line("2024-01-01 09:00:00", "ann")
+    swapped = CSV_HEADER.replace("keyboard,mouse", "mouse,keyboard")
+    write_csv(tmp_path / "csv/1.csv", line)
+    write_csv(tmp_path / "csv/2.csv", line, header=swapped)
+    paths = (f"{tmp_path}/{name}" for name in ("csv", "table", "quarantine"))
+
+    with pytest.raises(ValueError, match=r"header of \d.csv differs"):
+        imports.import_csv_log(spark, *paths)
+
+    assert [path.name for path in tmp_path.iterdir()] == ["csv"]
+
+
 def test_deduplication_accounts_for_every_row_and_is_stable(spark, tmp_path):
     taken = "2024-01-01 09:00"
     resent = sample("ann", taken, None, received="2024-01-02")

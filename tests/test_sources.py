@@ -163,13 +163,14 @@ def test_csv_columns_are_found_by_the_header_in_a_folder_tree(spark, tmp_path):
     write_csv(root / "a+b/50% é.csv", "007,x,2024-02-20 09:00:00", header=header)
     lines = csv_log.read_lines(spark, str(root))
 
-    samples = csv_log.every_sample(lines, csv_log.detect_layout(lines, ["datetime", "username"]))
+    layout = csv_log.CsvLayout.from_header(csv_log.first_header(lines), ["datetime", "username"])
+    samples = csv_log.every_sample(lines, layout)
 
     assert rows_of(samples.select("file_name", "username", "datetime")) == [
         ("a+b/50% é.csv", "007", at("2024-02-20 09:00"))
     ]
     with pytest.raises(ValueError, match="keyboard"):
-        csv_log.detect_layout(lines, ["keyboard"])
+        csv_log.CsvLayout.from_header(header, ["keyboard"])
     with pytest.raises(FileNotFoundError):
         csv_log.read_lines(spark, str(tmp_path / "missing"))
 
