@@ -8,7 +8,7 @@ click on the hour are shared by a fixed fraction of everybody.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskhours.functions import measures
@@ -17,9 +17,15 @@ from deskhours.operators.joins import join_null_safe
 from deskhours.workspace import materialize
 
 _READING = ["datetime", "keyboard", "mouse"]
+_PAIR = ["username", "other_username"]
 _LOGINS_PER_TILE = 64
 
 
+def _reading_hash(variant: int = 0) -> Column:
+    # Hashes skip nulls, so the flag tells a null keyboard from a null mouse.
+    return F.xxhash64(F.lit(variant), *_READING, F.col("keyboard").isNull())
+
+
 def _buckets(readings: DataFrame, min_trace: int, bands: int, band_size: int) -> DataFrame:
     """``username, bucket`` for each band. A minimum ignores repeats, so none are removed first."""
     signature = (
@@ -28,7 +34,8 @@ def _buckets(readings: DataFrame, min_trace: int, bands: int, band_size: int) ->
     )
     buckets = F.array(*(F.expr(f"xxhash64({minima})") for minima in signature))
     return (
-        readings.groupBy("username")
+        readings.withColumn("token", _reading_hash())
+        .groupBy("username")
         .agg(F.count("*").alias("readings"), buckets.alias("buckets"))
         .where(F.col("readings") >= min_trace)
         .select("username", F.explode("buckets").alias("bucket"))
@@ -50,69 +57,84 @@ def _with_partners(rows: DataFrame, members: DataFrame, group: str) -> DataFrame
     return tiled.join(partners, [group, "tile"]).drop("tile", "tiles")
 
 
-def mirrored_pairs(
-    log: DataFrame,
-    min_similarity: float = 0.8,
-    min_trace: int = 50,
-    bands: int = 24,
-    band_size: int = 4,
-) -> DataFrame:
-    """``username, other_username, shared_samples, similarity`` for nearly identical traces.
-
-    The similarity is the exact Jaccard index. A pair of similarity s is overlooked with the
-    probability ``(1 - s ** band_size) ** bands``, by default 3 in a million at 0.8.
-    """
-    # Hashes skip nulls, so the flag tells a null keyboard from a null mouse.
-    hashed = [*_READING, F.col("keyboard").isNull()]
-    readings = attributed(log).where(measures.is_active()).select("username", *_READING)
-    tokens = readings.withColumn("token", F.xxhash64(*hashed))
-    buckets = materialize(_buckets(tokens, min_trace, bands, band_size), "buckets")
-    crowded = buckets.groupBy("bucket").count().where(F.col("count") > 1)
-    suspects = buckets.join(crowded, "bucket", "semi").select("username").distinct()
-    traces = materialize(readings.join(suspects, "username").distinct(), "traces")
-
-    # Logins with the very same trace are compared once, through the lowest of them.
+def _identical_traces(traces: DataFrame, min_trace: int) -> DataFrame:
+    """``username, size, original``, the lowest login that has the very same trace."""
     size = F.count("*")
-    fingerprint = F.struct(size, *(F.bit_xor(F.xxhash64(F.lit(n), *hashed)) for n in range(2)))
-    logins = traces.groupBy("username").agg(size.alias("size"), fingerprint.alias("fingerprint"))
-    logins = logins.where(F.col("size") >= min_trace)
+    fingerprint = F.struct(size, F.bit_xor(_reading_hash(1)), F.bit_xor(_reading_hash(2)))
+    logins = (
+        traces.groupBy("username")
+        .agg(size.alias("size"), fingerprint.alias("fingerprint"))
+        .where(F.col("size") >= min_trace)
+    )
     originals = logins.groupBy("fingerprint").agg(F.min("username").alias("original"))
-    copies = materialize(logins.join(originals, "fingerprint").drop("fingerprint"), "copies")
-    sizes = copies.where(F.col("username") == F.col("original")).drop("original")
+    return logins.join(originals, "fingerprint").drop("fingerprint")
+
 
-    banded = buckets.join(sizes, "username")
+def _compare_candidates(originals: DataFrame, buckets: DataFrame, traces: DataFrame) -> DataFrame:
+    """``original, other_original, shared_samples, similarity`` for those that share a bucket."""
+    banded = buckets.join(originals, "username")
     candidates = (
         _with_partners(banded, banded, "bucket")
         .where(F.col("username") < F.col("other_username"))
-        .select("username", "size", "other_username")
+        .select(*_PAIR, "size")
         .distinct()
     )
     others = traces.withColumnRenamed("username", "other_username")
     shared = F.col("shared_samples")
-    alike = (
+    return (
         join_null_safe(candidates.join(traces, "username"), others, ["other_username", *_READING])
-        .groupBy("username", "size", "other_username")
+        .groupBy(*_PAIR, "size")
         .agg(F.count("*").alias("shared_samples"))
-        .join(sizes.toDF("other_username", "other_size"), "other_username")
+        .join(originals.toDF("other_username", "other_size"), "other_username")
         .select(
             F.col("username").alias("original"),
             F.col("other_username").alias("other_original"),
             shared,
             (shared / (F.col("size") + F.col("other_size") - shared)).alias("similarity"),
         )
-        .where(F.col("similarity") >= min_similarity)
     )
-    identical = sizes.select("username", "username", "size", F.lit(1.0))
-    one_side = alike.union(identical).join(copies.drop("size"), "original")
+
+
+def _for_all_copies(alike: DataFrame, copies: DataFrame) -> DataFrame:
+    """Turn pairs of originals into the pairs of the logins that they stand for."""
+    one_side = alike.join(copies.drop("size"), "original")
     other_side = copies.withColumnRenamed("original", "other_original")
-    names = ["username", "other_username"]
+    is_across = F.col("original") != F.col("other_original")
     return (
         _with_partners(one_side, other_side, "other_original")
-        .where((F.col("original") != F.col("other_original")) | (F.col(names[0]) < F.col(names[1])))
+        .where(is_across | (F.col("username") < F.col("other_username")))
         .select(
-            F.least(*names).alias("username"),
-            F.greatest(*names).alias("other_username"),
+            F.least(*_PAIR).alias("username"),
+            F.greatest(*_PAIR).alias("other_username"),
             "shared_samples",
             "similarity",
         )
     )
+
+
+def mirrored_pairs(
+    log: DataFrame,
+    min_similarity: float = 0.8,
+    min_trace: int = 50,
+    bands: int = 24,
+    band_size: int = 4,
+) -> DataFrame:
+    """``username, other_username, shared_samples, similarity`` for nearly identical traces.
+
+    The similarity is the exact Jaccard index. A pair of similarity s is overlooked with the
+    probability ``(1 - s ** band_size) ** bands``, by default 3 in a million at 0.8. Logins with
+    the very same trace are compared only once.
+    """
+    readings = attributed(log).where(measures.is_active()).select("username", *_READING)
+    buckets = materialize(_buckets(readings, min_trace, bands, band_size), "buckets")
+    shared_buckets = buckets.groupBy("bucket").count().where(F.col("count") > 1)
+    suspects = buckets.join(shared_buckets, "bucket", "semi").select("username").distinct()
+    suspect_readings = readings.join(materialize(suspects, "suspects"), "username", "semi")
+    traces = materialize(suspect_readings.distinct(), "traces")
+
+    copies = materialize(_identical_traces(traces, min_trace), "copies")
+    originals = copies.where(F.col("username") == F.col("original")).select("username", "size")
+    compared = _compare_candidates(originals, buckets, traces)
+    with_itself = originals.select("username", "username", "size", F.lit(1.0))
+    alike = compared.where(F.col("similarity") >= min_similarity).union(with_itself)
+    return _for_all_copies(alike, copies)

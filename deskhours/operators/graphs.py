@@ -62,23 +62,26 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     nodes are one hop apart if they share a place, and the lowest source wins ties. The search
     goes from nodes to places and back, so the members of a place are never paired up.
     """
+    shared = memberships.groupBy("place").count().where(F.col("count") > 1)
+    memberships = materialize(memberships.join(shared, "place", "semi"), "shared-places")
     start = sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source"))
-    reached, growing = _store_step(start, "reached", F.lit(True))
-    hops = 0
+    is_new = F.col("is_new")
+    reached, growing = _store_step(start.withColumn("is_new", F.lit(True)), "reached", is_new)
     while growing:
-        frontier = reached.where(F.col("hops") == hops)
-        hops += 1
-        lowest = F.min("source").alias("source")
-        places = memberships.join(frontier, "node").groupBy("place").agg(lowest)
-        found = memberships.join(places, "place").drop("place").withColumn("hops", F.lit(hops))
+        places = (
+            memberships.join(reached.where(is_new), "node")
+            .groupBy("place", (F.col("hops") + 1).alias("hops"))
+            .agg(F.min("source").alias("source"), F.lit(True).alias("is_new"))
+        )
         nearest = (
-            reached.unionByName(found)
+            reached.withColumn("is_new", F.lit(False))
+            .unionByName(memberships.join(places, "place").drop("place"))
             .groupBy("node")
-            .agg(F.min(F.struct("hops", "source")).alias("nearest"))
+            .agg(F.min(F.struct("hops", "source", "is_new")).alias("nearest"))
             .select("node", "nearest.*")
         )
-        reached, growing = _store_step(nearest, "reached", F.col("hops") == hops)
-    return reached
+        reached, growing = _store_step(nearest, "reached", is_new)
+    return reached.drop("is_new")
 
 
 def _double_reach(state: DataFrame, totals: Sequence[str]) -> DataFrame:

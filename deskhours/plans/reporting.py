@@ -14,7 +14,7 @@ from deskhours.plans import fragments as sql
 from deskhours.plans import timesheets
 from deskhours.plans.trial import trial_settings
 from deskhours.rules import Rules
-from deskhours.sources import tables
+from deskhours.sources import report_files, tables
 from deskhours.workspace import materialize, new_folder
 
 
@@ -77,16 +77,12 @@ SELECT unnest(['database', 'xml', 'json']) AS target, username, total_hours FROM
 """
 
 
-def _total_hours_through(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
-    publisher = Publisher.from_settings(trial_settings(spark, data_dir))
-    totals = timesheets.total_hours(spark, data_dir)
-    publisher.write(report_jobs.TOTAL_HOURS, totals, target)
-    return publisher.read(spark, report_jobs.TOTAL_HOURS, target, totals.schema)
-
-
 def jdbc_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write total hours to a database table alone, and read them back."""
-    return _total_hours_through(spark, data_dir, "database")
+    settings = trial_settings(spark, data_dir)
+    table = settings.require("reports.table_prefix") + "total_hours"
+    settings.database().replace(timesheets.total_hours(spark, data_dir), table)
+    return settings.database().read(spark, table)
 
 
 JDBC_SINK_SQL = timesheets.TOTAL_HOURS_SQL
@@ -94,7 +90,9 @@ JDBC_SINK_SQL = timesheets.TOTAL_HOURS_SQL
 
 def xml_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write total hours to an XML folder alone, and read them back."""
-    return _total_hours_through(spark, data_dir, "xml")
+    totals, path = timesheets.total_hours(spark, data_dir), new_folder(spark, "xml-report")
+    report_files.write_xml(totals, path)
+    return report_files.read_xml(spark, path, totals.schema)
 
 
 XML_SINK_SQL = timesheets.TOTAL_HOURS_SQL
@@ -102,7 +100,9 @@ XML_SINK_SQL = timesheets.TOTAL_HOURS_SQL
 
 def json_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write total hours to a JSON Lines folder alone, and read them back."""
-    return _total_hours_through(spark, data_dir, "json")
+    totals, path = timesheets.total_hours(spark, data_dir), new_folder(spark, "json-report")
+    report_files.write_json(totals, path)
+    return report_files.read_json(spark, path, totals.schema)
 
 
 JSON_SINK_SQL = timesheets.TOTAL_HOURS_SQL

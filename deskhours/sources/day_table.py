@@ -34,7 +34,8 @@ class DayTable:
 
     Spark replaces partitions one after another. Rows derived from the table itself would be lost
     or applied twice if that stopped halfway, so :meth:`revise` first stores them aside and notes
-    that they are due. Whoever opens the table next finishes the move.
+    that they are due. Whoever opens the table next finishes the move. The copy stays in
+    ``_staged`` until the next revision replaces it.
     """
 
     def __init__(self, spark: SparkSession, path: str, day_column: str = "day") -> None:
@@ -47,7 +48,7 @@ class DayTable:
         self._staged_path = f"{self.path}/_staged"
 
     def exists(self) -> bool:
-        return folders.exists(self.spark, self._note_path)
+        return bool(folders.read_note(self.spark, self._note_path))
 
     def progress(self) -> dict[str, Any]:
         """What the last revision recorded, such as how far its input was read."""

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import json
+from contextlib import closing, suppress
 from itertools import permutations
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+_DRAFT = ".draft"
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
@@ -53,26 +56,30 @@ def require_apart(spark: SparkSession, *paths: str) -> None:
 
 
 def read_note(spark: SparkSession, path: str) -> dict[str, Any]:
-    """The JSON note at ``path``; empty if none was written yet."""
+    """The JSON note at ``path``; empty if none was written yet.
+
+    Some file systems rename in two steps. If a stop came between them, the finished draft counts.
+    """
+    if exists(spark, path):
+        return _read_json(spark, path)
+    if exists(spark, f"{path}{_DRAFT}"):
+        with suppress(json.JSONDecodeError):
+            return _read_json(spark, f"{path}{_DRAFT}")
+    return {}
+
+
+def _read_json(spark: SparkSession, path: str) -> dict[str, Any]:
     file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return {}
-    stream = file_system.open(location)
-    try:
+    with closing(file_system.open(location)) as stream:
         return json.loads(bytes(stream.readAllBytes()))
-    finally:
-        stream.close()
 
 
 def write_note(spark: SparkSession, path: str, note: dict[str, Any]) -> None:
     """Put a JSON note in place by a rename, so that a stop never leaves half of one."""
     file_system, location = _locate(spark, path)
-    draft = location.suffix(".draft")
-    stream = file_system.create(draft, True)
-    try:
+    draft = location.suffix(_DRAFT)
+    with closing(file_system.create(draft, True)) as stream:
         stream.write(json.dumps(note, indent=2).encode())
-    finally:
-        stream.close()
     hadoop = spark._jvm.org.apache.hadoop.fs
     replace = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
     replace[0] = hadoop.Options.Rename.OVERWRITE

@@ -68,21 +68,14 @@ class CsvLateness(StreamJob):
 
     _SCHEMA = "username string, attended_days long, late_count long, leave_count long"
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        layout: csv_log.CsvLayout = csv_log.AGENT_LAYOUT,
-        rules: Rules = DEFAULT_RULES,
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> None:
         super().__init__(spark, folder)
-        self.layout, self.rules = layout, rules
+        self.rules = rules
         self.logins = DayTable(spark, f"{self.folder}/logins")
         self.report_path = f"{self.folder}/report"
 
-    def flows(self, line_feed: DataFrame) -> list[Flow]:
-        samples = csv_log.every_sample(line_feed, self.layout).select("username", "datetime")
-        return [Flow("report", samples, self._refresh)]
+    def flows(self, csv_feed: DataFrame) -> list[Flow]:
+        return [Flow("report", csv_log.sightings(csv_feed), self._refresh)]
 
     def _refresh(self, batch: DataFrame, batch_id: int) -> None:
         def earliest(stored: DataFrame, changes: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from deskhours.functions import clock
+from deskhours.sources import csv_log
 from deskhours.sources.tables import CORRECTION_SCHEMA, SAMPLE_SCHEMA
 
 
@@ -25,10 +26,15 @@ def corrections(spark: SparkSession, folder: str, files_per_batch: int | None =
     return _new_files(spark, files_per_batch).schema(CORRECTION_SCHEMA).parquet(folder)
 
 
-def csv_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The ``line_text`` of the CSV files that appear under a folder, however old they are."""
+def csv_rows(
+    spark: SparkSession,
+    folder: str,
+    files_per_batch: int | None = None,
+    layout: csv_log.CsvLayout = csv_log.AGENT_LAYOUT,
+) -> DataFrame:
+    """The rows of the CSV files that appear under a folder, however old the files are."""
     reader = _new_files(spark, files_per_batch).option("maxFileAge", "36500d")
-    return reader.text(folder).withColumnRenamed("value", "line_text")
+    return reader.options(**csv_log.READER_OPTIONS).schema(layout.schema()).csv(folder)
 
 
 def came_in_time(max_delay_seconds: int) -> Column:

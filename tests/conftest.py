@@ -13,8 +13,6 @@ from tests import awkward_tables
 def spark(tmp_path_factory):
     """A session in a zone with daylight saving, which must not move any wall-clock time."""
     derby_log = tmp_path_factory.mktemp("derby") / "derby.log"
-    # On tiny inputs the optimising compiler costs more than it gains.
-    java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
@@ -23,7 +21,6 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.defaultJavaOptions", java_options)
         .config("spark.driver.extraJavaOptions", f"-Dderby.stream.error.file={derby_log}")
         .getOrCreate()
     )

@@ -164,7 +164,7 @@ def test_csv_columns_are_found_by_the_header_in_a_folder_tree(spark, tmp_path):
     lines = csv_log.read_lines(spark, str(root))
 
     layout = csv_log.CsvLayout.from_header(csv_log.first_header(lines), ["datetime", "username"])
-    samples = csv_log.every_sample(lines, layout)
+    samples = csv_log.intact_samples(lines, layout)
 
     assert rows_of(samples.select("file_name", "username", "datetime")) == [
         ("a+b/50% é.csv", "007", at("2024-02-20 09:00"))
@@ -215,6 +215,14 @@ def test_a_file_with_another_header_fails_the_read(spark, tmp_path):
         csv_log.read_sightings(spark, str(tmp_path)).collect()
 
 
+def test_a_note_survives_a_stop_in_the_middle_of_its_rename(spark, tmp_path):
+    (tmp_path / "whole.json.draft").write_text('{"load": 2}')
+    (tmp_path / "torn.json.draft").write_text('{"load"')
+
+    assert folders.read_note(spark, f"{tmp_path}/whole.json") == {"load": 2}
+    assert folders.read_note(spark, f"{tmp_path}/torn.json") == {}
+
+
 def counts(spark, *rows):
     return frame(spark, rows, "day date, samples long")
 

@@ -106,7 +106,7 @@ def test_a_later_csv_file_takes_a_late_day_back_and_adds_leave(spark, folder, tm
     def report_after(name, *lines):
         write_csv(tmp_path / "csv" / name, *lines)
         job = CsvLateness(spark, folder)
-        job.run(feeds.csv_lines(spark, str(tmp_path / "csv")))
+        job.run(feeds.csv_rows(spark, str(tmp_path / "csv")))
         return rows_of(job.result())
 
     assert report_after("a/1.csv", csv_line("2024-01-01 10:00:00", "ann"), csv_line("?", "cy")) == [
