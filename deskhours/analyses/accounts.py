@@ -11,6 +11,7 @@ from deskhours.functions import clock, measures
 from deskhours.operators import graphs, leave, presence, roster
 from deskhours.operators.activity import attributed
 from deskhours.operators.hours import daily_login_logout
+from deskhours.operators.joins import join_skewed
 from deskhours.rules import DEFAULT_RULES, Rules
 from deskhours.workspace import materialize
 
@@ -35,7 +36,7 @@ def resolve_persons(log: DataFrame, links: DataFrame, shared_logins: Sequence[st
     names = log.select("username").unionByName(linked).dropna().distinct()
     mapping = _with_person(names, links, shared_logins)
     sizes = mapping.groupBy("person").agg(F.count("*").alias("accounts"))
-    return mapping.join(sizes, "person").select("username", "person", "accounts")
+    return join_skewed(mapping, sizes, ["person"]).select("username", "person", "accounts")
 
 
 def attendance_by_person(
@@ -73,7 +74,7 @@ def concurrent_use(log: DataFrame) -> DataFrame:
     several = desks.groupBy(*user_day).count().where(F.col("count") > 1)
     busiest = F.min_by("slot", F.struct(-F.col("workstations"), "slot")) * presence.SLOT_SECONDS
     return (
-        presence.present_slots(desks.join(several, user_day, "semi"))
+        presence.present_slots(join_skewed(desks, several, user_day, "semi"))
         .groupBy(*user_day, "slot")
         .agg(F.count("*").alias("workstations"))
         .where(F.col("workstations") > 1)

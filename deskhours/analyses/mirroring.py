@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from deskhours.functions import measures
 from deskhours.operators.activity import attributed
-from deskhours.operators.joins import join_null_safe
+from deskhours.operators.joins import join_null_safe, join_skewed
 from deskhours.workspace import materialize
 
 _READING = ["datetime", "keyboard", "mouse"]
@@ -48,12 +48,13 @@ def _with_partners(rows: DataFrame, members: DataFrame, group: str) -> DataFrame
     A large group is cut into tiles of logins, so that many tasks share its matches.
     """
     tiles = members.groupBy(group).agg(F.ceil(F.count("*") / _LOGINS_PER_TILE).alias("tiles"))
-    partners = members.join(tiles, group).select(
+    partners = join_skewed(members, tiles, [group]).select(
         group,
         F.col("username").alias("other_username"),
         F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"),
     )
-    tiled = rows.join(tiles, group).withColumn("tile", F.pmod(F.xxhash64("username"), "tiles"))
+    own_tile = F.pmod(F.xxhash64("username"), "tiles")
+    tiled = join_skewed(rows, tiles, [group]).withColumn("tile", own_tile)
     return tiled.join(partners, [group, "tile"]).drop("tile", "tiles")
 
 
@@ -67,7 +68,7 @@ def _identical_traces(traces: DataFrame, min_trace: int) -> DataFrame:
         .where(F.col("size") >= min_trace)
     )
     originals = logins.groupBy("fingerprint").agg(F.min("username").alias("original"))
-    return logins.join(originals, "fingerprint").drop("fingerprint")
+    return join_skewed(logins, originals, ["fingerprint"]).drop("fingerprint")
 
 
 def _compare_candidates(originals: DataFrame, buckets: DataFrame, traces: DataFrame) -> DataFrame:
@@ -128,9 +129,9 @@ def mirrored_pairs(
     readings = attributed(log).where(measures.is_active()).select("username", *_READING)
     buckets = materialize(_buckets(readings, min_trace, bands, band_size), "buckets")
     shared_buckets = buckets.groupBy("bucket").count().where(F.col("count") > 1)
-    suspects = buckets.join(shared_buckets, "bucket", "semi").select("username").distinct()
-    suspect_readings = readings.join(materialize(suspects, "suspects"), "username", "semi")
-    traces = materialize(suspect_readings.distinct(), "traces")
+    suspects = join_skewed(buckets, shared_buckets, ["bucket"], "semi").select("username")
+    suspects = materialize(suspects.distinct(), "suspects")
+    traces = materialize(join_skewed(readings, suspects, ["username"], "semi").distinct(), "traces")
 
     copies = materialize(_identical_traces(traces, min_trace), "copies")
     originals = copies.where(F.col("username") == F.col("original")).select("username", "size")

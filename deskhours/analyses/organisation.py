@@ -13,6 +13,7 @@ from deskhours.functions import clock, measures
 from deskhours.functions.arithmetic import or_zero
 from deskhours.operators import presence
 from deskhours.operators.graphs import descendant_totals
+from deskhours.operators.joins import join_skewed
 from deskhours.operators.ranking import with_standing
 from deskhours.rules import DEFAULT_RULES, Rules
 
@@ -131,7 +132,7 @@ def time_with_team(log: DataFrame, employees: DataFrame) -> DataFrame:
         return or_zero(slot_count) * presence.SLOT_MINUTES
 
     return (
-        members.join(sizes, "team")
+        join_skewed(members, sizes, ["team"])
         .join(company, "employee_id", "left")
         .select(
             "employee_id",

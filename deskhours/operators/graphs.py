@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from deskhours.functions.arithmetic import or_zero
+from deskhours.operators.joins import join_skewed
 from deskhours.workspace import materialize
 
 
@@ -23,6 +24,12 @@ def _store_step(rows: DataFrame, label: str, unfinished: Column) -> tuple[DataFr
     return stored, seen.get["rows"] > 0
 
 
+def _with_lowest_neighbour(rows: DataFrame, edges: DataFrame) -> DataFrame:
+    """Add ``lowest``, the lowest ``other`` that each row's ``node`` has in ``edges``, if any."""
+    lowest = edges.groupBy("node").agg(F.min("other").alias("lowest"))
+    return join_skewed(rows, lowest, ["node"], "left")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, root`` for each node that is not itself the lowest of its component.
 
@@ -37,16 +44,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges, moving = _store_step(edges.distinct(), "links", F.lit(True))
     while moving:
         upwards = edges.select(F.col("other").alias("node"), F.col("node").alias("other"))
-        lowest = edges.groupBy("node").agg(F.min("other").alias("lowest"))
         # Large star: the higher neighbours of a node move to its lowest neighbour.
-        large = upwards.join(lowest, "node", "left").select(
+        large = _with_lowest_neighbour(upwards, edges).select(
             F.col("other").alias("node"),
             F.coalesce("lowest", "node").alias("other"),
             F.col("lowest").isNotNull().alias("moved"),
         )
         # Small star: a node keeps only its lowest neighbour, and hands the others over to it.
         stays = F.col("other") == F.col("lowest")
-        small = large.join(large.groupBy("node").agg(F.min("other").alias("lowest")), "node")
+        small = _with_lowest_neighbour(large, large)
         small = small.groupBy(
             F.when(stays, F.col("node")).otherwise(F.col("other")).alias("node"),
             F.col("lowest").alias("other"),
@@ -63,7 +69,7 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     goes from nodes to places and back, so the members of a place are never paired up.
     """
     shared = memberships.groupBy("place").count().where(F.col("count") > 1)
-    memberships = materialize(memberships.join(shared, "place", "semi"), "shared-places")
+    memberships = materialize(join_skewed(memberships, shared, ["place"], "semi"), "shared-places")
     start = sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source"))
     is_new = F.col("is_new")
     reached, growing = _store_step(start.withColumn("is_new", F.lit(True)), "reached", is_new)
@@ -75,7 +81,7 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
         )
         nearest = (
             reached.withColumn("is_new", F.lit(False))
-            .unionByName(memberships.join(places, "place").drop("place"))
+            .unionByName(join_skewed(memberships, places, ["place"]).drop("place"))
             .groupBy("node")
             .agg(F.min(F.struct("hops", "source", "is_new")).alias("nearest"))
             .select("node", "nearest.*")
@@ -155,6 +161,6 @@ def descendant_totals(nodes: DataFrame, amounts: Sequence[str]) -> DataFrame:
         return (with_own.otherwise(F.col(totals[name])) - F.col(name)).alias(name)
 
     depth = F.when(F.col("ancestor").isNull(), F.col("steps").cast("int"))
-    return state.join(cycles, "lowest_above", "left").select(
+    return join_skewed(state, cycles, ["lowest_above"], "left").select(
         "node", depth.alias("depth"), *map(below, amounts)
     )

@@ -1,4 +1,4 @@
-"""Joins that recur: on keys that may be null, and on the state as of a day.
+"""Joins that recur: on keys that may be null or hot, and on the state as of a day.
 
 None carries a broadcast hint. Spark broadcasts a side once it has measured it as small, and
 splits oversized partitions otherwise.
@@ -24,6 +24,18 @@ def join_null_safe(
     return joined.drop(*others.values())
 
 
+def join_skewed(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows among which one key may be hot to an aggregate on the same non-null keys.
+
+    Spark splits a hot key over several tasks only if the join has shuffles of its own. A plain
+    join would share them with the aggregate before it or the next one after it, and leave the key
+    in one task. A null-safe join is partitioned differently and so never shares them.
+    """
+    return join_null_safe(rows, per_key, keys, how)
+
+
 def join_as_of(days: DataFrame, changes: DataFrame) -> DataFrame:
     """Give each ``username, day`` the change with the latest ``valid_from`` not after that day.
 

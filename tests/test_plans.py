@@ -1,11 +1,14 @@
 """What the physical plans read and shuffle."""
 
 import re
+from collections import Counter
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from deskhours.operators import hours
+from deskhours.operators.joins import join_skewed
 from deskhours.plans import catalogue
 from deskhours.sources import tables
 from deskhours.sources.stored_log import store_log
@@ -72,3 +75,22 @@ def test_one_day_of_a_stored_log_is_read_alone(spark, tmp_path, plan_of):
     monday = store_log(log, str(tmp_path)).read([date(2024, 1, 1)])
 
     assert re.search(r"PartitionFilters: \[.*day#\d+ = 2024-01-01", plan_of(monday))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "semi"])
+def test_a_key_with_a_third_of_the_rows_is_split_when_it_meets_its_own_aggregate(spark, how):
+    """The size limits are scaled down, so that a small join is planned like a large one."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.shuffle.partitions", 32)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    rows = session.range(0, 90_000, 1, 10).select(key.alias("key"), F.xxhash64("id"))
+
+    joined = join_skewed(rows, rows.groupBy("key").count(), ["key"], how)
+
+    tasks = Counter(row.task for row in joined.withColumn("task", F.spark_partition_id()).collect())
+    assert tasks.total() == 90_000
+    assert max(tasks.values()) < 9_000
