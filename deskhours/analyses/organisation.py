@@ -115,10 +115,11 @@ def time_with_team(log: DataFrame, employees: DataFrame) -> DataFrame:
     the work grows with the team's size and not with the number of its pairs.
     """
     members = employees.where(F.col("team").isNotNull()).select("employee_id", "username", "team")
-    slots = presence.present_slots(presence.daily_presence(log).join(members, "username"))
-    headcounts = slots.groupBy("team", "day", "slot").agg((F.count("*") - 1).alias("others"))
+    days = presence.daily_presence(log).join(members, "username")
     company = (
-        slots.join(headcounts, ["team", "day", "slot"])
+        presence.with_headcounts(days, "team")
+        .select("employee_id", F.explode("headcounts").alias("headcount"))
+        .withColumn("others", F.col("headcount") - 1)
         .groupBy("employee_id")
         .agg(
             F.count("*").alias("present"),

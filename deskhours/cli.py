@@ -47,6 +47,7 @@ def build_parser() -> argparse.ArgumentParser:
             metavar="KEY=VALUE",
             help="a setting of a job or stream, or a parameter of a query",
         )
+        command.add_argument("--ui", action="store_true", help="serve the Spark UI while running")
         return command
 
     for command in (
@@ -62,7 +63,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
-    spark = SparkSession.builder.appName(f"deskhours {options.name}").getOrCreate()
+    builder = SparkSession.builder.appName(f"deskhours {options.name}")
+    spark = builder.config("spark.ui.enabled", options.ui).getOrCreate()
     if options.kind == "query":
         parameters = catalogue.parameters(options.name, dict(options.set))
         result = catalogue.queries()[options.name](spark, options.data, **parameters)

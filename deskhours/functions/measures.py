@@ -15,7 +15,7 @@ from deskhours.rules import Rules
 
 def has_input(counter: str) -> Column:
     """Whether a counter is above zero. Null, negative and NaN counters are not input."""
-    return F.coalesce((F.col(counter) > 0) & ~F.isnan(counter), F.lit(False))
+    return F.expr(f"coalesce({counter} > 0 AND NOT isnan({counter}), false)")
 
 
 def is_active() -> Column:

@@ -8,7 +8,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from deskhours.jobs import history, imports, learning, registers, reports, upkeep
-from deskhours.jobs.inputs import configured_log, staff_table
+from deskhours.jobs.inputs import configured_log, configured_rows, staff_table
 from deskhours.settings import Settings, names
 from deskhours.sources import csv_log, folders, tables
 from deskhours.sources.day_table import DayTable
@@ -27,6 +27,10 @@ def _day_range(settings: Settings, section: str) -> list[date | None]:
     return [settings.get(f"{section}.{end}", parse=date.fromisoformat) for end in ends]
 
 
+def _run_time(settings: Settings) -> datetime | None:
+    return settings.get("run.time", parse=datetime.fromisoformat)
+
+
 def weekly_history(spark: SparkSession, settings: Settings) -> None:
     """Write the reports of all weeks, or of a range of them, to the history table."""
     history.backfill_weeks(
@@ -41,10 +45,11 @@ def weekly_history(spark: SparkSession, settings: Settings) -> None:
 def daily_summary(spark: SparkSession, settings: Settings) -> None:
     """Bring the user-day table up to the samples received by a given time."""
     history.load_daily_summary(
-        configured_log(spark, settings),
+        configured_rows(spark, settings),
         _output_path(spark, settings, "summary.path"),
         settings.require("summary.up_to", datetime.fromisoformat),
         settings.rules(),
+        settings.get("summary.arrivals", parse=spark.read.parquet),
     )
 
 
@@ -66,7 +71,8 @@ def deduplicate(spark: SparkSession, settings: Settings) -> None:
 def apply_corrections(spark: SparkSession, settings: Settings) -> None:
     """Merge a delivery of corrections into the stored log."""
     corrections = spark.read.parquet(settings.require("corrections.path"))
-    upkeep.apply_corrections(DayTable(spark, settings.require("log.path")), corrections)
+    stored_log = DayTable(spark, settings.require("log.path"))
+    upkeep.apply_corrections(stored_log, corrections, _run_time(settings))
 
 
 def backfill(spark: SparkSession, settings: Settings) -> None:
@@ -76,7 +82,8 @@ def backfill(spark: SparkSession, settings: Settings) -> None:
     header = csv_log.first_header(lines)
     layout = csv_log.CsvLayout.from_header(header, imports.CSV_COLUMNS)
     csv_log.require_header(lines, header)
-    upkeep.backfill_from_files(stored_log, csv_log.intact_samples(lines, layout))
+    file_samples = csv_log.intact_samples(lines, layout)
+    upkeep.backfill_from_files(stored_log, file_samples, _run_time(settings))
 
 
 def retention(spark: SparkSession, settings: Settings) -> None:

@@ -13,6 +13,7 @@ from deskhours.operators.activity import activity_log, dated, with_stored_day, w
 from deskhours.operators.joins import join_null_safe
 from deskhours.rules import DEFAULT_RULES, Rules
 from deskhours.sources.day_table import DayTable, days_in, is_among
+from deskhours.sources.stored_log import live_samples
 from deskhours.workspace import materialize
 
 _USER_DAY = ["username", "day"]
@@ -42,7 +43,11 @@ def backfill_weeks(
 
 
 def load_daily_summary(
-    log: DataFrame, path: str, up_to: datetime, rules: Rules = DEFAULT_RULES
+    log: DataFrame,
+    path: str,
+    up_to: datetime,
+    rules: Rules = DEFAULT_RULES,
+    arrivals: DataFrame | None = None,
 ) -> DayTable:
     """Bring the user-day table up to the samples received by ``up_to``.
 
@@ -50,10 +55,17 @@ def load_daily_summary(
     an idle run, so each user-day that the batch touches is computed anew from its samples; all
     others are left as they are. The load position is stored together with the rows, so a repeated
     or interrupted load is harmless.
+
+    Args:
+        log: the samples, and for a stored log also the marks that deleted samples leave.
+        arrivals: a part of the log that holds at least the batch, such as the latest deliveries.
+            With it, only the touched days of a stored log are read. Without, the whole log is
+            searched for the batch.
     """
     summary = DayTable(log.sparkSession, path)
-    known = activity_log(with_stored_day(log), keep=["day", "received_at"])
-    known = dated(known).where(F.col("received_at") <= clock.wall_time(up_to))
+    known = activity_log(with_stored_day(live_samples(log)), keep=["day", "received_at"])
+    has_arrived = F.col("received_at") <= clock.wall_time(up_to)
+    known = dated(known).where(has_arrived)
     progress = {"loaded_up_to": up_to.isoformat()}
     if "loaded_up_to" not in (recorded := summary.progress()):
         summary.revise(idle.user_days(known, rules), progress)
@@ -62,10 +74,11 @@ def load_daily_summary(
     loaded = datetime.fromisoformat(recorded["loaded_up_to"])
     if up_to <= loaded:
         return summary
-    batch = known.where(F.col("received_at") > clock.wall_time(loaded))
+    recent = with_stored_day(dated(log if arrivals is None else arrivals)).where(has_arrived)
+    batch = recent.where(F.col("received_at") > clock.wall_time(loaded))
     touched = materialize(batch.select(*_USER_DAY).distinct(), "touched-user-days")
     days = days_in(touched)
     samples = join_null_safe(known.where(is_among("day", days)), touched, _USER_DAY, "semi")
     untouched = join_null_safe(summary.read(days), touched, _USER_DAY, "anti")
-    summary.revise(untouched.unionByName(idle.user_days(samples, rules)), progress)
+    summary.revise(untouched.unionByName(idle.user_days(samples, rules)), progress, covering=days)
     return summary

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskhours.functions import clock
@@ -13,38 +14,50 @@ from deskhours.operators.activity import require_columns, with_activity_flag, wi
 from deskhours.operators.revisions import SAMPLE_KEY
 from deskhours.sources import folders
 from deskhours.sources.day_table import DayTable, days_in
-from deskhours.sources.stored_log import live_samples, stored_rows
+from deskhours.sources.stored_log import live_samples, store_log, stored_rows
 from deskhours.workspace import materialize
 
 
 def deduplicate_log(log: DataFrame, path: str, quarantine_path: str) -> DayTable:
     """Write one version of each sample to ``path``, and the undated rows to the quarantine."""
-    samples = with_day(revisions.deduplicate(log))
+    samples = revisions.deduplicate(log)
     log.where(F.col("datetime").isNull()).write.parquet(quarantine_path, "overwrite")
-    table = DayTable(log.sparkSession, path)
-    table.replace(samples)
-    return table
+    return store_log(samples, path, rebalance=True)
 
 
-def apply_corrections(stored_log: DayTable, corrections: DataFrame) -> None:
-    """Merge a delivery of inserts, updates and deletes; only the days they name are rewritten."""
+def _receipt(received_at: datetime | None) -> Column:
+    """When a row counts as added to the stored log, which is how later loads come to find it."""
+    return F.localtimestamp() if received_at is None else clock.wall_time(received_at)
+
+
+def apply_corrections(
+    stored_log: DayTable, corrections: DataFrame, received_at: datetime | None = None
+) -> None:
+    """Merge a delivery of inserts, updates and deletes; only the days they name are rewritten.
+
+    The changed samples count as received at ``received_at``, by default now.
+    """
     require_columns(stored_log.read().columns, [*SAMPLE_KEY, "correction"], "the stored log")
-    changes = revisions.corrections_as_rows(corrections)
-    stored_log.merge(changes, revisions.merge_corrections, rebalance=False)
+    merged = partial(revisions.merge_corrections, received_at=_receipt(received_at))
+    stored_log.merge(revisions.corrections_as_rows(corrections), merged, rebalance=False)
 
 
-def backfill_from_files(stored_log: DayTable, file_samples: DataFrame) -> DataFrame:
+def backfill_from_files(
+    stored_log: DayTable, file_samples: DataFrame, received_at: datetime | None = None
+) -> DataFrame:
     """Append the file samples that the stored log lacks, and return them.
 
     No stored row is rewritten. What is missing is decided against the log as it stands, so a
-    second run adds only what the first did not get to. Deleted samples do not come back.
+    second run adds only what the first did not get to. Deleted samples do not come back. The new
+    samples count as received at ``received_at``, by default now.
     """
     wanted = {*SAMPLE_KEY, "keyboard", "mouse", "application", "file_name", "line_no"}
     narrow = file_samples.select(*(name for name in file_samples.columns if name in wanted))
     offered = materialize(with_day(narrow), "file-samples")
     stored = stored_log.read(days_in(offered))
     missing = materialize(revisions.missing_samples(offered, stored), "missing-samples")
-    stored_log.append(with_activity_flag(with_day(missing)).to(stored.schema))
+    added = with_activity_flag(with_day(missing)).withColumn("received_at", _receipt(received_at))
+    stored_log.append(added.to(stored.schema))
     return missing
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from deskhours.functions import clock
 from deskhours.functions.arithmetic import floor_div
 from deskhours.operators.activity import attributed
+from deskhours.operators.joins import join_skewed
 
 SLOT_MINUTES = 5
 SLOT_SECONDS = SLOT_MINUTES * clock.MINUTE
@@ -42,6 +43,24 @@ def slot_count(from_hour: int = 0, to_hour: int = 24) -> Column:
     return sum(F.bit_count(F.col("presence")[n].bitwiseAND(mask)) for n, mask in enumerate(masks))
 
 
+def _occupied_words(days: DataFrame) -> DataFrame:
+    words = days.select("*", F.posexplode("presence").alias("word", "bits"))
+    return words.where(F.col("bits") != 0)
+
+
+def with_headcounts(days: DataFrame, group: str) -> DataFrame:
+    """A few rows per user-day, whose ``headcounts`` have an entry for each of the user's slots.
+
+    An entry is the number of users of the same non-null ``group`` who were present in that slot.
+    """
+    words, period = _occupied_words(days).drop("presence"), [group, "day", "word"]
+    present = F.array(*(F.expr(f"sum(getbit(bits, {n}))") for n in range(_BITS)))
+    totals = words.groupBy(*period).agg(present.alias("present"))
+    headcounts = F.filter("present", lambda _, n: F.getbit("bits", n) == 1)
+    joined = join_skewed(words, totals, period).withColumn("headcounts", headcounts)
+    return joined.drop("word", "bits", "present")
+
+
 def present_slots(days: DataFrame) -> DataFrame:
     """One row per slot set in ``presence``.
 
@@ -51,8 +70,7 @@ def present_slots(days: DataFrame) -> DataFrame:
     lower_bits = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bit")) - 1
     is_first = (F.col("word") == first_word) & (F.col("bits").bitwiseAND(lower_bits) == 0)
     return (
-        days.select("*", F.posexplode("presence").alias("word", "bits"))
-        .where(F.col("bits") != 0)
+        _occupied_words(days)
         .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_BITS - 1))))
         .where(F.getbit("bits", "bit") == 1)
         .withColumns({"slot": F.col("word") * _BITS + F.col("bit"), "is_first": is_first})

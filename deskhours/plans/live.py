@@ -1,4 +1,7 @@
-"""The streaming jobs, each replayed over the log of a data folder in its order of receipt."""
+"""The streaming jobs, each replayed over the log of a data folder in its order of receipt.
+
+The number of ``batches`` changes how the log is cut up, never the result.
+"""
 
 from __future__ import annotations
 
@@ -14,9 +17,10 @@ from deskhours.streaming.replay import replay
 from deskhours.workspace import new_folder
 
 
-def stream_sample_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sample_ingest(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Land each sample of the feed once, setting aside rows that are undated or over a day late."""
-    return replay(SampleIngest(spark, new_folder(spark, "ingest")), tables.log(spark, data_dir))
+    job = SampleIngest(spark, new_folder(spark, "ingest"))
+    return replay(job, tables.log(spark, data_dir), batches=batches)
 
 
 STREAM_SAMPLE_INGEST_SQL = """
@@ -25,9 +29,10 @@ FROM activity_samples WHERE received_at <= datetime + INTERVAL 24 HOUR
 """
 
 
-def stream_daily_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_attendance(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """A live board of each user's login, latest sample, hours and lateness per day."""
-    return replay(AttendanceBoard(spark, new_folder(spark, "board")), tables.log(spark, data_dir))
+    job = AttendanceBoard(spark, new_folder(spark, "board"))
+    return replay(job, tables.log(spark, data_dir), batches=batches)
 
 
 STREAM_DAILY_ATTENDANCE_SQL = f"""
@@ -36,9 +41,10 @@ FROM {sql.SPANS} WHERE day IS NOT NULL
 """
 
 
-def stream_idle_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_idle_alerts(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """An alert at a user's sixth inactive sample in a row, cleared when they are active again."""
-    return replay(IdleAlerts(spark, new_folder(spark, "idle-alerts")), tables.log(spark, data_dir))
+    job = IdleAlerts(spark, new_folder(spark, "idle-alerts"))
+    return replay(job, tables.log(spark, data_dir), batches=batches)
 
 
 STREAM_IDLE_ALERTS_SQL = f"""
@@ -48,10 +54,10 @@ FROM {sql.runs("timely")} WHERE samples >= 6
 """
 
 
-def stream_workstation_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_workstation_sessions(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Logon sessions per user and workstation, closed after half an hour without samples."""
     job = WorkstationSessions(spark, new_folder(spark, "sessions"))
-    return replay(job, tables.log(spark, data_dir))
+    return replay(job, tables.log(spark, data_dir), batches=batches)
 
 
 STREAM_WORKSTATION_SESSIONS_SQL = f"""
@@ -64,10 +70,10 @@ FROM {sql.sessions("timely", "username, workstation")}
 """
 
 
-def stream_site_presence(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_site_presence(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """The people present and active at each site over the last half hour, every ten minutes."""
     job = SitePresence(spark, new_folder(spark, "presence"), tables.employees(spark, data_dir))
-    return replay(job, tables.log(spark, data_dir))
+    return replay(job, tables.log(spark, data_dir), batches=batches)
 
 
 STREAM_SITE_PRESENCE_SQL = f"""
@@ -80,11 +86,11 @@ WHERE received_at <= datetime + INTERVAL 1 HOUR GROUP BY 1, 2
 """
 
 
-def stream_no_shows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_no_shows(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Alerts at ten o'clock on employees who are due but not yet seen, and how each turned out."""
     due_days = roster.due_days(tables.employees(spark, data_dir), tables.calendar(spark, data_dir))
     job = NoShows(spark, new_folder(spark, "no-shows"), due_days)
-    return replay(job, tables.log(spark, data_dir))
+    return replay(job, tables.log(spark, data_dir), batches=batches)
 
 
 STREAM_NO_SHOWS_SQL = f"""
@@ -101,10 +107,10 @@ WHERE deadline < (SELECT max(received_at) FROM activity_samples)
 """
 
 
-def stream_silent_workstations(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_silent_workstations(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """When each workstation stopped delivering samples, and when it came back."""
     job = SilentWorkstations(spark, new_folder(spark, "silences"))
-    return replay(job, tables.log(spark, data_dir))
+    return replay(job, tables.log(spark, data_dir), batches=batches)
 
 
 STREAM_SILENT_WORKSTATIONS_SQL = """
@@ -116,10 +122,10 @@ QUALIFY coalesce(heard_again, (SELECT max(received_at) FROM activity_samples))
 """
 
 
-def stream_correction_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_correction_matching(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Which corrections of the live change feed hit a sample, and which hit nothing."""
     job = CorrectionMatching(spark, new_folder(spark, "matches"))
-    return replay(job, tables.log(spark, data_dir), tables.corrections(spark, data_dir))
+    return replay(job, tables.log(spark, data_dir), tables.corrections(spark, data_dir), batches)
 
 
 STREAM_CORRECTION_MATCHING_SQL = """

@@ -150,7 +150,8 @@ def log_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one version of each sample, so that repeats no longer lengthen idle runs."""
     folder = new_folder(spark, "deduplicated")
     log = tables.log(spark, data_dir)
-    return upkeep.deduplicate_log(log, f"{folder}/log", f"{folder}/undated").read().drop("day")
+    stored = upkeep.deduplicate_log(log, f"{folder}/log", f"{folder}/undated")
+    return stored.read().drop("day", "correction")
 
 
 LOG_DEDUPLICATION_SQL = f"SELECT * FROM {sql.latest_versions()}"

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from deskhours.functions import clock
 from deskhours.sources import folders
-from deskhours.workspace import cached
+from deskhours.workspace import cached, store
 
 
 def days_in(rows: DataFrame, column: str = "day") -> list[date | None]:
@@ -45,7 +45,7 @@ class DayTable:
         self.path = str(path).rstrip("/")
         self.day_column = day_column
         self._note_path = f"{self.path}/_table.json"
-        self._staged_path = f"{self.path}/_staged"
+        self._staged_path = f"{self.path}/_staged/rows"
 
     def exists(self) -> bool:
         return bool(folders.read_note(self.spark, self._note_path))
@@ -84,13 +84,26 @@ class DayTable:
         self._rebalanced(rows).write.mode("append").partitionBy(self.day_column).parquet(self.path)
 
     def revise(
-        self, rows: DataFrame, progress: dict[str, Any] | None = None, *, rebalance: bool = True
+        self,
+        rows: DataFrame,
+        progress: dict[str, Any] | None = None,
+        *,
+        covering: Sequence[date] = (),
+        rebalance: bool = True,
     ) -> None:
-        """Replace the days that occur in ``rows`` and record ``progress``: both or neither."""
+        """Replace the days that occur in ``rows`` and record ``progress``: both or neither.
+
+        The days of ``covering`` are replaced too, even if ``rows`` has nothing for them.
+        """
         progress = {**self.progress(), **(progress or {})}
-        staged = self._rebalanced(rows) if rebalance else rows
-        staged.write.mode("overwrite").parquet(self._staged_path)
-        note = {"schema": rows.schema.jsonValue(), "progress": progress, "staged": True}
+        staged = store(self._rebalanced(rows) if rebalance else rows, self._staged_path)
+        emptied = set(covering) - set(days_in(staged, self.day_column)) if covering else ()
+        note = {
+            "schema": rows.schema.jsonValue(),
+            "progress": progress,
+            "staged": True,
+            "emptied": sorted(day.isoformat() for day in emptied),
+        }
         folders.write_note(self.spark, self._note_path, note)
         self._settled_note()
 
@@ -113,8 +126,11 @@ class DayTable:
     def _settled_note(self) -> dict[str, Any]:
         note = folders.read_note(self.spark, self._note_path)
         if note.pop("staged", False):
-            reader = self.spark.read.schema(StructType.fromJson(note["schema"]))
-            self._write(reader.parquet(f"{self._staged_path}/part-*"), "dynamic")
+            schema = StructType.fromJson(note["schema"])
+            staged = self.spark.read.schema(schema).parquet(self._staged_path)
+            self._write(staged, "dynamic")
+            for day in note.pop("emptied"):
+                store(staged.drop(self.day_column).limit(0), f"{self.path}/{self.day_column}={day}")
             folders.write_note(self.spark, self._note_path, note)
         return note
 

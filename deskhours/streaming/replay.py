@@ -24,15 +24,16 @@ def deliver(job: StreamJob, streams: Sequence[DataFrame], depots: Sequence[str])
     spark = job.spark
     waiting = {depot: folders.names_in(spark, f"{depot}/waiting") for depot in depots}
     deliveries = sorted({name for names in waiting.values() for name in names} - {"_SUCCESS"})
-    settings = {
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-        # The next delivery is never far, so it can also do the forgetting of old state.
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    }
     for name in deliveries:
         for depot in depots:
             if name in waiting[depot]:
                 folders.move(spark, f"{depot}/waiting/{name}", f"{depot}/inbox/{name}")
+        settings = {
+            "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+            # Each delivery flushes what the one before it finished; only the last needs a batch
+            # without data for that.
+            "spark.sql.streaming.noDataMicroBatches.enabled": str(name == deliveries[-1]),
+        }
         job.run(*streams, settings=settings)
     return job.result()
 

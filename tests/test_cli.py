@@ -3,9 +3,22 @@
 import pytest
 
 from deskhours.cli import main
+from deskhours.jobs.commands import COMMANDS
 from deskhours.plans import catalogue
 from deskhours.settings import PASSWORD_VARIABLE, Settings
-from tests.support import by_user, log_of, series
+from deskhours.streaming.commands import STREAMS, run_stream
+from deskhours.streaming.job import StreamJob
+from tests.support import (
+    at,
+    by_user,
+    correction,
+    corrections_of,
+    csv_line,
+    log_of,
+    rows_of,
+    series,
+    write_csv,
+)
 
 
 @pytest.fixture
@@ -44,6 +57,27 @@ def test_a_stream_catches_up_and_ends(spark, tmp_path, log_path):
     assert spark.read.parquet(f"{tmp_path}/job/board").first().samples == 4
 
 
+@pytest.mark.parametrize("name", STREAMS)
+def test_every_stream_can_be_set_up_from_settings(spark, awkward_dir, tmp_path, monkeypatch, name):
+    flows = []
+    monkeypatch.setattr(StreamJob, "run", lambda job, *feeds, **_: flows.extend(job.flows(*feeds)))
+    inboxes = dict.fromkeys(["stream.samples", "stream.corrections", "csv.path"], tmp_path)
+    places = {"stream.path": tmp_path / "job", "staff.path": awkward_dir}
+
+    run_stream(spark, name, Settings(inboxes, places))
+
+    assert flows and all(flow.stream.isStreaming for flow in flows)
+
+
+def test_reports_can_be_made_from_the_ingested_feed(spark, settings, tmp_path, log_path):
+    feed = {"stream.samples": log_path, "stream.path": tmp_path / "feed"}
+    run_stream(spark, "ingest", Settings(feed))
+
+    from_feed = settings.updated({"log.path": tmp_path / "feed/samples", "rules.min_idle_run": 3})
+
+    assert by_user(COMMANDS["idle-hours"](spark, from_feed)) == {"ann": 0.25}
+
+
 def test_a_query_writes_its_result(spark, tmp_path, log_path):
     main(["query", "late_count", "--data", str(log_path.parent), "--output", f"{tmp_path}/late"])
 
@@ -68,3 +102,43 @@ def test_a_query_takes_parameters(spark, tmp_path, log_path):
 def test_an_unknown_parameter_is_named(name):
     with pytest.raises(ValueError, match="no parameter colour"):
         catalogue.parameters(name, {"colour": "red"})
+
+
+@pytest.mark.parametrize(
+    "cleaning",
+    [
+        ["apply-corrections", "backfill", "deduplicate"],
+        ["deduplicate", "backfill", "apply-corrections"],
+    ],
+)
+def test_the_upkeep_jobs_follow_one_another(spark, settings, tmp_path, cleaning):
+    """From the database to a corrected, completed and summarised log, by settings alone."""
+    logged = series("ann", "2024-01-01 09:00", "111")
+    settings.database().replace(log_of(spark, [*logged, logged[1]]), "samples")
+    write_csv(tmp_path / "csv/1.csv", csv_line("2024-01-09 10:00:00", "ann"))
+    deletion = correction(1, "2024-01-02", "ann", "2024-01-01 09:00", delete=True)
+    corrections_of(spark, [deletion]).write.parquet(f"{tmp_path}/corrections")
+    places = ["log", "csv", "corrections", "deduplication", "history", "summary", "retention"]
+    settings = settings.updated(
+        {
+            **{f"{name}.path": tmp_path / name for name in places},
+            "log.table": "samples",
+            "deduplication.quarantine": tmp_path / "undated",
+            "run.time": "2024-01-10",
+            "summary.up_to": "2024-02-01",
+            "retention.cutoff": "2024-01-08",
+        }
+    )
+
+    for name in ("import-database", *cleaning, "weekly-history", "daily-summary", "retention"):
+        COMMANDS[name](spark, settings)
+        if name == "deduplicate":
+            settings = settings.updated({"log.path": tmp_path / "deduplication"})
+
+    def stored(name, *columns):
+        return rows_of(spark.read.parquet(f"{tmp_path}/{name}").select(*columns))
+
+    assert stored("history", "late_count", "average_late_hours") == [(1, 0.08), (1, 1.0)]
+    assert stored("summary", "samples") == [(1,), (2,)]
+    assert stored("retention/hourly", "samples") == [(2,)]
+    assert stored("retention/log", "datetime") == [(at("2024-01-09 10:00"),)]

@@ -214,6 +214,39 @@ def test_a_late_sample_splits_an_idle_run_of_an_earlier_load(spark, tmp_path):
     assert data_files(tmp_path) == loaded
 
 
+def test_a_load_with_its_arrivals_reads_only_the_days_they_touch(spark, tmp_path):
+    log_path, path = tmp_path / "log", str(tmp_path / "summary")
+    late = sample("bo", "2024-01-02 07:00", received="2024-01-05")
+    log = store_log(log_of(spark, [*WORK, late]), str(log_path)).read()
+    history.load_daily_summary(log, path, at("2024-01-04"))
+    # The damage is made up for the test: any read of Monday now fails.
+    for file in data_files(log_path / "day=2024-01-01"):
+        file.write_text("damaged")
+
+    arrivals = log_of(spark, [*WORK, late])
+    summary = history.load_daily_summary(log, path, at("2024-01-06"), arrivals=arrivals)
+
+    assert by_user(summary.read().select("username", "samples")) == {"ann": 25, "bo": 38}
+
+
+def test_the_next_load_follows_updates_and_deletes_even_of_a_whole_day(spark, tmp_path):
+    reset = sample("ann", "2001-01-01", received="2024-01-01")
+    log, path = store_log(log_of(spark, [*WORK, reset]), f"{tmp_path}/log"), f"{tmp_path}/summary"
+    assert history.load_daily_summary(log.read(), path, at("2024-01-04")).read().count() == 3
+    changes = [
+        correction(1, "2024-01-03", "ann", "2001-01-01", delete=True),
+        correction(2, "2024-01-03", "ann", "2024-01-01 09:35", keyboard=9.0),
+    ]
+
+    upkeep.apply_corrections(log, corrections_of(spark, changes))
+    summary = history.load_daily_summary(log.read(), path, datetime.max)
+
+    assert rows_of(summary.read().select("username", "samples", "idle_samples")) == [
+        ("ann", 25, 11),
+        ("bo", 37, 0),
+    ]
+
+
 def test_importing_the_database_twice_doubles_nothing(spark, settings, tmp_path):
     rows = [*[sample("", "2024-03-10 02:30:00.000001")] * 2, sample(None, None, None, -1.0)]
     settings.database().replace(log_of(spark, rows), "samples")
@@ -269,7 +302,8 @@ def test_deduplication_accounts_for_every_row_and_is_stable(spark, tmp_path):
     assert rows_of(kept.select("keyboard", "versions")) == [(None, 3)]
     assert spark.read.parquet(str(tmp_path / "undated")).count() == 1
     again = revisions.deduplicate(kept).drop("versions")
-    assert rows_of(again) == rows_of(kept.drop("versions", "day"))
+    assert rows_of(again) == rows_of(kept.drop("versions", "day", "correction"))
+    assert rows_of(kept.select("correction").distinct()) == [(None,)]
 
 
 def test_an_older_correction_in_a_later_run_undoes_nothing(spark, tmp_path):

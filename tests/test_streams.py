@@ -5,13 +5,16 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from deskhours.plans import catalogue
 from deskhours.sources import folders
 from deskhours.streaming import feeds
 from deskhours.streaming.attendance import AttendanceBoard, CsvLateness, NoShows, SitePresence
 from deskhours.streaming.ingest import CorrectionMatching, SampleIngest
+from deskhours.streaming.job import stopping
 from deskhours.streaming.monitoring import IdleAlerts, SilentWorkstations, WorkstationSessions
 from deskhours.streaming.stores import BatchTable
 from tests.support import (
+    assert_same_rows,
     at,
     by_user,
     correction,
@@ -22,6 +25,7 @@ from tests.support import (
     rows_of,
     sample,
     series,
+    sql_database,
     stop_at,
     write_csv,
 )
@@ -230,3 +234,24 @@ def test_corrections_match_before_and_after_across_a_clock_change(spark, tmp_pat
 
     out_of_reach = correction(3, "2024-03-11 09:00:01", "ann", taken)
     assert matches([], [just_in_reach, out_of_reach]) == {1: 1, 2: 2, 3: 0}
+
+
+@pytest.mark.parametrize("batches", [1, 6])
+@pytest.mark.parametrize("name", ["stream_idle_alerts", "stream_silent_workstations"])
+def test_carried_state_gives_the_same_result_for_any_batches(spark, awkward_dir, name, batches):
+    expected = sql_database(awkward_dir).sql(catalogue.definitions()[name]).fetchall()
+
+    assert_same_rows(catalogue.queries()[name](spark, awkward_dir, batches).collect(), expected)
+
+
+def test_a_job_with_an_interval_keeps_running_and_takes_new_files(spark, folder, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    job, feed = AttendanceBoard(spark, folder), feeds.samples(spark, f"{tmp_path}/inbox")
+
+    with stopping(job.start(feed, every="100 milliseconds")) as (query,):
+        for clock in ("09:00", "10:00"):
+            log_of(spark, [sample("ann", on_monday(clock))]).write.parquet(f"{tmp_path}/upload")
+            (tmp_path / "upload").rename(tmp_path / "inbox" / clock[:2])
+            query.processAllAvailable()
+
+    assert rows_of(job.result().select("span_hours", "samples")) == [(1.0, 2)]
