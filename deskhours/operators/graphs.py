@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 
 from deskhours.functions.arithmetic import or_zero
 from deskhours.operators.joins import join_skewed
-from deskhours.workspace import materialize
+from deskhours.workspace import Keep, materialize
 
 
-def _store_step(rows: DataFrame, label: str, unfinished: Column) -> tuple[DataFrame, bool]:
+def _store_step(
+    rows: DataFrame, label: str, unfinished: Column, keep: Keep = materialize
+) -> tuple[DataFrame, bool]:
     """Store a step's rows and tell, from the same pass, whether any of them is unfinished."""
     seen = Observation()
-    stored = materialize(rows.observe(seen, F.count_if(unfinished).alias("rows")), label)
+    stored = keep(rows.observe(seen, F.count_if(unfinished).alias("rows")), label)
     return stored, seen.get["rows"] > 0
 
 
@@ -30,18 +32,18 @@ def _with_lowest_neighbour(rows: DataFrame, edges: DataFrame) -> DataFrame:
     return join_skewed(rows, lowest, ["node"], "left")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, keep: Keep = materialize) -> DataFrame:
     """``node, root`` for each node that is not itself the lowest of its component.
 
     ``edges`` has two non-null columns. This is the alternating large-star, small-star algorithm of
     Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of edges
-    never grows, and a chain of n nodes needs about log n steps.
+    never grows, and a chain of n nodes needs about log n steps, each stored by ``keep``.
     """
     one, two = edges.columns
     edges = edges.where(F.col(one) != F.col(two)).select(
         F.greatest(one, two).alias("node"), F.least(one, two).alias("other")
     )
-    edges, moving = _store_step(edges.distinct(), "links", F.lit(True))
+    edges, moving = _store_step(edges.distinct(), "links", F.lit(True), keep)
     while moving:
         upwards = edges.select(F.col("other").alias("node"), F.col("node").alias("other"))
         # Large star: the higher neighbours of a node move to its lowest neighbour.
@@ -57,7 +59,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             F.when(stays, F.col("node")).otherwise(F.col("other")).alias("node"),
             F.col("lowest").alias("other"),
         ).agg(F.bool_or(F.col("moved") | ~stays).alias("moved"))
-        edges, moving = _store_step(small, "stars", F.col("moved"))
+        edges, moving = _store_step(small, "stars", F.col("moved"), keep)
     return edges.select("node", F.col("other").alias("root"))
 
 

@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import os
 import re
-import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from deskhours.sources import folders
+
+LOCAL_FOLDER_VARIABLE = "DESKHOURS_LOCAL_FOLDER"
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+Keep = Callable[[DataFrame, str], DataFrame]
+
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own process."""
@@ -17,14 +24,17 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``; only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a local session may leave that unset. It then works in ``$DESKHOURS_LOCAL_FOLDER``, or
+    else in its warehouse.
+    """
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not runs_on_one_machine(spark):
-        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="deskhours-"))
-    return spark.sparkContext.getCheckpointDir()
+    if not folder:
+        if not runs_on_one_machine(spark):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        folder = os.environ.get(LOCAL_FOLDER_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")
+    return folder.rstrip("/")
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -48,6 +58,42 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return store(rows, new_folder(rows.sparkSession, label))
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the time of a ``with`` block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+@contextmanager
+def scratch(spark: SparkSession, label: str) -> Iterator[Keep]:
+    """A function like ``materialize`` whose tables last only until the ``with`` block ends.
+
+    The shuffle files behind each table are freed as soon as it is written, so a computation needs
+    disk for its largest step and not for the sum of its steps.
+    """
+    folder = new_folder(spark, label)
+
+    def keep(rows: DataFrame, name: str) -> DataFrame:
+        with configured(spark, _FREE_SHUFFLE_FILES):
+            return store(rows, f"{folder}/{name}-{uuid.uuid4().hex}")
+
+    try:
+        yield keep
+    finally:
+        file_system, location = folders.locate(spark, folder)
+        file_system.delete(location, True)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while they are used several times; lost ones are recomputed."""
