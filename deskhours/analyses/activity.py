@@ -12,10 +12,9 @@ from deskhours.functions import clock, measures
 from deskhours.functions.arithmetic import floor_div, or_zero
 from deskhours.operators import idle
 from deskhours.operators.activity import attributed, dated, with_day
-from deskhours.operators.crowding import by_crowding
 from deskhours.operators.joins import join_null_safe
 from deskhours.operators.ranking import with_standing
-from deskhours.operators.timeline import running_count, stretches
+from deskhours.operators.timeline import stretches
 from deskhours.rules import DEFAULT_RULES, Rules
 from deskhours.workspace import materialize
 
@@ -55,7 +54,7 @@ def compare_idle_thresholds(
         .agg(F.array(*variants).alias("variants"))
         .select("username", F.inline("variants"))
     )
-    ranked = with_standing(materialize(hours, "idle-hours"), ["min_idle_run"], "idle_hours")
+    ranked = with_standing(materialize(hours, "idle-hours"), ["min_idle_run"], "idle_hours", 1)
     return ranked.select("min_idle_run", "username", "idle_hours", "place")
 
 
@@ -101,30 +100,15 @@ def focus_time(log: DataFrame, min_focus_run: int = 6, rules: Rules = DEFAULT_RU
     Missing a sample, that is a pause of one and a half intervals, also ends a stretch. Of several
     applications at the same instant, the lowest counts.
     """
-    desk, limit = ["username", "workstation", "day"], rules.missed_sample_seconds
-
-    def ordinary(samples: DataFrame) -> DataFrame:
-        in_order = Window.partitionBy(*desk).orderBy("datetime", "application")
-        same = F.lag("application").over(in_order).eqNullSafe(F.col("application"))
-        continues = same & (F.col("datetime") < clock.plus_seconds("previous", limit))
-        return (
-            samples.withColumn("previous", F.lag("datetime").over(in_order))
-            .where(~F.col("previous").eqNullSafe(F.col("datetime")))
-            .withColumn("continues", continues)
-            .withColumn("stretch", running_count(~F.col("continues"), in_order))
-            .groupBy(*desk, "stretch")
-            .agg(F.count("*").alias("samples"))
-            .select(*desk, "samples")
-        )
-
-    def crowded(samples: DataFrame) -> DataFrame:
-        points = samples.groupBy(*desk, "datetime").agg(
-            F.min("application").alias("application"), F.lit(1).alias("samples")
-        )
-        return stretches(points, desk, "application", break_seconds=limit).select(*desk, "samples")
-
-    at_work = with_day(attributed(log)).where(measures.is_active())
-    found = by_crowding(at_work.dropna(subset=["workstation", "application"]), ordinary, crowded)
+    desk = ["username", "workstation", "day"]
+    points = (
+        with_day(attributed(log))
+        .where(measures.is_active())
+        .dropna(subset=["workstation", "application"])
+        .groupBy(*desk, "datetime")
+        .agg(F.min("application").alias("application"), F.lit(1).alias("samples"))
+    )
+    found = stretches(points, desk, "application", break_seconds=rules.missed_sample_seconds)
     minutes = F.col("samples") * rules.sample_minutes
     focused = F.when(F.col("samples") >= min_focus_run, minutes).otherwise(0)
     return found.groupBy("username", "day").agg(

@@ -141,7 +141,7 @@ def sample_days(
     )
     in_band = Window.partitionBy("department", "band").orderBy("ticket", "employee_id", "day")
     return (
-        with_standing(population, ["department"], "band")
+        with_standing(population, ["department"], "band", 1 << _LOTTERY_BAND_BITS // 2)
         .withColumn("drawn", F.ceil(F.col("peers") * Decimal(str(fraction))).cast("long"))
         .where(F.col("below") < F.col("drawn"))
         .withColumn("position", F.col("below") + F.row_number().over(in_band))

@@ -16,6 +16,7 @@ from deskhours.operators.graphs import descendant_totals
 from deskhours.operators.joins import join_skewed
 from deskhours.operators.ranking import with_standing
 from deskhours.rules import DEFAULT_RULES, Rules
+from deskhours.workspace import materialize
 
 
 def _day_counts(rules: Rules) -> list[Column]:
@@ -59,7 +60,8 @@ def rank_among_peers(days: DataFrame, employees: DataFrame) -> DataFrame:
         .where(F.col("span_seconds").isNotNull())
         .join(employees.select("employee_id", "username", "department"), "username")
     )
-    return with_standing(spans, ["department"], "span_seconds").select(
+    spans = materialize(spans, "spans")
+    return with_standing(spans, ["department"], "span_seconds", clock.HOUR).select(
         "employee_id",
         "department",
         "span_seconds",

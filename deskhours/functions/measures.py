@@ -23,6 +23,11 @@ def is_active() -> Column:
     return has_input("keyboard") | has_input("mouse")
 
 
+def sample_checksum(active: Column | bool) -> Column:
+    """A small hash of all that the reports see of a sample. Its sum identifies a log."""
+    return F.pmod(F.hash("username", "datetime", F.lit(active)), F.lit(1 << 20))
+
+
 def span_seconds() -> Column:
     """Whole seconds from a day's login to its logout."""
     return clock.seconds_between("login", "logout")

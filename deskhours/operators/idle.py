@@ -3,93 +3,110 @@
 A user's samples are ordered by time, inactive first on ties. Repeated rows count, a run goes on
 over holes in the log, and midnight ends it.
 
-An ordinary user-day is shuffled once, as an array of eight bytes per sample. A crowded one is
-never gathered or sorted whole: its copies are counted up before the first shuffle and its runs
-are found hour by hour. :mod:`deskhours.operators.crowding` tells the two apart.
+A login shared by a fleet of kiosks can make one user-day a third of the log, so no day is gathered
+or sorted whole. Copies are counted up before the first shuffle, runs are found within each clock
+hour, and only what touches an hour's edges is put together by day.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from deskhours.functions import clock, measures
 from deskhours.functions.arithmetic import from_hundredths, or_zero
 from deskhours.operators.activity import dated, with_day
-from deskhours.operators.crowding import by_crowding
-from deskhours.operators.timeline import stretches
 from deskhours.rules import DEFAULT_RULES, Rules
 
 _USER_DAY = ["username", "day"]
+_USER_HOUR = [*_USER_DAY, "hour"]
 
 
-def _packed_days(log: DataFrame) -> DataFrame:
-    """``username, day, marks, flags`` for user-days that are known not to be crowded.
+def _so_far(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, 0)
 
-    A mark is a sample's time in microseconds with its activity appended as the lowest bit, so
-    sorted marks are in the order of the samples. ``flags`` spells out those bits.
-    """
-    mark = or_zero(clock.microseconds("datetime")) * 2 + measures.is_active().cast("long")
-    digits = F.expr("transform(marks, mark -> if(mark & 1 = 1, '1', '0'))")
-    return (
-        log.select("username", clock.day_of().alias("day"), mark.alias("mark"))
-        .groupBy(*_USER_DAY)
-        .agg(F.sort_array(F.collect_list("mark")).alias("marks"))
-        .withColumn("flags", F.array_join(digits, ""))
-    )
+
+def _earlier(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _time_at(position: Column | int) -> Column:
-    """The time of a packed day's sample, counted from 0; null past its end or without a day."""
-    taken = clock.from_microseconds(F.shiftright(F.get("marks", position), 1))
-    return F.when(F.col("day").isNotNull(), taken)
+def _instants(log: DataFrame) -> DataFrame:
+    """``username, day, hour, datetime`` with the ``quiet`` and ``active`` samples of that time."""
+    counted = log.groupBy("username", "datetime").agg(
+        F.count_if(~measures.is_active()).alias("quiet"),
+        F.count_if(measures.is_active()).alias("active"),
+    )
+    return with_day(counted).withColumn("hour", F.hour("datetime"))
 
 
-def _points(log: DataFrame) -> DataFrame:
-    """``username, day, datetime, is_active`` with the number of such ``samples``."""
-    alike = with_day(log).groupBy(*_USER_DAY, "datetime", measures.is_active().alias("is_active"))
-    return alike.agg(F.count("*").alias("samples"))
+def _tallied(log: DataFrame) -> DataFrame:
+    """The instants with ``tally``, the quiet samples of their hour so far.
+
+    ``mark`` is the tally at an instant with activity, and ``earlier_mark`` the hour's last mark
+    before the instant. The length of a run is the difference of the marks around it.
+    """
+    in_hour = Window.partitionBy(*_USER_HOUR).orderBy("datetime")
+    return (
+        _instants(log)
+        .withColumn("tally", F.sum("quiet").over(_so_far(in_hour)))
+        .withColumn("mark", F.when(F.col("active") > 0, F.col("tally")))
+        .withColumn("earlier_mark", F.max("mark").over(_earlier(in_hour)))
+    )
 
 
 def idle_samples_by_threshold(log: DataFrame, thresholds: Mapping[str, int]) -> DataFrame:
-    """``username, day, login, logout, samples`` and one count of idle samples per threshold.
+    """``username, day, login, logout, samples, checksum`` and the idle samples per threshold.
 
     Args:
         thresholds: for each result column, the shortest run that counts as idle.
     """
 
-    def ordinary(samples: DataFrame) -> DataFrame:
-        def idle(min_run: int) -> Column:
-            runs = F.regexp_extract_all("flags", F.lit(f"0{{{min_run},}}"), 0)
-            return F.length(F.array_join(runs, "")).cast("long")
-
-        return _packed_days(samples).select(
-            *_USER_DAY,
-            _time_at(0).alias("login"),
-            _time_at(F.size("marks") - 1).alias("logout"),
-            F.size("marks").cast("long").alias("samples"),
-            *(idle(min_run).alias(name) for name, min_run in thresholds.items()),
-        )
+    def idle(run: Column, name: str) -> Column:
+        return F.when(run >= thresholds[name], run).otherwise(0)
+
+    quiet, active = F.col("quiet"), F.col("active")
+    checksum = quiet * measures.sample_checksum(False) + active * measures.sample_checksum(True)
+    inner_run = F.col("mark") - F.col("earlier_mark")
+    by_hour = _tallied(log).groupBy(*_USER_HOUR)
+    hours = by_hour.agg(
+        F.min("datetime").alias("login"),
+        F.max("datetime").alias("logout"),
+        F.sum(quiet + active).alias("samples"),
+        F.sum(checksum).alias("checksum"),
+        F.sum(quiet).alias("quiet"),
+        F.min("mark").alias("first_mark"),
+        F.max("mark").alias("last_mark"),
+        *(F.sum(idle(inner_run, name)).alias(name) for name in thresholds),
+    )
 
-    def crowded(samples: DataFrame) -> DataFrame:
-        def idle(min_run: int) -> Column:
-            is_idle = ~F.col("is_active") & (F.col("samples") >= min_run)
-            return F.sum(F.when(is_idle, F.col("samples")).otherwise(0))
+    # With the marks counted from midnight, the runs across hours are differences too.
+    earlier_hours = _earlier(Window.partitionBy(*_USER_DAY).orderBy("hour"))
+    hours = (
+        hours.withColumn("carried", or_zero(F.sum(quiet).over(earlier_hours)))
+        .withColumns({mark: F.col(mark) + F.col("carried") for mark in ("first_mark", "last_mark")})
+        .withColumn("earlier_mark", or_zero(F.max("last_mark").over(earlier_hours)))
+    )
+    leading_run = F.col("first_mark") - F.col("earlier_mark")
+    closing_run = F.sum(quiet) - or_zero(F.max("last_mark"))
+    is_dated = F.col("day").isNotNull().cast("long")
+
+    def of_day(name: str) -> Column:
+        return (F.sum(F.col(name) + idle(leading_run, name)) + idle(closing_run, name)) * is_dated
+
+    return hours.groupBy(*_USER_DAY).agg(
+        F.min("login").alias("login"),
+        F.max("logout").alias("logout"),
+        F.sum("samples").alias("samples"),
+        F.sum("checksum").alias("checksum"),
+        *(of_day(name).alias(name) for name in thresholds),
+    )
 
-        runs = stretches(_points(samples), _USER_DAY, "is_active")
-        return runs.groupBy(*_USER_DAY).agg(
-            F.min("first_seen").alias("login"),
-            F.max("last_seen").alias("logout"),
-            F.sum("samples").alias("samples"),
-            *(idle(min_run).alias(name) for name, min_run in thresholds.items()),
-        )
 
-    is_undated = F.col("day").isNull()
-    return by_crowding(log, ordinary, crowded).withColumns(
-        {name: F.when(is_undated, 0).otherwise(F.col(name)) for name in thresholds}
-    )
+def checked_user_days(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The :func:`user_days` with the sum of their samples' checksums as ``checksum``."""
+    return idle_samples_by_threshold(log, {"idle_samples": rules.min_idle_run})
 
 
 def user_days(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -97,7 +114,7 @@ def user_days(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
     A user's undated samples have no order. They give one row with a null day that is never idle.
     """
-    return idle_samples_by_threshold(log, {"idle_samples": rules.min_idle_run})
+    return checked_user_days(log, rules).drop("checksum")
 
 
 def with_idle_hours(days: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -116,69 +133,69 @@ def idle_runs(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     ``resumed_at`` is the active sample that follows on the same day, and ``confirmed_at`` the
     sample that made the run long enough.
     """
-
-    def run_within(gap: Column) -> Column:
-        return F.struct(
-            _time_at(gap.before + 1).alias("run_start"),
-            _time_at(gap.after - 1).alias("run_end"),
-            (gap.after - gap.before - 1).cast("long").alias("samples"),
-            _time_at(gap.after).alias("resumed_at"),
-            _time_at(gap.before + rules.min_idle_run).alias("confirmed_at"),
+    needed = rules.min_idle_run
+
+    def joined(parts: DataFrame, *group: str) -> DataFrame:
+        # A run remembers its first few times. Spark prunes that unless ``confirmed_at`` is used.
+        opening = F.slice(F.sort_array(F.flatten(F.collect_list("opening"))), 1, needed)
+        return parts.groupBy(*_USER_DAY, *group).agg(
+            F.min("run_start").alias("run_start"),
+            F.max("run_end").alias("run_end"),
+            F.sum("samples").alias("samples"),
+            F.min("resumed_at").alias("resumed_at"),
+            opening.alias("opening"),
         )
 
-    def ordinary(samples: DataFrame) -> DataFrame:
-        # A run fills the gap between the positions of two active samples or the ends of the day.
-        active = F.expr("array_compact(transform(marks, (mark, n) -> if(mark & 1 = 1, n, NULL)))")
-        gaps = F.arrays_zip(
-            F.array_prepend("active", -1).alias("before"),
-            F.array_append("active", F.size("marks")).alias("after"),
-        )
-        long_gaps = F.filter(gaps, lambda gap: gap.after - gap.before > rules.min_idle_run)
-        days = _packed_days(samples).withColumn("active", active)
-        return days.select("username", F.inline(F.transform(long_gaps, run_within)))
-
-    def crowded(samples: DataFrame) -> DataFrame:
-        runs = stretches(_points(samples), _USER_DAY, "is_active", min_samples=rules.min_idle_run)
-        return runs.where(~F.col("is_active")).select(
-            "username",
-            F.col("first_seen").alias("run_start"),
-            F.col("last_seen").alias("run_end"),
-            "samples",
-            F.col("next_seen").alias("resumed_at"),
-            "confirmed_at",
-        )
+    taken, quiet, opens_hour = F.col("datetime"), F.col("quiet"), F.col("earlier_mark").isNull()
+    length = F.col("tally") - or_zero("earlier_mark")
+    times = F.array_repeat(taken, F.least(quiet, F.lit(needed)).cast("int"))
+    in_runs = _tallied(dated(log)).where(opens_hour | (length > 0))
+    instants = in_runs.withColumns(
+        {
+            "run_start": F.when(quiet > 0, taken),
+            "run_end": F.when(quiet > 0, taken),
+            "samples": quiet,
+            "resumed_at": F.when(F.col("active") > 0, taken),
+            "opening": F.when(length - quiet < needed, times),
+        }
+    )
 
-    return by_crowding(dated(log), ordinary, crowded)
+    # Only an hour's first and last piece can go on in another hour. They share one lane per day,
+    # while the finished runs between them stay spread out by hour.
+    at_edge, is_long = opens_hour | F.col("resumed_at").isNull(), F.col("samples") >= needed
+    in_lane = Window.partitionBy(*_USER_DAY, "lane").orderBy("hour", "earlier_mark")
+    pieces = (
+        joined(instants, "hour", "earlier_mark")
+        .where(at_edge | is_long)
+        .withColumn("lane", F.when(~at_edge, F.col("hour")))
+        .withColumn("run", F.count("resumed_at").over(_earlier(in_lane)))
+    )
+    runs = joined(pieces, "lane", "run").where(is_long)
+    confirmed_at = F.get("opening", needed - 1).alias("confirmed_at")
+    return runs.select("username", "run_start", "run_end", "samples", "resumed_at", confirmed_at)
 
 
-def activity_sequences(log: DataFrame) -> DataFrame:
-    """``username, day, flags``: one character per sample in time order, '1' if it is active.
+def _flags_in_order(
+    log: DataFrame, repeat: Callable[[Column, Column], Column], join: Callable[[Column], Column]
+) -> DataFrame:
+    """Put each day's ``flags`` together hour by hour, so that only the flags meet in one place."""
 
-    A crowded day's text is built hour by hour, so only its own characters meet in one place. Use
-    :func:`flags_as_array` for a list of numbers.
-    """
+    def ordered_by(order: str) -> Column:
+        return join(F.sort_array(F.collect_list(F.struct(order, "flags")))["flags"]).alias("flags")
 
-    def ordinary(samples: DataFrame) -> DataFrame:
-        return _packed_days(samples).drop("marks")
-
-    def crowded(samples: DataFrame) -> DataFrame:
-        def joined(*order: str) -> Column:
-            pieces = F.sort_array(F.collect_list(F.struct(*order, "flags")))
-            return F.array_join(pieces["flags"], "").alias("flags")
-
-        digit = F.when(F.col("is_active"), "1").otherwise("0")
-        return (
-            _points(samples)
-            .withColumn("flags", F.repeat(digit, F.col("samples").cast("int")))
-            .groupBy(*_USER_DAY, F.hour("datetime").alias("hour"))
-            .agg(joined("datetime", "is_active"))
-            .groupBy(*_USER_DAY)
-            .agg(joined("hour"))
-        )
+    zeros, ones = (repeat(F.lit(n), F.col(c).cast("int")) for n, c in enumerate(["quiet", "active"]))
+    flagged = _instants(log).withColumn("flags", F.concat(zeros, ones))
+    hours = flagged.groupBy(*_USER_HOUR).agg(ordered_by("datetime"))
+    return hours.groupBy(*_USER_DAY).agg(ordered_by("hour"))
 
-    return by_crowding(log, ordinary, crowded)
+
+def activity_sequences(log: DataFrame) -> DataFrame:
+    """``username, day, flags``: one character per sample in time order, '1' if it is active."""
+    return _flags_in_order(
+        log, lambda flag, n: F.repeat(flag.cast("string"), n), lambda own: F.array_join(own, "")
+    )
 
 
-def flags_as_array(sequences: DataFrame) -> DataFrame:
-    """Turn the ``flags`` text of :func:`activity_sequences` into an array of 0 and 1."""
-    return sequences.withColumn("flags", F.split("flags", "").cast("array<int>"))
+def activity_arrays(log: DataFrame) -> DataFrame:
+    """``username, day, flags``: one number per sample in time order, 1 if it is active."""
+    return _flags_in_order(log, F.array_repeat, F.flatten)

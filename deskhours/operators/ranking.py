@@ -11,30 +11,38 @@ from deskhours.functions.arithmetic import floor_div
 from deskhours.operators.joins import join_null_safe
 
 
-def with_standing(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+def with_standing(
+    rows: DataFrame, groups: Sequence[str], value: str, band_width: float
+) -> DataFrame:
     """Add each row's standing in its group: ``peers``, ``below``, ``place`` and ``median``.
 
-    ``place`` is 1 plus the peers with a higher value, so ties share it. The windows run over a
-    histogram of the values instead of the rows. Use this for a non-null measure with a limited
-    range, such as seconds in a reporting period: the work of one task then does not grow with the
-    size of a group.
+    ``place`` is 1 plus the peers with a higher value, so ties share it. The distinct values of a
+    non-null measure are ranked within bands of ``band_width``, and the sizes of the lower bands are
+    added. So a window sees either one band's values or one row per band, never a whole group.
+    ``rows`` is read several times; store it first if it is costly.
     """
-    group = Window.partitionBy(*groups)
     below, tied, peers = F.col("below"), F.col("tied"), F.col("peers")
-
-    def value_at(position: Column) -> Column:
-        return F.max(F.when(below <= position, F.col(value))).over(group)
-
     histogram = (
         rows.groupBy(*groups, value)
         .agg(F.count("*").alias("tied"))
-        .withColumn("below", F.sum("tied").over(group.orderBy(value)) - tied)
-        .withColumn("peers", F.sum("tied").over(group))
-        .withColumns(
-            {
-                "place": peers - below - tied + 1,
-                "median": (value_at(floor_div(peers - 1, 2)) + value_at(floor_div(peers, 2))) / 2,
-            }
-        )
+        .withColumn("value_band", F.floor(F.col(value) / band_width))
+    )
+    group = Window.partitionBy(*groups)
+    bands = (
+        histogram.groupBy(*groups, "value_band")
+        .agg(F.sum(tied).alias("size"))
+        .withColumn("lower", F.sum("size").over(group.orderBy("value_band")) - F.col("size"))
+        .withColumn("peers", F.sum("size").over(group))
+    )
+    in_band = F.sum(tied).over(Window.partitionBy(*groups, "value_band").orderBy(value)) - tied
+    ranked = join_null_safe(histogram, bands, [*groups, "value_band"]).select(
+        *groups, value, tied, peers, (F.col("lower") + in_band).alias("below")
     )
-    return join_null_safe(rows, histogram.drop("tied"), [*groups, value])
+
+    def value_at(position: Column) -> Column:
+        return F.max(F.when(below <= position, F.col(value)))
+
+    median = (value_at(floor_div(peers - 1, 2)) + value_at(floor_div(peers, 2))) / 2
+    ranked = join_null_safe(ranked, ranked.groupBy(*groups).agg(median.alias("median")), groups)
+    ranked = ranked.withColumn("place", peers - below - tied + 1).drop("tied")
+    return join_null_safe(rows, ranked, [*groups, value])

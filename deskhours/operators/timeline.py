@@ -23,10 +23,15 @@ def running_count(condition: Column, window: WindowSpec) -> Column:
     return F.count_if(condition).over(window.rowsBetween(Window.unboundedPreceding, 0))
 
 
-def occupied_slots(rows: DataFrame, keys: Sequence[str], seconds: int) -> DataFrame:
-    """``keys, slot, first_seen, last_seen`` for each clock slot in which a key has samples."""
+def occupied_slots(
+    rows: DataFrame, keys: Sequence[str], seconds: int, *further: Column
+) -> DataFrame:
+    """``keys, slot, first_seen, last_seen`` for each clock slot in which a key has samples.
+
+    ``further`` aggregates of the slot's samples are computed in the same pass.
+    """
     return rows.groupBy(*keys, clock.slot_of("datetime", seconds).alias("slot")).agg(
-        F.min("datetime").alias("first_seen"), F.max("datetime").alias("last_seen")
+        F.min("datetime").alias("first_seen"), F.max("datetime").alias("last_seen"), *further
     )
 
 
@@ -61,24 +66,18 @@ def pauses(
 
 
 def stretches(
-    points: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    *,
-    min_samples: int = 1,
-    break_seconds: int | None = None,
+    points: DataFrame, keys: Sequence[str], value: str, *, break_seconds: int | None = None
 ) -> DataFrame:
     """Maximal series of a key's points that share one value.
 
     Args:
         points: one row per ``keys, datetime, value``, with a non-null time and value, and the
             number of ``samples`` it stands for. Points at the same time are ordered by value.
-        min_samples: shorter stretches are left out.
         break_seconds: a pause at least this long, at full precision, also ends a stretch.
 
     Returns:
-        ``keys, value, first_seen, last_seen, samples``, then ``next_seen``, the start of the
-        following stretch, and ``confirmed_at``, the time of sample number ``min_samples``.
+        ``keys, value, first_seen, last_seen, samples`` and ``next_seen``, the start of the
+        following stretch.
     """
 
     def continues(window: WindowSpec) -> Column:
@@ -89,21 +88,14 @@ def stretches(
         return F.coalesce(same, F.lit(False))
 
     def merged(parts: DataFrame, *group: str) -> DataFrame:
-        opening = F.slice(F.sort_array(F.flatten(F.collect_list("opening"))), 1, min_samples)
         return parts.groupBy(*keys, *group, value).agg(
             F.min("first_seen").alias("first_seen"),
             F.max("last_seen").alias("last_seen"),
             F.sum("samples").alias("samples"),
             F.max_by("next_seen", "last_seen").alias("next_seen"),
-            opening.alias("opening"),
         )
 
-    # Within each clock hour, join points into pieces that remember their first few times. Spark
-    # prunes that memory from the plan unless ``confirmed_at`` is used.
     in_hour = Window.partitionBy(*keys, "hour").orderBy("first_seen", value)
-    in_piece = Window.partitionBy(*keys, "hour", "piece").orderBy("first_seen")
-    earlier = F.sum("samples").over(in_piece) - F.col("samples")
-    times = F.array_repeat("first_seen", F.least("samples", F.lit(min_samples)).cast("int"))
     numbered = (
         points.select(
             *keys,
@@ -117,7 +109,6 @@ def stretches(
             {"continues": continues(in_hour), "next_seen": F.lead("first_seen").over(in_hour)}
         )
         .withColumn("piece", running_count(~F.col("continues"), in_hour))
-        .withColumn("opening", F.when(earlier < min_samples, times))
     )
 
     # Only the first and last piece of an hour can go on in another hour. They share one lane per
@@ -126,7 +117,6 @@ def stretches(
     in_lane = Window.partitionBy(*keys, "lane").orderBy("hour", "piece")
     linked = (
         merged(numbered, "hour", "piece")
-        .where(at_edge | (F.col("samples") >= min_samples))
         .withColumn("lane", F.when(~at_edge, F.col("hour")))
         .withColumns(
             {
@@ -136,9 +126,4 @@ def stretches(
         )
         .withColumn("stretch", running_count(~F.col("continues"), in_lane))
     )
-    return (
-        merged(linked, "lane", "stretch")
-        .where(F.col("samples") >= min_samples)
-        .withColumn("confirmed_at", F.get("opening", min_samples - 1))
-        .drop("lane", "stretch", "opening")
-    )
+    return merged(linked, "lane", "stretch").drop("lane", "stretch")

@@ -81,7 +81,7 @@ FROM ({ACTIVITY_FLAG_SQL}) GROUP BY ALL
 
 def activity_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user-day's activity flags in time order as an array, for further computation."""
-    return idle.flags_as_array(daily_activity_sequence(spark, data_dir))
+    return idle.activity_arrays(activity_log(spark, data_dir))
 
 
 ACTIVITY_SEQUENCE_SQL = f"""

@@ -11,7 +11,6 @@ import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from deskhours.operators import crowding
 from deskhours.sources.tables import CORRECTION_SCHEMA, SAMPLE_SCHEMA
 
 CSV_HEADER = ",".join(
@@ -43,13 +42,6 @@ def correction(number, issued, user, taken, keyboard=None, delete=False):
     return (number, at(issued), user, "ws", at(taken), delete, keyboard, None)
 
 
-def with_limit(spark, samples):
-    """A session of its own, in which a user-day is crowded above so many samples."""
-    session = spark.newSession()
-    session.conf.set(crowding.LIMIT_SETTING, samples)
-    return session
-
-
 def frame(spark, rows, schema):
     """Rows as a DataFrame, handed over through Arrow so that no Python worker has to start."""
     schema = StructType.fromDDL(schema)

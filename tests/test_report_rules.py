@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from deskhours import Rules
 from deskhours.operators import activity, hours, idle, lateness, leave, reports
-from tests.support import at, by_user, frame, log_of, rows_of, sample, series, with_limit
+from tests.support import at, by_user, frame, log_of, rows_of, sample, series
 
 ONE_DAY = Rules(days=1)
-BOTH_ROUTES = [pytest.param(1000, id="ordinary"), pytest.param(0, id="crowded")]
 
 
 def test_edge_cases_of_all_reports(spark):
@@ -52,9 +51,8 @@ def test_edge_cases_of_all_reports(spark):
     }
 
 
-@pytest.mark.parametrize("limit", BOTH_ROUTES)
 @pytest.mark.parametrize("minutes_apart", [1, 25, 130])
-def test_every_short_sequence_against_a_regular_expression(spark, minutes_apart, limit):
+def test_every_short_sequence_against_a_regular_expression(spark, minutes_apart):
     """The spacing decides whether runs lie within an hour, cross some or skip whole ones."""
     patterns = ["".join(p) for n in range(1, 11) for p in itertools.product("01", repeat=n)]
 
@@ -63,7 +61,7 @@ def test_every_short_sequence_against_a_regular_expression(spark, minutes_apart,
 
     rows = [sample(p, moment(n), float(flag)) for p in patterns for n, flag in enumerate(p)]
     random.Random(1).shuffle(rows)
-    log, rules = log_of(with_limit(spark, limit), rows).repartition(5), Rules(min_idle_run=3)
+    log, rules = log_of(spark, rows).repartition(5), Rules(min_idle_run=3)
     runs = [(p, run) for p in patterns for run in re.finditer("0{3,}", p)]
 
     assert by_user(idle.user_days(log, rules).select("username", "idle_samples")) == {
@@ -83,13 +81,12 @@ def test_every_short_sequence_against_a_regular_expression(spark, minutes_apart,
     assert all(row.username == row.flags for row in idle.activity_sequences(log).collect())
 
 
-@pytest.mark.parametrize("limit", BOTH_ROUTES)
-def test_inactive_samples_come_first_on_ties_and_repeats_count(spark, limit):
+def test_inactive_samples_come_first_on_ties_and_repeats_count(spark):
     rows = [sample("ann", "2024-01-01 09:00"), *[sample("ann", "2024-01-01 09:00", 0.0)] * 6]
-    log = log_of(with_limit(spark, limit), [*rows, *series("ann", "2024-01-01 09:05", "00000")])
+    log = log_of(spark, [*rows, *series("ann", "2024-01-01 09:05", "00000")])
 
     assert idle.user_days(log).first().idle_samples == 6
-    sequence = idle.flags_as_array(idle.activity_sequences(log)).first()
+    sequence = idle.activity_arrays(log).first()
     assert sequence.flags == [0] * 6 + [1] + [0] * 5
 
 
