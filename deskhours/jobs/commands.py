@@ -65,7 +65,7 @@ def deduplicate(spark: SparkSession, settings: Settings) -> None:
     path = _output_path(spark, settings, "deduplication.path")
     quarantine_path = _output_path(spark, settings, "deduplication.quarantine")
     folders.require_apart(spark, path, quarantine_path)
-    upkeep.deduplicate_log(configured_log(spark, settings), path, quarantine_path)
+    upkeep.deduplicate_log(configured_rows(spark, settings), path, quarantine_path)
 
 
 def apply_corrections(spark: SparkSession, settings: Settings) -> None:
@@ -97,6 +97,15 @@ def retention(spark: SparkSession, settings: Settings) -> None:
     )
 
 
+def expire(spark: SparkSession, settings: Settings) -> None:
+    """Move the expired samples of a stored log into hourly summaries, touching no other day."""
+    upkeep.expire_in_place(
+        DayTable(spark, settings.require("log.path")),
+        DayTable(spark, settings.require("retention.hourly")),
+        settings.require("retention.cutoff", datetime.fromisoformat),
+    )
+
+
 def person_mapping(spark: SparkSession, settings: Settings) -> None:
     """Write which person each login belongs to."""
     registers.write_person_mapping(
@@ -149,6 +158,7 @@ COMMANDS: dict[str, Callable[[SparkSession, Settings], DataFrame | None]] = {
     "apply-corrections": apply_corrections,
     "backfill": backfill,
     "retention": retention,
+    "expire": expire,
     "person-mapping": person_mapping,
     "workstation-history": workstation_history,
     "attendance-register": attendance_register,

@@ -14,7 +14,7 @@ from deskhours.operators.joins import join_null_safe
 from deskhours.rules import DEFAULT_RULES, Rules
 from deskhours.sources.day_table import DayTable, days_in, is_among
 from deskhours.sources.stored_log import live_samples
-from deskhours.workspace import materialize
+from deskhours.workspace import materialize, scratch
 
 _USER_DAY = ["username", "day"]
 
@@ -28,8 +28,9 @@ def backfill_weeks(
 ) -> DayTable:
     """Write the reports of each week to a history table partitioned by ``week_start``.
 
-    Any day of a week stands for that week, and without bounds all weeks are written. Only weeks
-    for which the log has samples are replaced, so the history outlives the raw log's retention.
+    Any day of a week stands for that week, and without bounds all weeks are written. A week that
+    is named, or follows ``first_week``, is emptied if the log has no samples for it any more.
+    Earlier weeks without samples stay, so the history outlives the raw log's retention.
     """
     if first_week and last_week and first_week > last_week:
         raise ValueError(f"the first week {first_week} is after the last week {last_week}")
@@ -38,7 +39,10 @@ def backfill_weeks(
     log = activity_log(within_days(log, monday, sunday))
     days = materialize(idle.user_days(dated(log), rules), "user-days")
     history = DayTable(log.sparkSession, path, day_column="week_start")
-    history.replace_days(reports.weekly_figures(days, rules))
+    named_from = monday or (sunday and sunday - timedelta(days=6))
+    stored = days_in(history.read(), "week_start") if named_from and history.exists() else []
+    named = [week for week in stored if named_from <= week <= (sunday or date.max)]
+    history.revise(reports.weekly_figures(days, rules), covering=named)
     return history
 
 
@@ -51,34 +55,41 @@ def load_daily_summary(
 ) -> DayTable:
     """Bring the user-day table up to the samples received by ``up_to``.
 
-    The batch is whatever arrived since the last load. A late sample can lengthen, create or split
-    an idle run, so each user-day that the batch touches is computed anew from its samples; all
-    others are left as they are. The load position is stored together with the rows, so a repeated
-    or interrupted load is harmless.
+    The batch is whatever arrived at or after the end of the last load, which may have stopped
+    between two rows of the same time. A late sample can lengthen, create or split an idle run, so
+    each user-day that the batch touches is computed anew from its samples. Only days that then
+    differ are rewritten, together with the load position, so a repeated or interrupted load is
+    harmless.
 
     Args:
         log: the samples, and for a stored log also the marks that deleted samples leave.
         arrivals: a part of the log that holds at least the batch, such as the latest deliveries.
-            With it, only the touched days of a stored log are read. Without, the whole log is
-            searched for the batch.
+            Each of its rows touches its user-day, and only those days of a stored log are read.
+            Without it, the whole log is searched for the batch.
     """
     summary = DayTable(log.sparkSession, path)
+    recorded = summary.progress().get("loaded_up_to")
+    loaded = recorded and datetime.fromisoformat(recorded)
+    up_to = max(up_to, loaded or up_to)
     known = activity_log(with_stored_day(live_samples(log)), keep=["day", "received_at"])
     has_arrived = F.col("received_at") <= clock.wall_time(up_to)
     known = dated(known).where(has_arrived)
     progress = {"loaded_up_to": up_to.isoformat()}
-    if "loaded_up_to" not in (recorded := summary.progress()):
+    if not loaded:
         summary.revise(idle.user_days(known, rules), progress)
         return summary
 
-    loaded = datetime.fromisoformat(recorded["loaded_up_to"])
-    if up_to <= loaded:
-        return summary
-    recent = with_stored_day(dated(log if arrivals is None else arrivals)).where(has_arrived)
-    batch = recent.where(F.col("received_at") > clock.wall_time(loaded))
-    touched = materialize(batch.select(*_USER_DAY).distinct(), "touched-user-days")
-    days = days_in(touched)
-    samples = join_null_safe(known.where(is_among("day", days)), touched, _USER_DAY, "semi")
-    untouched = join_null_safe(summary.read(days), touched, _USER_DAY, "anti")
-    summary.revise(untouched.unionByName(idle.user_days(samples, rules)), progress, covering=days)
+    if arrivals is None:
+        arrivals = log.where(F.col("received_at") >= clock.wall_time(loaded))
+    batch = with_stored_day(dated(arrivals)).where(has_arrived)
+    with scratch(log.sparkSession, "daily-summary") as keep:
+        touched = keep(batch.select(*_USER_DAY).distinct(), "touched")
+        days = days_in(touched)
+        samples = join_null_safe(known.where(is_among("day", days)), touched, _USER_DAY, "semi")
+        new = keep(idle.user_days(samples, rules), "user-days")
+        old = join_null_safe(summary.read(days), touched, _USER_DAY, "semi")
+        changed = days_in(new.unionByName(old).groupBy(*new.columns).count().where("count = 1"))
+        untouched = join_null_safe(summary.read(changed), touched, _USER_DAY, "anti")
+        revised = untouched.unionByName(new.where(is_among("day", changed)))
+        summary.revise(revised, progress, covering=changed)
     return summary

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 from functools import partial
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from deskhours.functions import clock
 from deskhours.operators import revisions
-from deskhours.operators.activity import require_columns, with_activity_flag, with_day
+from deskhours.operators.activity import require_columns, with_activity_flag, with_day, within_days
 from deskhours.operators.revisions import SAMPLE_KEY
 from deskhours.sources import folders
 from deskhours.sources.day_table import DayTable, days_in
@@ -19,10 +20,13 @@ from deskhours.workspace import materialize
 
 
 def deduplicate_log(log: DataFrame, path: str, quarantine_path: str) -> DayTable:
-    """Write one version of each sample to ``path``, and the undated rows to the quarantine."""
+    """Write one version of each sample to ``path``, and the undated rows to the quarantine.
+
+    The log is shuffled once: each task of the aggregation writes its own share of every day.
+    """
     samples = revisions.deduplicate(log)
     log.where(F.col("datetime").isNull()).write.parquet(quarantine_path, "overwrite")
-    return store_log(samples, path, rebalance=True)
+    return store_log(samples, path)
 
 
 def _receipt(received_at: datetime | None) -> Column:
@@ -73,7 +77,7 @@ def enforce_retention(
     The summaries go to ``<folder>/hourly``, which is returned, and the rows to ``<folder>/log``.
     The inputs are only read, so a stop loses nothing and a rerun counts nothing twice. Once
     readers have moved to the new folder, the owner of the old log can drop it. For the next
-    cutoff, pass both outputs as the inputs.
+    cutoff, pass both outputs as the inputs, or to :func:`expire_in_place`, which copies nothing.
     """
     has_expired = F.col("datetime") < clock.wall_time(cutoff)
     folders.require_apart(spark, log_path, folder)
@@ -88,3 +92,39 @@ def enforce_retention(
     retained = log.where(F.col("datetime").isNull() | ~has_expired)
     DayTable(spark, f"{folder}/log").replace(with_day(retained), rebalance=False)
     return hourly
+
+
+def _drop_summarised(log: DayTable, hourly: DayTable) -> None:
+    """Take out of the log what the last expiry added to the summaries, unless that is done."""
+    expiry = hourly.progress().get("expiry")
+    if expiry and expiry != log.progress().get("expiry"):
+        cutoff = datetime.fromisoformat(expiry["cutoff"])
+        days = days_in(_before(log, cutoff))
+        retained = log.read(days).where(F.col("datetime") >= clock.wall_time(cutoff))
+        log.revise(retained, {"expiry": expiry}, covering=days, rebalance=False)
+
+
+def _before(log: DayTable, cutoff: datetime) -> DataFrame:
+    old_days = within_days(log.read(), None, cutoff.date())
+    return old_days.where(F.col("datetime") < clock.wall_time(cutoff))
+
+
+def expire_in_place(log: DayTable, hourly: DayTable, cutoff: datetime) -> None:
+    """Move a stored log's samples before ``cutoff`` into hourly summaries.
+
+    Only the expired days are read and rewritten. The summaries are committed first, with a note of
+    this expiry; a run that finds the log behind that note first finishes it. So a stop loses
+    nothing, and a rerun counts nothing twice.
+    """
+
+    def by_day(summaries: DataFrame) -> DataFrame:
+        return summaries.withColumn("day", clock.day_of("hour_start"))
+
+    folders.require_apart(log.spark, log.path, hourly.path)
+    _drop_summarised(log, hourly)
+    hourly.merge(
+        by_day(revisions.hourly_summary(live_samples(_before(log, cutoff)))),
+        lambda stored, added: by_day(revisions.add_hourly_summaries(stored, added)),
+        {"expiry": {"cutoff": cutoff.isoformat(), "run": uuid.uuid4().hex}},
+    )
+    _drop_summarised(log, hourly)

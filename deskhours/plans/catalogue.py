@@ -24,6 +24,7 @@ from deskhours.plans import (
 from deskhours.settings import names
 
 _PARSERS = {
+    str: str,
     int: int,
     float: float,
     date: date.fromisoformat,

@@ -110,14 +110,14 @@ def latest_versions(log: str = "activity_samples") -> str:
     )"""
 
 
-def corrected(log: str = "activity_samples") -> str:
+def corrected(log: str = "activity_samples", corrections: str = "sample_corrections") -> str:
     """The log with the last correction of each sample applied."""
     return f"""(
         SELECT datetime, username, workstation, keyboard, mouse, false AS corrected
-        FROM {log} ANTI JOIN sample_corrections USING (username, workstation, datetime)
+        FROM {log} ANTI JOIN {corrections} USING (username, workstation, datetime)
         UNION ALL
         SELECT datetime, username, workstation, keyboard, mouse, true
-        FROM sample_corrections
+        FROM {corrections}
         QUALIFY row_number() OVER (
             PARTITION BY username, workstation, datetime ORDER BY issued_at DESC, correction_id DESC
         ) = 1 AND NOT is_delete

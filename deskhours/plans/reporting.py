@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskhours.analyses import quality
@@ -132,25 +132,36 @@ def cleaned_log_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CLEANED_LOG_REPORTS_SQL = f"""
 WITH believable AS (FROM activity_samples WHERE received_at <= datetime + INTERVAL 365 DAY),
-latest AS {sql.latest_versions("believable")}
+removed AS (FROM activity_samples WHERE received_at > datetime + INTERVAL 365 DAY),
+changes AS (FROM sample_corrections ANTI JOIN removed USING (username, workstation, datetime)),
+latest AS {sql.latest_versions("believable")},
+cleaned AS (
+    SELECT datetime, username, keyboard, mouse FROM {sql.corrected("latest", "changes")}
+    UNION ALL
+    SELECT datetime, username, keyboard, mouse FROM activity_samples WHERE datetime IS NULL
+)
 SELECT username, idle_hours, total_hours, average_hours, late_count, average_late_hours, leave_count
-FROM {sql.figures(sql.user_days(sql.corrected("latest")))}
+FROM {sql.figures(sql.user_days("cleaned"))}
 """
 
 
-def event_log_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hours reports on another system's sparse events, with mapped columns and other rules."""
-
-    def value_of(event_type: str) -> Column:
-        return F.when(F.col("event_type") == event_type, F.col("value")).otherwise(0)
-
-    mapping = {
-        "datetime": "ts",
-        "username": "user_id",
-        "keyboard": value_of("signup"),
-        "mouse": value_of("click"),
-    }
-    rules = Rules(min_idle_run=2, days=30)
+def event_log_reports(
+    spark: SparkSession,
+    data_dir: str,
+    time: str = "ts",
+    user: str = "user_id",
+    keyboard: str = "if(event_type = 'signup', value, 0)",
+    mouse: str = "if(event_type = 'click', value, 0)",
+    min_idle_run: int = 2,
+    days: int = 30,
+) -> DataFrame:
+    """The hours reports on another system's sparse events, with mapped columns and other rules.
+
+    ``time``, ``user``, ``keyboard`` and ``mouse`` are columns of the events, or SQL over them.
+    """
+    sources = {"datetime": time, "username": user, "keyboard": keyboard, "mouse": mouse}
+    mapping = {name: F.expr(source) for name, source in sources.items()}
+    rules = Rules(min_idle_run=min_idle_run, days=days)
     log = activity.dated(activity.activity_log(tables.events(spark, data_dir), mapping))
     return reports.hours_figures(idle.user_days(log, rules), rules)
 

@@ -14,6 +14,8 @@ from deskhours.functions import clock
 from deskhours.sources import folders
 from deskhours.workspace import cached, store
 
+_ROWS_PER_FILE = 20_000_000
+
 
 def days_in(rows: DataFrame, column: str = "day") -> list[date | None]:
     """The distinct dates of some rows. The calendar bounds their number, not the data."""
@@ -34,8 +36,8 @@ class DayTable:
 
     Spark replaces partitions one after another. Rows derived from the table itself would be lost
     or applied twice if that stopped halfway, so :meth:`revise` first stores them aside and notes
-    that they are due. Whoever opens the table next finishes the move. The copy stays in
-    ``_staged`` until the next revision replaces it.
+    that they are due. Whoever opens the table next finishes the move: new days are renamed into
+    place, and Spark overwrites the others. Their copy stays in ``_staged`` until the next revision.
     """
 
     def __init__(self, spark: SparkSession, path: str, day_column: str = "day") -> None:
@@ -96,8 +98,9 @@ class DayTable:
         The days of ``covering`` are replaced too, even if ``rows`` has nothing for them.
         """
         progress = {**self.progress(), **(progress or {})}
-        staged = store(self._rebalanced(rows) if rebalance else rows, self._staged_path)
-        emptied = set(covering) - set(days_in(staged, self.day_column)) if covering else ()
+        self._write(self._rebalanced(rows) if rebalance else rows, "static", self._staged_path)
+        staged = self._day_folders(self._staged_path)
+        emptied = {day for day in covering if f"{self.day_column}={day}" not in staged}
         note = {
             "schema": rows.schema.jsonValue(),
             "progress": progress,
@@ -127,8 +130,12 @@ class DayTable:
         note = folders.read_note(self.spark, self._note_path)
         if note.pop("staged", False):
             schema = StructType.fromJson(note["schema"])
+            due, present = self._day_folders(self._staged_path), self._day_folders(self.path)
+            for name in due - present:
+                folders.move(self.spark, f"{self._staged_path}/{name}", f"{self.path}/{name}")
             staged = self.spark.read.schema(schema).parquet(self._staged_path)
-            self._write(staged, "dynamic")
+            if due & present:
+                self._write(staged, "dynamic")
             for day in note.pop("emptied"):
                 store(staged.drop(self.day_column).limit(0), f"{self.path}/{self.day_column}={day}")
             folders.write_note(self.spark, self._note_path, note)
@@ -137,6 +144,11 @@ class DayTable:
     def _rebalanced(self, rows: DataFrame) -> DataFrame:
         return rows.hint("rebalance", self.day_column)
 
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy(self.day_column).parquet(self.path)
+    def _day_folders(self, path: str) -> set[str]:
+        names = folders.names_in(self.spark, path)
+        return {name for name in names if name.startswith(f"{self.day_column}=")}
+
+    def _write(self, rows: DataFrame, overwrite_mode: str, path: str | None = None) -> None:
+        options = {"partitionOverwriteMode": overwrite_mode, "maxRecordsPerFile": _ROWS_PER_FILE}
+        writer = rows.write.mode("overwrite").options(**options)
+        writer.partitionBy(self.day_column).parquet(path or self.path)
