@@ -1,6 +1,7 @@
 """The streaming jobs, each replayed over the log of a data folder in its order of receipt.
 
-The number of ``batches`` changes how the log is cut up, never the result.
+``batches`` is the least number of batches; a large log gets more, so that none grows with the log.
+How the log is cut up never changes the result.
 """
 
 from __future__ import annotations

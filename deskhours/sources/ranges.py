@@ -6,6 +6,7 @@ last range. The cuts are therefore placed by the number of rows on each day.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -26,8 +27,11 @@ def even_cuts(days: Sequence[tuple[datetime, datetime, int]], parts: int) -> lis
     return sorted(set(cuts))
 
 
-def load_ends(log: DataFrame, loads: int) -> list[datetime]:
-    """The times of receipt at which ``loads`` loads of about equal size end; the last takes all."""
+def load_ends(log: DataFrame, loads: int, load_rows: float = math.inf) -> list[datetime]:
+    """The times of receipt at which ``loads`` loads of about equal size end; the last takes all.
+
+    There are more loads if they would otherwise have over ``load_rows`` rows on average.
+    """
     if loads < 1:
         raise ValueError(f"loads must be at least 1, not {loads}")
     per_day = log.groupBy(clock.day_of("received_at").alias("day")).agg(
@@ -37,4 +41,5 @@ def load_ends(log: DataFrame, loads: int) -> list[datetime]:
     if not days:
         return [datetime.min]
     _, latest, _ = days[-1]
+    loads = max(loads, math.ceil(sum(rows for _, _, rows in days) / load_rows))
     return [*even_cuts(days, loads), latest]

@@ -13,15 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskhours.functions import clock, measures
-from deskhours.operators import hours, lateness, reports
+from deskhours.operators import hours
 from deskhours.operators.activity import dated
 from deskhours.rules import DEFAULT_RULES, Rules
 from deskhours.sources import csv_log
-from deskhours.sources.day_table import DayTable
+from deskhours.sources.day_table import DayTable, days_in
 from deskhours.streaming import feeds
 from deskhours.streaming.job import Flow, StreamJob, latest_receipt
-from deskhours.streaming.stores import BatchTable, read_or_empty
-from deskhours.workspace import store
+from deskhours.streaming.stores import BatchTable, LiveTable, read_or_empty
+from deskhours.workspace import scratch
 
 
 class AttendanceBoard(StreamJob):
@@ -64,31 +64,60 @@ class AttendanceBoard(StreamJob):
 
 
 class CsvLateness(StreamJob):
-    """Keeps the late-arrival and leave figures current as CSV files come in, in any order."""
+    """Keeps the late-arrival and leave figures current as CSV files come in, in any order.
+
+    A batch reads the stored logins of only the days it touches, and adds what it changes about
+    them to each user's totals.
+    """
 
     _SCHEMA = "username string, attended_days long, late_count long, leave_count long"
 
-    def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        rules: Rules = DEFAULT_RULES,
+        layout: csv_log.CsvLayout = csv_log.AGENT_LAYOUT,
+    ) -> None:
         super().__init__(spark, folder)
-        self.rules = rules
+        self.rules, self.layout = rules, layout
         self.logins = DayTable(spark, f"{self.folder}/logins")
-        self.report_path = f"{self.folder}/report"
+        self.report = LiveTable(spark, f"{self.folder}/report", self._SCHEMA)
 
     def flows(self, csv_feed: DataFrame) -> list[Flow]:
-        return [Flow("report", csv_log.sightings(csv_feed), self._refresh)]
+        return [Flow("report", csv_feed, self._refresh)]
 
     def _refresh(self, batch: DataFrame, batch_id: int) -> None:
-        def earliest(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            both = stored.unionByName(changes)
-            return both.groupBy("username", "day").agg(F.min("login").alias("login"))
-
-        self.logins.merge(lateness.daily_first_login(batch), earliest, {"batch": batch_id})
-        # A new date changes everybody's leave, so the report is rewritten whole.
-        figures = reports.attendance_figures(self.logins.read(), self.rules)
-        store(figures.drop("average_late_hours"), self.report_path)
+        with scratch(self.spark, "csv-batch") as keep:
+            changes = csv_log.first_logins(batch, self.layout, keep)
+            old = self.logins.read(days_in(changes)) if self.logins.exists() else changes.limit(0)
+            both = old.unionByName(changes).groupBy("username", "day")
+            new = both.agg(F.min("login").alias("login"))
+            # The report goes first: if the batch is repeated, the old logins may be gone.
+            if batch_id > self.report.progress().get("batch", -1):
+                self._update_report(old, new, batch_id)
+            self.logins.revise(new)
+
+    def _update_report(self, old: DataFrame, new: DataFrame, batch_id: int) -> None:
+        def counted(logins: DataFrame, sign: int) -> DataFrame:
+            facts = F.col("day").isNotNull(), measures.is_late(measures.shift_entry(self.rules))
+            return logins.select("username", *(fact.cast("long") * sign for fact in facts))
+
+        new_dates = {*days_in(new)} - {*days_in(old), None}
+        working_days = self.report.progress().get("working_days", 0) + len(new_dates)
+        totals = (
+            self.report.read()
+            .drop("leave_count")
+            .union(counted(new, 1))
+            .union(counted(old, -1))
+            .groupBy("username")
+            .agg(*(F.sum(name).alias(name) for name in ("attended_days", "late_count")))
+            .withColumn("leave_count", working_days - F.col("attended_days"))
+        )
+        self.report.replace(totals, batch=batch_id, working_days=working_days)
 
     def result(self) -> DataFrame:
-        return read_or_empty(self.spark, self.report_path, self._SCHEMA)
+        return self.report.read()
 
 
 class NoShows(StreamJob):

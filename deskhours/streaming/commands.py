@@ -41,12 +41,12 @@ def _job(spark: SparkSession, kind: type[StreamJob], settings: Settings) -> Stre
 
 
 def _feeds(spark: SparkSession, kind: type[StreamJob], settings: Settings) -> list[DataFrame]:
-    files = settings.get("stream.files_per_batch", parse=int)
+    size = settings.get("stream.batch_bytes", feeds.BATCH_BYTES, int)
     if kind is CsvLateness:
-        return [feeds.csv_rows(spark, settings.require("csv.path"), files)]
-    samples = feeds.samples(spark, settings.require("stream.samples"), files)
+        return [feeds.csv_lines(spark, settings.require("csv.path"), size)]
+    samples = feeds.samples(spark, settings.require("stream.samples"), size)
     if kind is CorrectionMatching:
-        return [samples, feeds.corrections(spark, settings.require("stream.corrections"), files)]
+        return [samples, feeds.corrections(spark, settings.require("stream.corrections"), size)]
     return [samples]
 
 

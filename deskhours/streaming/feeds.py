@@ -10,31 +10,31 @@ from deskhours.functions import clock
 from deskhours.sources import csv_log
 from deskhours.sources.tables import CORRECTION_SCHEMA, SAMPLE_SCHEMA
 
+BATCH_BYTES = 1 << 30
 
-def _new_files(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+
+def _new_files(spark: SparkSession, batch_bytes: int | None) -> DataStreamReader:
+    """A batch takes the oldest files up to ``batch_bytes``, but at least one; None takes all."""
     reader = spark.readStream.option("recursiveFileLookup", True)
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    return reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader
 
 
-def samples(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def samples(spark: SparkSession, folder: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
     """The samples in the Parquet files that appear under a folder."""
-    return _new_files(spark, files_per_batch).schema(SAMPLE_SCHEMA).parquet(folder)
+    return _new_files(spark, batch_bytes).schema(SAMPLE_SCHEMA).parquet(folder)
 
 
-def corrections(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def corrections(
+    spark: SparkSession, folder: str, batch_bytes: int | None = BATCH_BYTES
+) -> DataFrame:
     """The corrections in the Parquet files that appear under a folder."""
-    return _new_files(spark, files_per_batch).schema(CORRECTION_SCHEMA).parquet(folder)
+    return _new_files(spark, batch_bytes).schema(CORRECTION_SCHEMA).parquet(folder)
 
 
-def csv_rows(
-    spark: SparkSession,
-    folder: str,
-    files_per_batch: int | None = None,
-    layout: csv_log.CsvLayout = csv_log.AGENT_LAYOUT,
-) -> DataFrame:
-    """The rows of the CSV files that appear under a folder, however old the files are."""
-    reader = _new_files(spark, files_per_batch).option("maxFileAge", "36500d")
-    return reader.options(**csv_log.READER_OPTIONS).schema(layout.schema()).csv(folder)
+def csv_lines(spark: SparkSession, folder: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
+    """The lines of the CSV files that appear under a folder, however old the files are."""
+    reader = _new_files(spark, batch_bytes).option("maxFileAge", "36500d")
+    return csv_log.with_file(reader.text(folder))
 
 
 def came_in_time(max_delay_seconds: int) -> Column:

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskhours.functions import clock
 from deskhours.operators.activity import with_day
 from deskhours.operators.revisions import SAMPLE_KEY
-from deskhours.sources.day_table import DayTable
+from deskhours.sources.day_table import DayTable, days_in, is_among
 from deskhours.sources.tables import SAMPLE_SCHEMA
 from deskhours.streaming import feeds
-from deskhours.streaming.job import Flow, StreamJob
-from deskhours.streaming.stores import BatchTable, read_or_empty
+from deskhours.streaming.job import Flow, StreamJob, latest_receipt
+from deskhours.streaming.stores import BatchTable, Carry, read_or_empty
+from deskhours.workspace import cached
 
 
 class SampleIngest(StreamJob):
@@ -61,63 +64,73 @@ class SampleIngest(StreamJob):
 class CorrectionMatching(StreamJob):
     """Counts for each correction the samples it hits within ``reach_hours`` of being issued.
 
-    A correction is stored as soon as it arrives and its count rises as samples match. The join
-    forgets rows on both sides once the other feed is out of their reach.
-
-    The copies of one sample are spread at random over ``salts`` shares, and each of the far fewer
-    corrections meets every share. That number must stay the same for the life of the job.
+    A join of the two streams would hold every sample for as long as the correction feed is quiet.
+    Instead the samples' keys go to a table by day of receipt, and a correction is looked up in the
+    days within its reach; older days are never read again. It is looked up anew whenever one of its
+    samples arrives, and forgotten once the sample feed has passed its reach.
     """
 
     SAMPLE_COLUMNS = (*SAMPLE_KEY, "received_at")
+    _KEY = "username string, workstation string, datetime timestamp_ntz"
+    _SEEN = f"{_KEY}, received_at timestamp_ntz, copies long, received_on date"
+    _WAITING = f"correction_id long, is_delete boolean, issued_at timestamp_ntz, {_KEY}"
     _SCHEMA = (
         "correction_id long, is_delete boolean, matched_samples long, "
         "first_received timestamp_ntz, day date"
     )
 
-    def __init__(
-        self, spark: SparkSession, folder: str, reach_hours: int = 72, salts: int = 16
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, reach_hours: int = 72) -> None:
         super().__init__(spark, folder)
-        self.reach_hours, self.salts = reach_hours, salts
+        self.reach = reach_hours * clock.HOUR
+        self.seen = BatchTable(spark, f"{self.folder}/seen", self._SEEN, ["received_on"])
+        self.waiting = Carry(spark, f"{self.folder}/waiting", self._WAITING)
         self.matches = DayTable(spark, f"{self.folder}/matches")
 
     def flows(self, sample_feed: DataFrame, correction_feed: DataFrame) -> list[Flow]:
-        samples = feeds.watermarked(sample_feed, "received_at", 0, "received").select(
-            *(F.col(name).alias(f"sample_{name}") for name in SAMPLE_KEY),
-            (F.rand() * self.salts).cast("int").alias("sample_salt"),
-            "received_at",
-            "received",
-        )
-        corrections = (
-            feeds.watermarked(correction_feed, "issued_at", 0, "issued")
-            .dropDuplicates(["correction_id", "issued"])
-            .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(self.salts - 1))))
-        )
-        reach = F.expr(f"INTERVAL {self.reach_hours:d} HOURS")
-        hits = [F.col(name) == F.col(f"sample_{name}") for name in (*SAMPLE_KEY, "salt")]
-        hits.append(F.col("received") >= F.col("issued") - reach)
-        hits.append(F.col("received") <= F.col("issued") + reach)
-        correction = ["correction_id", "is_delete", clock.day_of("issued_at").alias("day")]
-        matched = corrections.join(samples, hits).select(*correction, "received_at")
-        news = matched.unionByName(correction_feed.select(*correction), allowMissingColumns=True)
-        return [Flow("matches", news, self._add_up)]
-
-    def _add_up(self, news: DataFrame, batch_id: int) -> None:
-        def summed(rows: DataFrame) -> DataFrame:
-            return rows.groupBy("correction_id", "is_delete", "day").agg(
-                F.sum("matched_samples").alias("matched_samples"),
-                F.min("first_received").alias("first_received"),
+        samples = sample_feed.select(*self.SAMPLE_COLUMNS)
+        corrections = correction_feed.drop("keyboard", "mouse")
+        both = samples.unionByName(corrections, allowMissingColumns=True)
+        return [Flow("matches", both, self._match)]
+
+    def _match(self, batch: DataFrame, batch_id: int) -> None:
+        samples = batch.select(*self.SAMPLE_COLUMNS).dropna()
+        counted = samples.groupBy(*samples.columns).agg(F.count("*").alias("copies"))
+        self.seen.write(counted.withColumn("received_on", clock.day_of("received_at")), batch_id)
+
+        waiting = self.waiting.received(batch_id)
+        issued = batch.where(F.col("correction_id").isNotNull()).select(*waiting.columns)
+        reached = waiting.join(samples.select(*SAMPLE_KEY).distinct(), SAMPLE_KEY, "semi")
+        with cached(issued.unionByName(reached).distinct()) as due:
+            if not due.isEmpty():
+                self.matches.merge(self._look_up(due), self._fuller_counts)
+
+        now = clock.wall_time(latest_receipt(batch) or datetime.min)
+        in_reach = clock.plus_seconds("issued_at", self.reach) >= now
+        self.waiting.hand_on(waiting.union(issued).where(in_reach).distinct(), batch_id)
+
+    def _look_up(self, corrections: DataFrame) -> DataFrame:
+        opens, closes = (clock.plus_seconds("issued_at", n * self.reach) for n in (-1, 1))
+        dates = F.explode(F.sequence(clock.day_of(opens), clock.day_of(closes))).alias("day")
+        seen = self.seen.read().where(is_among("received_on", days_in(corrections.select(dates))))
+        hits = F.col("received_at").between(opens, closes)
+        return (
+            corrections.join(seen, SAMPLE_KEY)
+            .where(hits)
+            .unionByName(corrections.withColumn("copies", F.lit(0)), allowMissingColumns=True)
+            .groupBy("correction_id", "is_delete", clock.day_of("issued_at").alias("day"))
+            .agg(
+                F.sum("copies").alias("matched_samples"),
+                F.min("received_at").alias("first_received"),
             )
-
-        if batch_id <= self.matches.progress().get("batch", -1):
-            # Already stored, but the join must still see the batch to bring its state up to date.
-            news.write.format("noop").mode("append").save()
-            return
-        counted = news.withColumnRenamed("received_at", "first_received").withColumn(
-            "matched_samples", F.col("first_received").isNotNull().cast("long")
         )
-        self.matches.merge(
-            summed(counted), lambda old, new: summed(old.unionByName(new)), {"batch": batch_id}
+
+    @staticmethod
+    def _fuller_counts(stored: DataFrame, found: DataFrame) -> DataFrame:
+        """Every lookup counts from the start, so a repeated batch or delivery changes nothing."""
+        both = stored.unionByName(found).groupBy("correction_id", "is_delete", "day")
+        return both.agg(
+            F.max("matched_samples").alias("matched_samples"),
+            F.min("first_received").alias("first_received"),
         )
 
     def result(self) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from deskhours.sources import folders
+from deskhours.workspace import configured
 
 # Event times are wall-clock times read as UTC. In any other zone, adding days to one would be off
 # by an hour across a daylight-saving change.
@@ -21,6 +22,9 @@ _REQUIRED_SETTINGS = {
     "spark.sql.streaming.multipleWatermarkPolicy": "min",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+# Unless the session names a state store, state is kept on disk instead of on the heap.
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
@@ -64,7 +68,9 @@ class StreamJob(ABC):
         ``settings`` are Spark settings that hold for this job alone.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _session_settings(self.spark, {**(settings or {}), **_REQUIRED_SETTINGS}):
+        state_store = {_STATE_STORE: self.spark.conf.get(_STATE_STORE, _ROCKSDB)}
+        # A query copies the session's settings when it starts, so they can be put back at once.
+        with configured(self.spark, {**state_store, **(settings or {}), **_REQUIRED_SETTINGS}):
             return [
                 flow.stream.writeStream.outputMode(flow.output_mode)
                 .foreachBatch(flow.store_batch)
@@ -108,16 +114,3 @@ def stopping(queries: list[StreamingQuery]) -> Iterator[list[StreamingQuery]]:
     finally:
         for query in queries:
             query.stop()
-
-
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they can be put back at once."""
-    before = {key: spark.conf.get(key) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)

@@ -19,15 +19,20 @@ from deskhours.operators.joins import join_null_safe
 from deskhours.rules import DEFAULT_RULES, Rules
 from deskhours.streaming import feeds
 from deskhours.streaming.job import Flow, StreamJob, latest_receipt
-from deskhours.streaming.stores import BatchTable, Carry, read_or_empty
-from deskhours.workspace import cached, store
+from deskhours.streaming.stores import BatchTable, Carry, LiveTable
+from deskhours.workspace import cached
+
+
+def _as_of_one_batch(settled: BatchTable, still_open: LiveTable) -> DataFrame:
+    """Settled and open rows together, each once, even after a stop between writing the two."""
+    return settled.read(still_open.progress().get("batch", -1)).unionByName(still_open.read())
 
 
 class IdleAlerts(StreamJob):
     """Raises an alert when a user's inactive samples reach the idle threshold, and clears it.
 
     A sample may come ``max_delay_minutes`` late and change an alert until then. Such alerts are
-    kept in the folder ``open``, and move to ``settled`` when nothing can change them any more.
+    kept in the table ``open``, and move to ``settled`` when nothing can change them any more.
     """
 
     SAMPLE_COLUMNS = ("username", "datetime", "keyboard", "mouse", "received_at")
@@ -47,7 +52,7 @@ class IdleAlerts(StreamJob):
         super().__init__(spark, folder)
         self.max_delay, self.rules = max_delay_minutes * clock.MINUTE, rules
         self.settled = BatchTable(spark, f"{self.folder}/settled", self._SCHEMA)
-        self.open_path = f"{self.folder}/open"
+        self.open = LiveTable(spark, f"{self.folder}/open", self._SCHEMA)
         self.carry = Carry(spark, f"{self.folder}/carry", self._CARRIED)
 
     def flows(self, feed: DataFrame) -> list[Flow]:
@@ -70,7 +75,7 @@ class IdleAlerts(StreamJob):
         is_settled = was_cleared | (clock.day_of("idle_since") < clock.day_of(final_before))
         with cached(alerts):
             self.settled.write(alerts.where(is_settled), batch_id)
-            store(alerts.where(~is_settled), self.open_path)
+            self.open.replace(alerts.where(~is_settled), batch=batch_id)
         self.carry.hand_on(self._unsettled(known, final_before), batch_id)
 
     @staticmethod
@@ -89,8 +94,7 @@ class IdleAlerts(StreamJob):
         )
 
     def result(self) -> DataFrame:
-        unsettled = read_or_empty(self.spark, self.open_path, self._SCHEMA)
-        return self.settled.read().unionByName(unsettled)
+        return _as_of_one_batch(self.settled, self.open)
 
 
 class WorkstationSessions(StreamJob):
@@ -140,7 +144,7 @@ class SilentWorkstations(StreamJob):
     """Reports when a workstation delivers nothing for over ``silence_minutes``, and its return.
 
     Only each workstation's last sign of life is carried on. Silences that still last are kept in
-    the folder ``open``, and move to ``settled`` when the workstation is heard again.
+    the table ``open``, and move to ``settled`` when the workstation is heard again.
     """
 
     SAMPLE_COLUMNS = ("workstation", "received_at")
@@ -150,7 +154,7 @@ class SilentWorkstations(StreamJob):
         super().__init__(spark, folder)
         self.silence = silence_minutes * clock.MINUTE
         self.settled = BatchTable(spark, f"{self.folder}/settled", self._SCHEMA)
-        self.open_path = f"{self.folder}/open"
+        self.open = LiveTable(spark, f"{self.folder}/open", self._SCHEMA)
         self.carry = Carry(spark, f"{self.folder}/carry", self._SCHEMA)
 
     def flows(self, feed: DataFrame) -> list[Flow]:
@@ -171,8 +175,7 @@ class SilentWorkstations(StreamJob):
         named = pauses.where(F.col("workstation").isNotNull())
         overdue_from = clock.plus_seconds("last_heard", self.silence)
         self.settled.write(named.where(F.col("heard_again") > overdue_from), batch_id)
-        store(named.where(goes_on & (now > overdue_from)), self.open_path)
+        self.open.replace(named.where(goes_on & (now > overdue_from)), batch=batch_id)
 
     def result(self) -> DataFrame:
-        ongoing = read_or_empty(self.spark, self.open_path, self._SCHEMA)
-        return self.settled.read().unionByName(ongoing)
+        return _as_of_one_batch(self.settled, self.open)

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskhours.functions import clock
 from deskhours.sources import folders
 from deskhours.sources.ranges import load_ends
 from deskhours.streaming import feeds
 from deskhours.streaming.job import StreamJob
 from deskhours.workspace import new_folder
 
+BATCH_ROWS = 50_000_000
+
 
 def deliver(job: StreamJob, streams: Sequence[DataFrame], depots: Sequence[str]) -> DataFrame:
     """Move the folders in each ``<depot>/waiting`` to ``<depot>/inbox`` in turn, for a job.
@@ -28,21 +30,37 @@ def deliver(job: StreamJob, streams: Sequence[DataFrame], depots: Sequence[str])
         for depot in depots:
             if name in waiting[depot]:
                 folders.move(spark, f"{depot}/waiting/{name}", f"{depot}/inbox/{name}")
-        settings = {
-            "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-            # Each delivery flushes what the one before it finished; only the last needs a batch
-            # without data for that.
-            "spark.sql.streaming.noDataMicroBatches.enabled": str(name == deliveries[-1]),
-        }
-        job.run(*streams, settings=settings)
+        # Each delivery flushes what the one before it finished; only the last needs a batch
+        # without data for that.
+        flush = {"spark.sql.streaming.noDataMicroBatches.enabled": str(name == deliveries[-1])}
+        job.run(*streams, settings=flush)
     return job.result()
 
 
+def _cuts_before(moment: Column, cuts: Sequence[datetime]) -> Column:
+    """How many of the ordered cuts lie before a moment, by binary search."""
+    listed = F.split(F.lit(",".join(map(str, [*cuts, datetime.max]))), ",")
+    listed = listed.cast("array<timestamp_ntz>")
+    steps = F.lit([1 << bit for bit in range(len(cuts).bit_length(), -1, -1)])
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(listed, passed + step - 1) < moment, passed + step).otherwise(passed)
+
+    return F.aggregate(steps, F.lit(0), advance)
+
+
 def replay(
-    job: StreamJob, log: DataFrame, corrections: DataFrame | None = None, batches: int = 3
+    job: StreamJob,
+    log: DataFrame,
+    corrections: DataFrame | None = None,
+    batches: int = 3,
+    batch_rows: int = BATCH_ROWS,
 ) -> DataFrame:
-    """Feed a stored log, and corrections if the job takes them, in their order of arrival."""
-    cuts = load_ends(log, batches)[:-1]
+    """Feed a stored log, and corrections if the job takes them, in their order of arrival.
+
+    There are at least ``batches``, and as many more as it takes to keep each near ``batch_rows``.
+    """
+    cuts = load_ends(log, batches, batch_rows)[:-1]
     histories = [(log.select(*job.SAMPLE_COLUMNS), "received_at", feeds.samples)]
     if corrections is not None:
         histories.append((corrections, "issued_at", feeds.corrections))
@@ -50,11 +68,11 @@ def replay(
     streams, depots = [], []
     for rows, arrival, as_stream in histories:
         depot = new_folder(job.spark, "replay")
-        passed = ((F.col(arrival) > clock.wall_time(cut)).cast("int") for cut in cuts)
-        number = F.lpad(sum(passed, F.lit(0)).cast("string"), len(str(batches)), "0")
+        number = F.lpad(_cuts_before(F.col(arrival), cuts).cast("string"), len(str(len(cuts))), "0")
         numbered = rows.withColumn("delivery", number)
         numbered.write.partitionBy("delivery").parquet(f"{depot}/waiting")
         folders.make_folder(job.spark, f"{depot}/inbox")
-        streams.append(as_stream(job.spark, f"{depot}/inbox"))
+        # The files of one delivery are in no order of time, so they must make one batch.
+        streams.append(as_stream(job.spark, f"{depot}/inbox", batch_bytes=None))
         depots.append(depot)
     return deliver(job, streams, depots)

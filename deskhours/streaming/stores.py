@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,32 @@ class BatchTable:
         return rows.drop("batch")
 
 
+class LiveTable:
+    """A table that every batch replaces whole, without readers ever finding it empty or partial.
+
+    A new version goes into the one of two folders that is not in use. Only then does the note
+    ``current.json``, which also holds the writer's progress, point to it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+        self.spark, self.path, self.schema = spark, path, schema
+
+    def progress(self) -> dict[str, Any]:
+        """What was recorded with the current version."""
+        return folders.read_note(self.spark, f"{self.path}/current.json")
+
+    def read(self) -> DataFrame:
+        """The current version; no rows before the first."""
+        current = self.progress().get("folder")
+        paths = [f"{self.path}/{current}"] if current else []
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def replace(self, rows: DataFrame, **progress: Any) -> None:
+        spare = "even" if self.progress().get("folder") == "odd" else "odd"
+        store(rows, f"{self.path}/{spare}")
+        folders.write_note(self.spark, f"{self.path}/current.json", {**progress, "folder": spare})
+
+
 class Carry:
     """Rows that each batch hands to the next.
 

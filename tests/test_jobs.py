@@ -8,10 +8,12 @@ import pytest
 
 from deskhours.jobs import history, imports, upkeep
 from deskhours.jobs import reports as report_jobs
+from deskhours.jobs.commands import COMMANDS
 from deskhours.jobs.publishing import TARGETS, Publisher
 from deskhours.operators import idle, reports, revisions
 from deskhours.settings import Settings
 from deskhours.sources import csv_log, folders
+from deskhours.sources.database import Database
 from deskhours.sources.day_table import DayTable
 from deskhours.sources.stored_log import read_log, store_log
 from tests.support import (
@@ -93,6 +95,41 @@ def test_averages_refuse_an_idle_report_that_a_stop_left_unfinished(spark, with_
         report_jobs.publish_highest_average_hours(spark, with_log(WORK))
 
 
+def test_averages_refuse_a_half_written_idle_table(spark, with_log, monkeypatch):
+    settings = with_log(WORK).updated({"reports.idle_source": "database"})
+    report = report_jobs.publish_idle_hours(spark, settings)
+    settings.database().replace(report.where("username = 'bo'"), "report_idle_hours")
+    with pytest.raises(FileNotFoundError, match="no complete report"):
+        report_jobs.publish_highest_average_hours(spark, settings)
+
+    stop_at(monkeypatch, Database, "replace", 1, afterwards=True)
+    with pytest.raises(Stop):
+        report_jobs.publish_idle_hours(spark, settings)
+    with pytest.raises(FileNotFoundError, match="no complete report"):
+        report_jobs.publish_highest_average_hours(spark, settings)
+
+
+def test_averages_refuse_the_idle_report_of_another_log(spark, with_log):
+    report_jobs.publish_all(spark, with_log(series("ann", "2024-01-01 09:00", "10000001")))
+    same = with_log(series("ann", "2024-01-01 09:00", "10000001")[::-1])
+    assert by_user(report_jobs.publish_lowest_average_hours(spark, same)) == {"ann": 0.01}
+
+    other = with_log(series("ann", "2024-01-01 09:00", "10001000"))
+    with pytest.raises(ValueError, match="another log"):
+        report_jobs.publish_lowest_average_hours(spark, other)
+
+
+def test_csv_reports_keep_blank_and_very_wide_lines(spark, settings, tmp_path):
+    # The damaged lines are made up for the test.
+    wide = [csv_line("2024-01-01 10:00:00", user) + ",x" * 25_000 for user in ("ann", "b,o")]
+    write_csv(tmp_path / "csv/1.csv", *wide, "   ")
+    settings = settings.updated({"csv.path": tmp_path / "csv"})
+
+    figures = report_jobs.publish_lateness_and_leave(spark, settings)
+
+    assert rows_of(figures) == [(None, 0, None, 1), ("ann", 1, 1.0, 0), ("b,o", 1, 1.0, 0)]
+
+
 def test_lateness_and_leave_from_csv_files(spark, settings, tmp_path):
     write_csv(tmp_path / "csv/a/1.csv", csv_line("2024-01-01 10:30:00", "007") + ",surplus")
     write_csv(tmp_path / "csv/b/2.csv", csv_line("2024-01-02 09:00:00", "bo"), "", "agent stopped")
@@ -198,6 +235,30 @@ def test_rerunning_a_week_replaces_no_other(spark, tmp_path):
     }
 
 
+def test_a_named_week_without_samples_is_emptied_and_an_unnamed_one_stays(spark, tmp_path):
+    mondays = [date(2024, 1, day) for day in (1, 8, 15)]
+    rows = [sample("ann", str(monday)) for monday in mondays]
+    history.backfill_weeks(log_of(spark, rows), str(tmp_path))
+
+    history.backfill_weeks(log_of(spark, rows[2:]), str(tmp_path))
+    table = history.backfill_weeks(log_of(spark, rows[2:]), str(tmp_path), mondays[1], mondays[1])
+
+    assert rows_of(table.read().select("week_start")) == [(mondays[0],), (mondays[2],)]
+
+
+@pytest.mark.parametrize("with_arrivals", [False, True])
+def test_a_load_may_end_between_rows_received_at_the_same_time(spark, tmp_path, with_arrivals):
+    cut = at("2024-01-01 09:00")
+    first, second = sample("a", cut), sample("b", cut)
+    history.load_daily_summary(log_of(spark, [first]), str(tmp_path), cut)
+
+    arrivals = log_of(spark, [second]) if with_arrivals else None
+    log = log_of(spark, [first, second])
+    summary = history.load_daily_summary(log, str(tmp_path), cut, arrivals=arrivals)
+
+    assert by_user(summary.read().select("username", "samples")) == {"a": 1, "b": 1}
+
+
 def test_a_late_sample_splits_an_idle_run_of_an_earlier_load(spark, tmp_path):
     log = log_of(spark, [*WORK, sample("ann", "2024-01-01 09:57", received="2024-01-05")])
     summary = history.load_daily_summary(log, str(tmp_path), datetime(2024, 1, 3))
@@ -223,7 +284,7 @@ def test_a_load_with_its_arrivals_reads_only_the_days_they_touch(spark, tmp_path
     for file in data_files(log_path / "day=2024-01-01"):
         file.write_text("damaged")
 
-    arrivals = log_of(spark, [*WORK, late])
+    arrivals = log_of(spark, [WORK[-1], late])
     summary = history.load_daily_summary(log, path, at("2024-01-06"), arrivals=arrivals)
 
     assert by_user(summary.read().select("username", "samples")) == {"ann": 25, "bo": 38}
@@ -302,7 +363,7 @@ def test_deduplication_accounts_for_every_row_and_is_stable(spark, tmp_path):
     assert rows_of(kept.select("keyboard", "versions")) == [(None, 3)]
     assert spark.read.parquet(str(tmp_path / "undated")).count() == 1
     again = revisions.deduplicate(kept).drop("versions")
-    assert rows_of(again) == rows_of(kept.drop("versions", "day", "correction"))
+    assert rows_of(again) == rows_of(kept.drop("versions", "day"))
     assert rows_of(kept.select("correction").distinct()) == [(None,)]
 
 
@@ -328,6 +389,25 @@ def test_an_older_correction_in_a_later_run_undoes_nothing(spark, tmp_path):
     assert data_files(tmp_path / f"day={days[2]}") == uncorrected_day
 
 
+def test_corrections_outlast_a_deduplication_and_keep_the_application(spark, tmp_path):
+    updated, deleted = "2024-01-01 09:00", "2024-01-01 09:05"
+    rows = [sample("ann", updated, app="mail"), sample("ann", deleted)]
+    stored = store_log(log_of(spark, rows * 2), f"{tmp_path}/log")
+    newer = [
+        correction(1, "2024-02-02", "ann", updated, keyboard=7.0),
+        correction(2, "2024-02-02", "ann", deleted, delete=True),
+    ]
+    older = [correction(3 + n, "2024-02-01", "ann", row[0], 3.0) for n, row in enumerate(rows)]
+    copy = {"path": tmp_path / "copy", "quarantine": tmp_path / "undated"}
+
+    upkeep.apply_corrections(stored, corrections_of(spark, newer))
+    COMMANDS["deduplicate"](spark, Settings({"log.path": stored.path, "deduplication": copy}))
+    upkeep.apply_corrections(DayTable(spark, f"{tmp_path}/copy"), corrections_of(spark, older))
+
+    samples = read_log(spark, f"{tmp_path}/copy").select("datetime", "keyboard", "application")
+    assert rows_of(samples) == [(at(updated), 7.0, "mail")]
+
+
 def test_backfill_adds_a_sample_once_and_never_a_deleted_one(spark, tmp_path):
     known, deleted, lost = (f"2024-01-01 09:{minute}:00" for minute in ("00", "05", "10"))
     stored = store_log(log_of(spark, [sample("ann", known)]), str(tmp_path / "log"))
@@ -365,3 +445,22 @@ def test_retention_counts_each_sample_once_over_reruns_and_later_cutoffs(spark,
     assert rows_of(retained) == [(None,), (at("2024-01-01 10:05"),)]
     with pytest.raises(ValueError, match="one another"):
         upkeep.enforce_retention(spark, f"{first}/log", at("2024-01-02"), first)
+
+
+def test_expiry_in_place_survives_a_stop_and_touches_no_later_day(spark, tmp_path, monkeypatch):
+    rows = [*series("ann", "2024-01-01 23:30", "1" * 14), sample("ann", "2024-01-03")]
+    log = store_log(log_of(spark, [*rows, sample("ann", None)]), f"{tmp_path}/log")
+    later_day = data_files(tmp_path / "log/day=2024-01-03")
+    retention = {"cutoff": "2024-01-02 00:35", "hourly": tmp_path / "hourly"}
+    settings = Settings({"log.path": log.path, "retention": retention})
+    stop_at(monkeypatch, DayTable, "merge", 1, afterwards=True)
+    with pytest.raises(Stop):
+        COMMANDS["expire"](spark, settings)
+
+    COMMANDS["expire"](spark, settings)
+
+    hourly = DayTable(spark, f"{tmp_path}/hourly").read().select("hour_start", "samples")
+    assert by_user(hourly) == {at("2024-01-01 23:00"): 6, at("2024-01-02 00:00"): 7}
+    retained = [(None,), (at("2024-01-02 00:35"),), (at("2024-01-03"),)]
+    assert rows_of(log.read().select("datetime")) == retained
+    assert data_files(tmp_path / "log/day=2024-01-03") == later_day

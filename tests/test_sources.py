@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from deskhours.sources import csv_log, folders, report_files
 from deskhours.sources.database import Database
 from deskhours.sources.day_table import DayTable
+from deskhours.workspace import materialize, scratch
 from tests.support import (
     CSV_HEADER,
     Stop,
@@ -212,7 +213,11 @@ def test_a_file_with_another_header_fails_the_read(spark, tmp_path):
     with pytest.raises(ValueError, match="user_name"):
         csv_log.read_sightings(spark, str(tmp_path / "b"))
     with pytest.raises(Py4JJavaError, match="header does not conform"):
-        csv_log.read_sightings(spark, str(tmp_path)).collect()
+        csv_log.read_table(spark, str(tmp_path)).collect()
+    with pytest.raises(ValueError, match="header of .*b/1.csv differs"):
+        csv_log.read_sightings(spark, str(tmp_path))
+    with pytest.raises(ValueError, match="header of .*b/1.csv differs"):
+        csv_log.read_first_logins(spark, str(tmp_path), materialize)
 
 
 def test_a_note_survives_a_stop_in_the_middle_of_its_rename(spark, tmp_path):
@@ -223,6 +228,15 @@ def test_a_note_survives_a_stop_in_the_middle_of_its_rename(spark, tmp_path):
     assert folders.read_note(spark, f"{tmp_path}/torn.json") == {}
 
 
+def test_scratch_tables_are_removed_afterwards_even_after_an_error(spark):
+    with pytest.raises(Stop), scratch(spark, "trial") as keep:
+        files = keep(spark.range(3), "numbers").inputFiles()
+        assert all(folders.exists(spark, file) for file in files)
+        raise Stop
+
+    assert files and not any(folders.exists(spark, file) for file in files)
+
+
 def counts(spark, *rows):
     return frame(spark, rows, "day date, samples long")
 

@@ -1,17 +1,20 @@
 """The streaming jobs between batches: early results, restarts, and what they forget."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from deskhours.plans import catalogue
 from deskhours.sources import folders
-from deskhours.streaming import feeds
+from deskhours.sources.day_table import DayTable
+from deskhours.streaming import feeds, stores
 from deskhours.streaming.attendance import AttendanceBoard, CsvLateness, NoShows, SitePresence
 from deskhours.streaming.ingest import CorrectionMatching, SampleIngest
 from deskhours.streaming.job import stopping
 from deskhours.streaming.monitoring import IdleAlerts, SilentWorkstations, WorkstationSessions
+from deskhours.streaming.replay import replay
 from deskhours.streaming.stores import BatchTable
 from tests.support import (
     assert_same_rows,
@@ -20,6 +23,7 @@ from tests.support import (
     correction,
     corrections_of,
     csv_line,
+    data_files,
     frame,
     log_of,
     rows_of,
@@ -110,7 +114,7 @@ def test_a_later_csv_file_takes_a_late_day_back_and_adds_leave(spark, folder, tm
     def report_after(name, *lines):
         write_csv(tmp_path / "csv" / name, *lines)
         job = CsvLateness(spark, folder)
-        job.run(feeds.csv_rows(spark, str(tmp_path / "csv")))
+        job.run(feeds.csv_lines(spark, str(tmp_path / "csv")))
         return rows_of(job.result())
 
     assert report_after("a/1.csv", csv_line("2024-01-01 10:00:00", "ann"), csv_line("?", "cy")) == [
@@ -125,6 +129,27 @@ def test_a_later_csv_file_takes_a_late_day_back_and_adds_leave(spark, folder, tm
     ) == [("ann", 1, 0, 1), ("bo", 1, 0, 1), ("cy", 0, 0, 2)]
 
 
+@pytest.mark.parametrize(
+    ("owner", "step", "late_days"), [(stores, "store", 1), (DayTable, "revise", 2)]
+)
+def test_the_csv_report_keeps_odd_lines_and_is_whole_after_a_stop(
+    spark, folder, tmp_path, monkeypatch, owner, step, late_days
+):
+    # The damaged lines are made up for the test.
+    write_csv(tmp_path / "csv/1.csv", csv_line("2024-01-01 10:00:00", "ann") + ",x" * 25_000, "  ")
+    job, feed = CsvLateness(spark, folder), feeds.csv_lines(spark, str(tmp_path / "csv"))
+    job.run(feed)
+    write_csv(tmp_path / "csv/2.csv", csv_line("2024-01-02 10:00:00", "ann"))
+    stop_at(monkeypatch, owner, step, 1, afterwards=True)
+
+    with pytest.raises(StreamingQueryException):
+        job.run(feed)
+    assert rows_of(job.result()) == [(None, 0, 0, late_days), ("ann", late_days, late_days, 0)]
+
+    job.run(feed)
+    assert rows_of(job.result()) == [(None, 0, 0, 2), ("ann", 2, 2, 0)]
+
+
 def test_an_idle_alert_is_raised_withdrawn_settled_and_forgotten(spark, folder, send, monkeypatch):
     job = IdleAlerts(spark, folder)
     quiet = [row for user in ("ann", "bo") for row in series(user, on_monday("09:00"), "000000")]
@@ -236,6 +261,51 @@ def test_corrections_match_before_and_after_across_a_clock_change(spark, tmp_pat
     assert matches([], [just_in_reach, out_of_reach]) == {1: 1, 2: 2, 3: 0}
 
 
+def test_matching_holds_no_state_while_no_corrections_come(spark, tmp_path):
+    inboxes = str(tmp_path / "samples"), str(tmp_path / "corrections")
+    job = CorrectionMatching(spark, str(tmp_path / "job"))
+
+    def deliver(samples, corrections):
+        log_of(spark, samples).write.parquet(inboxes[0], "append")
+        corrections_of(spark, corrections).write.parquet(inboxes[1], "append")
+        job.run(feeds.samples(spark, inboxes[0]), feeds.corrections(spark, inboxes[1]))
+
+    deliver([sample("ann", "2024-01-01")], [correction(1, "2024-01-01", "ann", "2024-01-01")])
+    deliver([sample("ann", "2024-06-01")] * 2, [])
+    # The damage is made up for the test: any read of January now fails.
+    for file in data_files(tmp_path / "job/seen/received_on=2024-01-01"):
+        file.write_text("damaged")
+    deliver([], [correction(2, "2024-06-03", "ann", "2024-06-01")])
+
+    assert by_user(job.result().select("correction_id", "matched_samples")) == {1: 1, 2: 2}
+    assert rows_of(job.waiting.received(3).select("correction_id")) == [(2,)]
+    assert not (tmp_path / "job/checkpoints/matches/state").exists()
+
+
+def test_a_replay_bounds_its_batches_and_keeps_the_sessions_partitions(spark, folder):
+    job = SampleIngest(spark, folder)
+
+    landed = replay(job, log_of(spark, series("ann", "2024-01-01", "1" * 40)), None, 1, 10)
+
+    assert landed.count() == 40
+    sizes = spark.read.parquet(job.samples.path).groupBy("batch").count()
+    assert by_user(sizes) == dict.fromkeys(range(4), 10)
+    state = Path(folder, "checkpoints/samples/state/0")
+    assert {file.parent.name for file in state.glob("*/*.zip")} == {"0", "1"}
+
+
+def test_a_backlog_of_files_is_taken_in_batches_of_bounded_size(spark, folder, tmp_path):
+    for clock in ("09:00", "10:00"):
+        rows = log_of(spark, [sample("ann", on_monday(clock))])
+        rows.coalesce(1).write.parquet(f"{tmp_path}/inbox", "append")
+    job = AttendanceBoard(spark, folder)
+
+    job.run(feeds.samples(spark, f"{tmp_path}/inbox", batch_bytes=1))
+
+    assert job.board.progress() == {"batch": 1}
+    assert job.result().first().samples == 2
+
+
 @pytest.mark.parametrize("batches", [1, 6])
 @pytest.mark.parametrize("name", ["stream_idle_alerts", "stream_silent_workstations"])
 def test_carried_state_gives_the_same_result_for_any_batches(spark, awkward_dir, name, batches):
