@@ -71,22 +71,28 @@ def _identical_traces(traces: DataFrame, min_trace: int) -> DataFrame:
     return join_skewed(logins, originals, ["fingerprint"]).drop("fingerprint")
 
 
-def _compare_candidates(originals: DataFrame, buckets: DataFrame, traces: DataFrame) -> DataFrame:
-    """``original, other_original, shared_samples, similarity`` for those that share a bucket."""
-    banded = buckets.join(originals, "username")
+def _compare_candidates(
+    originals: DataFrame, buckets: DataFrame, traces: DataFrame, min_similarity: float
+) -> DataFrame:
+    """``original, other_original, shared_samples, similarity`` for those that share a bucket.
+
+    No similarity exceeds the ratio of the two sizes, so pairs are sifted by that first.
+    """
+    banded, sizes = buckets.join(originals, "username"), ["size", "other_size"]
     candidates = (
         _with_partners(banded, banded, "bucket")
         .where(F.col("username") < F.col("other_username"))
         .select(*_PAIR, "size")
         .distinct()
+        .join(originals.toDF("other_username", "other_size"), "other_username")
+        .where(F.least(*sizes) / F.greatest(*sizes) >= min_similarity)
     )
     others = traces.withColumnRenamed("username", "other_username")
     shared = F.col("shared_samples")
     return (
         join_null_safe(candidates.join(traces, "username"), others, ["other_username", *_READING])
-        .groupBy(*_PAIR, "size")
+        .groupBy(*_PAIR, *sizes)
         .agg(F.count("*").alias("shared_samples"))
-        .join(originals.toDF("other_username", "other_size"), "other_username")
         .select(
             F.col("username").alias("original"),
             F.col("other_username").alias("other_original"),
@@ -135,7 +141,7 @@ def mirrored_pairs(
 
     copies = materialize(_identical_traces(traces, min_trace), "copies")
     originals = copies.where(F.col("username") == F.col("original")).select("username", "size")
-    compared = _compare_candidates(originals, buckets, traces)
+    compared = _compare_candidates(originals, buckets, traces, min_similarity)
     with_itself = originals.select("username", "username", "size", F.lit(1.0))
     alike = compared.where(F.col("similarity") >= min_similarity).union(with_itself)
     return _for_all_copies(alike, copies)

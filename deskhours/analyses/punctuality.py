@@ -6,8 +6,8 @@ window over one user's days is bounded by the calendar, however many samples the
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,13 +46,23 @@ def compare_grace_periods(
     return users.agg(F.array(*totals).alias("totals")).select(F.inline("totals"))
 
 
+def possible_logins(log: DataFrame, assignments: DataFrame, early_hours: int) -> DataFrame:
+    """``username, datetime`` of the first sample after midnight and after each opening time."""
+    minutes = clock.DAY // clock.MINUTE
+    openings = {(start - early_hours * 60) % minutes for start in roster.start_minutes(assignments)}
+    parts = ",".join(map(str, accumulate(int(minute in openings) for minute in range(minutes))))
+    part = F.get(F.expr(f"array({parts})"), F.hour("datetime") * 60 + F.minute("datetime"))
+    by_part = attributed(log).groupBy("username", clock.day_of().alias("day"), part.alias("part"))
+    return by_part.agg(F.min("datetime").alias("datetime")).select("username", "datetime")
+
+
 def lateness_by_shift(
     log: DataFrame, due_days: DataFrame, assignments: DataFrame, early_hours: int = 4
 ) -> DataFrame:
     """Each due day's arrival judged against the employee's own shift, which may pass midnight.
 
-    The login is the first sample from ``early_hours`` before the shift until its end. Shifts start
-    on a grid, usually of half hours, so only the first sample in each cell of that grid can be a
+    The login is the first sample from ``early_hours`` before the shift until its end. The day is
+    cut at the times at which any shift opens, so only the first sample of each part can be a
     login. These few meet the shifts in an equi-join on login and date.
     """
     start = clock.plus_seconds(clock.midnight("day"), F.col("start_minute") * clock.MINUTE)
@@ -68,12 +78,7 @@ def lateness_by_shift(
         closes.alias("closes"),
         F.explode(F.sequence(clock.day_of(opens), clock.day_of(closes))).alias("date"),
     )
-    cell = math.gcd(roster.start_grid_minutes(assignments) * clock.MINUTE, early_hours * clock.HOUR)
-    candidates = (
-        attributed(log)
-        .groupBy("username", clock.slot_of("datetime", cell).alias("cell"))
-        .agg(F.min("datetime").alias("datetime"))
-    )
+    candidates = possible_logins(log, assignments, early_hours)
     within = (
         (F.col("username") == F.col("due_username"))
         & (clock.day_of() == F.col("date"))

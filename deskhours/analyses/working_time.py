@@ -10,29 +10,32 @@ from deskhours.functions.arithmetic import clamp, or_zero
 from deskhours.operators import presence, roster
 from deskhours.operators.activity import attributed
 from deskhours.operators.timeline import occupied_slots, pauses
+from deskhours.workspace import materialize
 
 
-def _session_slots(log: DataFrame, pause: int) -> DataFrame:
-    """Each user's occupied slots of ``pause`` seconds, with the ``session_start`` they belong to.
+def _with_session_start(slots: DataFrame, pause: int) -> DataFrame:
+    """Add to each user's occupied slots of ``pause`` seconds the ``session_start`` they belong to.
 
     A pause that ends a session does not fit into such a slot, so the slots are enough to find it.
     """
     in_order = Window.partitionBy("username").orderBy("slot")
     goes_on = F.col("first_seen") <= clock.plus_seconds(F.lag("last_seen").over(in_order), pause)
-    return (
-        occupied_slots(log, ["username"], pause)
-        .withColumn("start", F.when(goes_on, None).otherwise(F.col("first_seen")))
-        .withColumn("session_start", F.max("start").over(in_order))
-    )
+    starts = slots.withColumn("start", F.when(goes_on, None).otherwise(F.col("first_seen")))
+    return starts.withColumn("session_start", F.max("start").over(in_order))
 
 
 def sessions(log: DataFrame, pause_minutes: int = 30) -> DataFrame:
     """Each user's samples split at pauses of more than ``pause_minutes``, midnight or not."""
-    log, pause = attributed(log), pause_minutes * clock.MINUTE
+    pause = pause_minutes * clock.MINUTE
+    counts = F.count("*").alias("samples"), F.count_if(measures.is_active()).alias("active")
+    at_desks = occupied_slots(attributed(log), ["username", "workstation"], pause, *counts)
+    at_desks = materialize(at_desks, "desk-slots")
+    slots = at_desks.groupBy("username", "slot").agg(
+        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
+    )
     return (
-        log.groupBy("username", clock.slot_of("datetime", pause).alias("slot"), "workstation")
-        .agg(F.count("*").alias("samples"), F.count_if(measures.is_active()).alias("active"))
-        .join(_session_slots(log, pause), ["username", "slot"])
+        at_desks.drop("first_seen", "last_seen")
+        .join(_with_session_start(slots, pause), ["username", "slot"])
         .groupBy("username", "session_start")
         .agg(
             F.max("last_seen").alias("session_end"),
@@ -93,9 +96,9 @@ def missed_breaks(
 
     A break is more than ``break_minutes`` from one active sample to the next.
     """
-    active = attributed(log).where(measures.is_active())
+    active, pause = attributed(log).where(measures.is_active()), break_minutes * clock.MINUTE
     return (
-        _session_slots(active, break_minutes * clock.MINUTE)
+        _with_session_start(occupied_slots(active, ["username"], pause), pause)
         .groupBy("username", F.col("session_start").alias("spell_start"))
         .agg(F.max("last_seen").alias("spell_end"))
         .withColumn("spell_seconds", clock.seconds_between("spell_start", "spell_end"))

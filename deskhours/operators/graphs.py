@@ -8,13 +8,14 @@ survive lost executors. The loops have no step limit; they end when nothing chan
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from deskhours.functions.arithmetic import or_zero
 from deskhours.operators.joins import join_skewed
-from deskhours.workspace import Keep, materialize
+from deskhours.workspace import Keep, materialize, new_folder, scratch, store
 
 
 def _store_step(
@@ -68,28 +69,26 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
 
     ``memberships`` holds distinct ``node, place`` rows and ``sources`` distinct ``node`` rows. Two
     nodes are one hop apart if they share a place, and the lowest source wins ties. The search
-    goes from nodes to places and back, so the members of a place are never paired up.
+    goes from nodes to places and back, so the members of a place are never paired up. Each hop
+    writes only the nodes that it reaches first.
     """
     shared = memberships.groupBy("place").count().where(F.col("count") > 1)
     memberships = materialize(join_skewed(memberships, shared, ["place"], "semi"), "shared-places")
-    start = sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source"))
-    is_new = F.col("is_new")
-    reached, growing = _store_step(start.withColumn("is_new", F.lit(True)), "reached", is_new)
-    while growing:
-        places = (
-            memberships.join(reached.where(is_new), "node")
-            .groupBy("place", (F.col("hops") + 1).alias("hops"))
-            .agg(F.min("source").alias("source"), F.lit(True).alias("is_new"))
-        )
-        nearest = (
-            reached.withColumn("is_new", F.lit(False))
-            .unionByName(join_skewed(memberships, places, ["place"]).drop("place"))
-            .groupBy("node")
-            .agg(F.min(F.struct("hops", "source", "is_new")).alias("nearest"))
-            .select("node", "nearest.*")
-        )
-        reached, growing = _store_step(nearest, "reached", is_new)
-    return reached.drop("is_new")
+    lowest_source = F.min("source").alias("source")
+    folder = new_folder(sources.sparkSession, "reached")
+    frontier = store(sources.select("node", F.col("node").alias("source")), f"{folder}/hops=0")
+    schema, visited = frontier.withColumn("hops", F.lit(0)).schema, memberships.limit(0)
+    with scratch(sources.sparkSession, "places") as keep:
+        for hops in count(1):
+            if frontier.isEmpty():
+                break
+            # The frontier's places are new or were entered one hop ago, and the members of the new
+            # ones are new or on the frontier. Nothing older needs to be looked at.
+            entered = memberships.join(frontier, "node").groupBy("place").agg(lowest_source)
+            visited = keep(entered.join(visited, "place", "anti"), "places")
+            met = join_skewed(memberships, visited, ["place"]).groupBy("node").agg(lowest_source)
+            frontier = store(met.join(frontier, "node", "anti"), f"{folder}/hops={hops}")
+    return sources.sparkSession.read.schema(schema).parquet(folder).select("node", "hops", "source")
 
 
 def _double_reach(state: DataFrame, totals: Sequence[str]) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -55,10 +54,10 @@ def with_shift(days: DataFrame, assignments: DataFrame) -> DataFrame:
     return with_assigned_shift(days, assignments).fillna(standard)
 
 
-def start_grid_minutes(assignments: DataFrame) -> int:
-    """The longest step from midnight that hits every start, of which there are at most 1,440."""
-    starts = [row[0] for row in assignments.select("start_minute").distinct().collect()]
-    return math.gcd(24 * 60, DEFAULT_START_MINUTE, *starts)
+def start_minutes(assignments: DataFrame) -> set[int]:
+    """The minutes after midnight at which any shift starts, of which there are at most 1,440."""
+    assigned = assignments.select("start_minute").distinct().collect()
+    return {DEFAULT_START_MINUTE, *(row.start_minute for row in assigned)}
 
 
 def with_leave(days: DataFrame, requests: DataFrame) -> DataFrame:

@@ -5,14 +5,17 @@ from collections import Counter
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from deskhours.operators import hours
+from deskhours.analyses import punctuality
+from deskhours.operators import graphs, hours, idle
 from deskhours.operators.joins import join_skewed
 from deskhours.plans import catalogue
 from deskhours.sources import tables
+from deskhours.sources.day_table import DayTable
 from deskhours.sources.stored_log import store_log
-from tests.support import log_of, sample, with_limit
+from tests.support import frame, log_of, sample, series
 
 TIMES = {"datetime", "username"}
 ACTIVITY = {*TIMES, "keyboard", "mouse"}
@@ -27,6 +30,23 @@ def plan_of(capsys):
     return explained
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """The DataFrames that are written as Parquet during a test."""
+    frames, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        frames.append(writer._df)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return frames
+
+
+def shuffles_in(plan):
+    return len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE))
+
+
 def columns_read(plan):
     schemas = re.findall(r"ReadSchema: struct<(.*)>", plan)
     return {name for schema in schemas for name in re.findall(r"(\w+):", schema)}
@@ -35,14 +55,14 @@ def columns_read(plan):
 @pytest.mark.parametrize(
     ("name", "columns", "shuffles"),
     [
-        ("highest_idle_hours", ACTIVITY, 3),
-        ("highest_average_hours", ACTIVITY, 3),
-        ("lowest_average_hours", ACTIVITY, 3),
+        ("highest_idle_hours", ACTIVITY, 5),
+        ("highest_average_hours", ACTIVITY, 5),
+        ("lowest_average_hours", ACTIVITY, 5),
         ("most_late_arrivals", TIMES, 3),
         ("average_late_hours", TIMES, 2),
         ("leave_count", TIMES, 4),
-        ("daily_idle_hours", ACTIVITY, 1),
-        ("idle_runs", ACTIVITY, 1),
+        ("daily_idle_hours", ACTIVITY, 3),
+        ("idle_runs", ACTIVITY, 3),
         ("activity_flag", ACTIVITY, 0),
     ],
 )
@@ -52,15 +72,106 @@ def test_a_report_reads_only_its_columns_and_needs_no_join_or_python(
     plan = plan_of(catalogue.queries()[name](spark, awkward_dir))
 
     assert columns_read(plan) == columns
-    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == shuffles
+    assert shuffles_in(plan) == shuffles
     assert not re.search("Join|Cartesian|Python|InArrow|InPandas", plan)
 
 
-def test_no_window_spans_all_samples_of_a_crowded_day(spark, awkward_dir, plan_of):
-    plan = plan_of(catalogue.queries()["daily_idle_hours"](with_limit(spark, 30), awkward_dir))
+@pytest.mark.parametrize(
+    "name",
+    [
+        "highest_average_hours",
+        "idle_runs",
+        "activity_sequence",
+        "daily_activity_sequence",
+        "daily_focus_time",
+    ],
+)
+def test_an_idle_query_is_lazy_and_scans_the_log_once(spark, tmp_path, monkeypatch, plan_of, name):
+    # The damage is made up for the test: any job on this log fails.
+    (tmp_path / "part-0.parquet").write_text("damaged")
+    log = spark.read.schema(tables.SAMPLE_SCHEMA).parquet(str(tmp_path))
+    monkeypatch.setattr(tables, "log", lambda *_: log)
+
+    plan = plan_of(catalogue.queries()[name](spark, str(tmp_path)))
+
+    assert plan.count("ReadSchema") == 1
+
+
+@pytest.mark.parametrize("name", ["daily_idle_hours", "idle_runs"])
+def test_no_window_spans_all_samples_of_a_day(spark, awkward_dir, plan_of, name):
+    plan = plan_of(catalogue.queries()[name](spark, awkward_dir))
+
+    over_samples = re.findall(r"windowspecdefinition\(([^()]*)datetime#\d+ ASC", plan)
+    assert over_samples and all("hour#" in keys for keys in over_samples)
+
+
+def test_a_user_day_with_a_third_of_the_log_is_spread_over_tasks(spark):
+    """Another third are copies of one sample, and the rest belong to many users."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 32)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    log = session.range(0, 259_200, 1, 8).selectExpr(
+        "CASE id % 3 WHEN 0 THEN 'kiosk' WHEN 1 THEN 'flood' ELSE string(id % 999) END AS username",
+        "TIMESTAMP_NTZ '2024-01-01' + if(id % 3 = 1, 0, id DIV 3) * INTERVAL 1 SECOND AS datetime",
+        "double(id DIV 3 % 10 = 0) AS keyboard",
+        "0D AS mouse",
+    )
+
+    sorted_rows = idle._tallied(log).select("tally", F.spark_partition_id().alias("task"))
+    loads = sorted_rows.groupBy("task").agg(F.count("tally").alias("rows")).collect()
+
+    assert max(load.rows for load in loads) < 86_400 / 4
+    days = idle.user_days(log).where("username IN ('kiosk', 'flood')").collect()
+    assert {day.username: day.idle_samples for day in days} == {"kiosk": 77_760, "flood": 77_760}
+
+
+@pytest.mark.parametrize("name", ["work_sessions", "shift_lateness", "department_peer_ranking"])
+def test_an_analysis_scans_the_log_once_in_all_steps(spark, awkward_dir, plan_of, written, name):
+    result = catalogue.queries()[name](spark, awkward_dir)
+
+    plans = "".join(map(plan_of, [*written, result]))
+    assert len(re.findall("ReadSchema: struct<datetime:", plans)) == 1
+
+
+def test_no_window_spans_the_values_of_a_whole_department(spark, awkward_dir, plan_of):
+    plan = plan_of(catalogue.queries()["department_peer_ranking"](spark, awkward_dir))
+
+    over_values = re.findall(r"windowspecdefinition\(([^()]*)span_seconds#\w+ ASC", plan)
+    assert over_values and all("value_band#" in keys for keys in over_values)
+
+
+def test_deduplication_shuffles_the_log_once(spark, awkward_dir, plan_of, written):
+    catalogue.queries()["log_deduplication"](spark, awkward_dir)
+
+    assert sum(shuffles_in(plan_of(rows)) for rows in written) == 1
+
+
+@pytest.mark.parametrize(("starts", "kept"), [([540], 2), ([540, 547], 3)])
+def test_a_shift_off_the_grid_costs_one_more_row_a_day(spark, starts, kept):
+    log = log_of(spark, series("ann", "2024-01-01", "1" * 288))
+    assignments = frame(spark, [(start,) for start in starts], "start_minute int")
+
+    assert punctuality.possible_logins(log, assignments, early_hours=4).count() == kept
+
+
+def test_new_days_of_a_table_are_written_once(spark, tmp_path, written):
+    table = DayTable(spark, str(tmp_path))
+
+    for day in (1, 2):
+        table.revise(frame(spark, [(date(2024, 1, day), 1)], "day date, samples long"))
+
+    assert len(written) == table.read().count() == 2
+
+
+def test_a_search_writes_each_node_once(spark, monkeypatch):
+    chain = [(node, place) for node in range(4) for place in (node, node + 1)]
+    sizes, store = [], graphs.store
+    monkeypatch.setattr(graphs, "store", lambda *own: sizes.append(own[0].count()) or store(*own))
+
+    memberships = frame(spark, chain, "node int, place int")
+    graphs.nearest_sources(memberships, frame(spark, [(0,)], "node int"))
 
-    windows = re.findall(r"windowspecdefinition\(username#\d+, day#\d+, (\w+)#", plan)
-    assert set(windows) == {"hour", "lane"}
+    assert sizes == [1, 1, 1, 1, 0]
 
 
 def test_a_filter_on_the_user_reaches_the_scan(spark, awkward_dir, plan_of):
