@@ -21,31 +21,39 @@ RANKED_BY = {
 }
 
 
-@pytest.fixture(scope="module")
-def folders(data_root, awkward_dir):
-    return {"typical": str(data_root / "sf0.001"), "awkward": awkward_dir}
+def folder_of(request, tables):
+    """Only the typical tables need outside data, so they are looked up when a test asks."""
+    if tables == "awkward":
+        return request.getfixturevalue("awkward_dir")
+    return str(request.getfixturevalue("data_root") / "sf0.001")
+
+
+@pytest.fixture(scope="module", params=["typical", "awkward"])
+def tables(request):
+    return request.param
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, folders):
+def results(request, spark, tables):
     """The selected queries, run a few at a time because one alone leaves most cores idle."""
+    folder = folder_of(request, tables)
 
-    def run(name, tables):
-        result = catalogue.queries()[name](spark.newSession(), folders[tables])
+    def run(name):
+        result = catalogue.queries()[name](spark.newSession(), folder)
         return result.columns, result.collect()
 
-    cases = (item for item in request.session.items if item.module is request.module)
-    selected = [case.callspec.params for case in cases]
+    own = (item for item in request.session.items if item.module is request.module)
+    cases = (item.callspec.params for item in own)
+    selected = [case["name"] for case in cases if case["tables"] == tables]
     pool = ThreadPoolExecutor(4)
-    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in selected}
+    yield {name: pool.submit(run, name) for name in selected}
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["typical", "awkward"])
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_query_equals_its_definition(results, folders, name, tables):
-    columns, found = results[name, tables].result()
-    definition = sql_database(folders[tables]).sql(DEFINITIONS[name])
+def test_query_equals_its_definition(request, results, name, tables):
+    columns, found = results[name].result()
+    definition = sql_database(folder_of(request, tables)).sql(DEFINITIONS[name])
     expected = definition.fetchall()
 
     assert columns == definition.columns
