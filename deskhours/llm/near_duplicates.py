@@ -15,7 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskhours.llm.documents import batch_maker, digest, map_batches, shield, texts_of, unshield
@@ -246,12 +246,18 @@ def drop_near_duplicates(
     whose other columns hash lowest. Documents without words are in no group; one row of each id
     and text stays.
     """
+
+    def key(doc_id: Column, text_digest: Column) -> Column:
+        return F.concat_ws(" ", doc_id.cast("long"), F.hex(text_digest)).alias("key")
+
+    groups = _groups(docs, similarity, block_bytes).where(F.col("digest") == F.col("first.digest"))
+    firsts = groups.select(key(F.col("first.doc_id"), F.col("digest")), "n_shingles")
     rows = shield(docs)
     tie_break = F.xxhash64(F.to_json(F.struct(*rows.drop("text").columns)))
-    distinct = rows.groupBy(digest().alias("digest"), F.col("doc_id").cast("long").alias("id")).agg(
+    # Repeated rows are folded before the shuffle, and the join needs no second one.
+    distinct = rows.groupBy(key(F.col("doc_id"), digest())).agg(
         F.min_by(F.struct(*rows.columns), tie_break).alias("row")
     )
-    judged = join_skewed(distinct, _groups(docs, similarity, block_bytes), ["digest"], "left")
-    first = F.col("first")
-    stays = first.isNull() | (F.col("digest") == first.digest) & F.col("id").eqNullSafe(first.doc_id)
-    return unshield(judged.where(stays).select("row.*"), docs)
+    has_words = F.coalesce("row.text", F.lit("")).rlike(r"\S")
+    staying = distinct.join(firsts, "key", "left").where(~has_words | (F.col("n_shingles") > 0))
+    return unshield(staying.select("row.*"), docs)
