@@ -7,6 +7,7 @@ tasks compute expected counts for their sequences, and Spark adds them up.
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -34,7 +35,6 @@ STATES = ("typing", "reading", "break", "away")
 _LEVEL_BOUNDS = (0, 8, 25)
 _LEVELS = len(_LEVEL_BOUNDS) + 1
 _SYMBOLS = _LEVELS * _LEVELS
-_NO_SAMPLE = _SYMBOLS
 _SEQUENCES_AT_ONCE = 512
 _SEQUENCE = ["username", "workstation", "day"]
 _DECODED = (
@@ -66,11 +66,14 @@ class StateModel:
         return max(np.abs(part - getattr(other, name)).max() for name, part in vars(self).items())
 
     def smooth(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Forward-backward over a ``time x sequence`` matrix of symbols.
+        """Forward-backward over a ``time x sequence`` matrix with a bit for each symbol seen.
 
         Returns the state probabilities at every position, and the expected transitions.
         """
-        likelihood = np.vstack([self.emission.T, np.ones(len(STATES))])[symbols]
+        of_each_set = np.ones((1, len(STATES)))
+        for of_symbol in self.emission.T:
+            of_each_set = np.vstack([of_each_set, of_each_set * of_symbol])
+        likelihood = of_each_set[symbols]
         forward, belief = np.empty_like(likelihood), self.start
         for t in range(len(symbols)):
             forward[t] = belief * likelihood[t]
@@ -98,8 +101,11 @@ def load_model(spark: SparkSession, path: str) -> StateModel:
 
 
 def _prior_counts() -> np.ndarray:
-    """What the states are meant to be. Training starts here, which keeps their names true."""
-    much, some, none = [0.05, 0.25, 0.35, 0.35], [0.85, 0.13, 0.01, 0.01], [0.997, *[0.001] * 3]
+    """What the states are meant to be. Training starts here, which keeps their names true.
+
+    Training never lifts a probability of zero, so input always rules out a break and an absence.
+    """
+    much, some, none = [0.05, 0.25, 0.35, 0.35], [0.85, 0.13, 0.01, 0.01], [1, 0, 0, 0]
     keyboard_and_mouse = [(much, much), (some, much), (none, none), (none, none)]
     emission = [np.outer(keyboard, mouse).ravel() for keyboard, mouse in keyboard_and_mouse]
     transition = [
@@ -135,19 +141,16 @@ def sequences(log: DataFrame) -> DataFrame:
 
 
 def _as_matrix(steps: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ``time x sequence`` matrix of symbols, and each sequence's first slot and length.
-
-    Of several symbols in one slot, the liveliest counts.
-    """
+    """The ``time x sequence`` matrix of symbol sets, and each sequence's first slot and length."""
     slots, symbols = np.divmod(steps.flatten().to_numpy(), _SYMBOLS)
     sizes = steps.value_lengths().to_numpy()
     ends = np.cumsum(sizes)
     first_slots = slots[ends - sizes]
     lengths = slots[ends - 1] - first_slots + 1
     owner = np.repeat(np.arange(len(sizes)), sizes)
-    matrix = np.full((lengths.max(), len(sizes)), -1, symbols.dtype)
-    np.maximum.at(matrix, (slots - first_slots[owner], owner), symbols)
-    return np.where(matrix < 0, _NO_SAMPLE, matrix), first_slots, lengths
+    matrix = np.zeros((lengths.max(), len(sizes)), symbols.dtype)
+    np.bitwise_or.at(matrix, (slots - first_slots[owner], owner), 1 << symbols)
+    return matrix, first_slots, lengths
 
 
 def _in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,8 +170,8 @@ def _expected_counts(model: StateModel, sequence_rows: DataFrame) -> np.ndarray:
         for batch in _in_portions(batches):
             symbols, _, lengths = _as_matrix(batch["steps"])
             posterior, transitions = model.smooth(symbols, lengths)
-            seen = symbols != _NO_SAMPLE
-            emissions = [np.bincount(symbols[seen], share, _SYMBOLS) for share in posterior[seen].T]
+            seen = symbols > 0
+            emissions = posterior[seen].T @ (symbols[seen][:, None] >> np.arange(_SYMBOLS) & 1)
             counts += np.column_stack([posterior[0].sum(axis=0), transitions, emissions])
         yield pa.record_batch({"cell": np.arange(counts.size), "count": counts.ravel()})
 
@@ -179,14 +182,19 @@ def _expected_counts(model: StateModel, sequence_rows: DataFrame) -> np.ndarray:
     return totals
 
 
-def train(sequence_rows: DataFrame, max_passes: int = 10, tolerance: float = 0.005) -> StateModel:
-    """Fit the model to stored :func:`sequences`, until no probability moves by ``tolerance``."""
-    model = StateModel.from_counts(_prior_counts())
-    for _ in range(max_passes):
-        fitted = StateModel.from_counts(_prior_counts() + _expected_counts(model, sequence_rows))
+def improved(model: StateModel, sequence_rows: DataFrame) -> StateModel:
+    """The model after one more pass over stored :func:`sequences`."""
+    return StateModel.from_counts(_prior_counts() + _expected_counts(model, sequence_rows))
+
+
+def train(sequence_rows: DataFrame, tolerance: float = 0.005) -> StateModel:
+    """Improve the model until no probability moves by ``tolerance``, however long that takes."""
+    if tolerance <= 0:
+        raise ValueError(f"tolerance must be above 0, not {tolerance}")
+    model, moved = StateModel.from_counts(_prior_counts()), math.inf
+    while moved >= tolerance:
+        fitted = improved(model, sequence_rows)
         model, moved = fitted, fitted.distance(model)
-        if moved < tolerance:
-            break
     return model
 
 

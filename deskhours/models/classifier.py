@@ -15,24 +15,30 @@ from pyspark.sql import functions as F
 
 from deskhours.sources import folders
 
+_MAX_PASSES = 10_000
+
 
 def train(examples: DataFrame, features: Sequence[str], label: str, folder: str) -> None:
     """Fit a logistic regression to a boolean label and store it in ``folder``.
 
     Without examples of both outcomes there is nothing to tell apart, and the stored model gives
-    every row the smoothed share of positive examples.
+    every row the smoothed share of positive examples. ``training.json`` tells how the fit ended.
     """
     examples = examples.select(*features, F.col(label).cast("double").alias("outcome"))
     rows, positives = examples.agg(F.count("*"), F.count_if(F.col("outcome") == 1)).first()
     if 0 < positives < rows:
         stages = [
             VectorAssembler(inputCols=list(features), outputCol="features"),
-            LogisticRegression(labelCol="outcome", regParam=0.01, maxIter=25, tol=1e-4),
+            LogisticRegression(labelCol="outcome", regParam=0.01, tol=1e-4).setMaxIter(_MAX_PASSES),
         ]
     else:
         share = (positives + 1) / (rows + 2)
         stages = [SQLTransformer(statement=f"SELECT *, DOUBLE({share}) AS score FROM __THIS__")]
-    Pipeline(stages=stages).fit(examples).write().overwrite().save(f"{folder}/model")
+    model = Pipeline(stages=stages).fit(examples)
+    model.write().overwrite().save(f"{folder}/model")
+    passes = model.stages[-1].summary.totalIterations if 0 < positives < rows else 0
+    training = {"passes": passes, "converged": passes < _MAX_PASSES}
+    folders.write_note(examples.sparkSession, f"{folder}/training.json", training)
 
 
 def with_score(rows: DataFrame, folder: str) -> DataFrame:

@@ -14,17 +14,19 @@ from deskhours.operators.activity import attributed
 
 _MINUTES_PER_DAY = 1440
 _REST_SECONDS = 4 * clock.HOUR
+_LATEST_WEIGHT = 1_000_000
 
 
 def infer_starts(
-    log: DataFrame, since: date, min_days: int = 7, recent_spells: int = 7, grid_minutes: int = 30
+    log: DataFrame, since: date, min_days: int = 7, half_life_days: int = 4, grid_minutes: int = 30
 ) -> DataFrame:
     """``username, last_day, inferred_minute`` for users seen on ``min_days`` days since a date.
 
     A spell of work begins with the first activity after a long rest. Unlike the first sample of a
     calendar day, this is right for night shifts and for machines left on. The estimate is the
-    median start of the latest spells, taken around the clock and moved to the nearest
-    ``grid_minutes``. Where a day has several spells, only the one after the longest rest counts.
+    weighted median start of all days, taken around the clock and moved to the nearest
+    ``grid_minutes``. A day's weight halves with every ``half_life_days`` before the user's last
+    one, so a new shift soon prevails. Of a day's spells, the one after the longest rest counts.
     """
     blocks = (
         attributed(log)
@@ -44,7 +46,6 @@ def infer_starts(
     # A day without any spell still has a start, which is used if no day has a better one.
     rest = F.coalesce(clock.seconds_between(active_before, "first_active"), F.lit(0))
     start = F.min_by(F.coalesce("first_active", "first_seen"), F.struct(-F.col("rest"), "block"))
-    best_first = user.orderBy(F.desc("has_spell"), F.desc("day"))
     starts = (
         blocks.withColumn("rest", rest)
         .groupBy("username", clock.day_of("first_seen").alias("day"))
@@ -58,10 +59,9 @@ def infer_starts(
                 "days": F.count("*").over(user),
                 "last_day": F.max("day").over(user),
                 "is_usable": F.col("has_spell") == F.max("has_spell").over(user),
-                "age": F.row_number().over(best_first),
             }
         )
-        .where((F.col("days") >= min_days) & F.col("is_usable") & (F.col("age") <= recent_spells))
+        .where((F.col("days") >= min_days) & F.col("is_usable"))
     )
 
     radians_per_minute = 2 * math.pi / _MINUTES_PER_DAY
@@ -69,7 +69,10 @@ def infer_starts(
     centre = F.atan2(F.sum(F.sin(angle)).over(user), F.sum(F.cos(angle)).over(user))
     opposite = F.col("centre") + _MINUTES_PER_DAY / 2
     unwrapped = opposite + F.pmod(F.col("minute") - opposite, F.lit(_MINUTES_PER_DAY))
-    on_grid = F.round(F.median(unwrapped) / grid_minutes).cast("int") * grid_minutes
+    halvings = F.datediff("last_day", "day") / half_life_days
+    weight = 1 + F.floor(_LATEST_WEIGHT * F.pow(F.lit(0.5), halvings))
+    median = F.percentile(unwrapped, 0.5, weight)
+    on_grid = F.round(median / grid_minutes).cast("int") * grid_minutes
     return (
         starts.withColumn("centre", F.round(centre / radians_per_minute))
         .groupBy("username", "last_day")

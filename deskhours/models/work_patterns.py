@@ -13,6 +13,7 @@ from deskhours.operators.hours import daily_login_logout
 from deskhours.workspace import materialize, store
 
 FEATURES = ("attended_days", "mean_arrival_hours", "mean_span_hours", "active_share")
+_MAX_PASSES = 10_000
 
 
 def user_features(log: DataFrame, min_days: int = 3) -> DataFrame:
@@ -35,7 +36,10 @@ def user_features(log: DataFrame, min_days: int = 3) -> DataFrame:
 
 
 def with_cluster(users: DataFrame, clusters: int = 5, seed: int = 0) -> DataFrame:
-    """Add ``cluster_id``, found on the features scaled to mean 0 and variance 1."""
+    """Add ``cluster_id``, found on the features scaled to mean 0 and variance 1.
+
+    Training runs until no centre moves any more, and raises an error rather than stop short.
+    """
     users = materialize(users, "user-features")
     moments = users.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in FEATURES)).first()
     scaled = [
@@ -44,8 +48,11 @@ def with_cluster(users: DataFrame, clusters: int = 5, seed: int = 0) -> DataFram
     if not scaled:
         return users.withColumn("cluster_id", F.lit(0))
     points = users.withColumn("features", array_to_vector(F.array(*scaled)))
-    k_means = KMeans(k=clusters, seed=seed, maxIter=30, tol=0.01, predictionCol="cluster_id")
-    return k_means.fit(points).transform(points).drop("features")
+    k_means = KMeans(k=clusters, seed=seed, tol=0.01, predictionCol="cluster_id")
+    model = k_means.setMaxIter(_MAX_PASSES).fit(points)
+    if model.summary.numIter >= _MAX_PASSES:
+        raise RuntimeError(f"the clusters did not settle in {_MAX_PASSES} passes")
+    return model.transform(points).drop("features")
 
 
 def describe_clusters(clustered: DataFrame) -> DataFrame:

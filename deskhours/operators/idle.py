@@ -15,7 +15,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from deskhours.functions import clock, measures
+from deskhours.functions import measures
 from deskhours.functions.arithmetic import from_hundredths, or_zero
 from deskhours.operators.activity import dated, with_day
 from deskhours.rules import DEFAULT_RULES, Rules
@@ -183,7 +183,8 @@ def _flags_in_order(
     def ordered_by(order: str) -> Column:
         return join(F.sort_array(F.collect_list(F.struct(order, "flags")))["flags"]).alias("flags")
 
-    zeros, ones = (repeat(F.lit(n), F.col(c).cast("int")) for n, c in enumerate(["quiet", "active"]))
+    zeros = repeat(F.lit(0), F.col("quiet").cast("int"))
+    ones = repeat(F.lit(1), F.col("active").cast("int"))
     flagged = _instants(log).withColumn("flags", F.concat(zeros, ones))
     hours = flagged.groupBy(*_USER_HOUR).agg(ordered_by("datetime"))
     return hours.groupBy(*_USER_DAY).agg(ordered_by("hour"))

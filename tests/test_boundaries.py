@@ -86,7 +86,7 @@ def test_an_absence_runs_over_leave_and_a_weekend_with_samples(check):
         log=[sample("ann", jan(day, "09:00")) for day in (2, 4, 6, 9)],
         employees=staff("ann", hired=jan(2), left=jan(10)),
         work_calendar=weekdays(12),
-        leave_requests=[(1, "ann", jan(4), jan(4), "approved"), (2, "ann", jan(5), None, "pending")],
+        leave_requests=[(1, "ann", jan(4), jan(4), "approved"), (2, "ann", jan(5), None, None)],
     )
 
 
@@ -375,7 +375,8 @@ def test_unnamed_samples_go_to_a_workstations_only_login(check):
 
 
 def test_night_ends_at_six_and_starts_at_ten_but_not_on_closed_days(check):
-    times = [jan(1, time) for time in ("05:59:59", "06:00", "21:59:59", "22:00")] + [jan(6, "23:00")]
+    times = [jan(1, time) for time in ("05:59:59", "06:00", "21:59:59", "22:00")]
+    times += [jan(6, "23:00")]
     check(
         "unsocial_hours",
         [(1, jan(1), 25, 10, 5)],

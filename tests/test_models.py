@@ -22,6 +22,7 @@ from deskhours.operators.lateness import daily_first_login
 from deskhours.plans import fragments as sql
 from deskhours.plans import predictions
 from deskhours.sources import tables
+from deskhours.workspace import materialize
 from tests.support import (
     assert_same_rows,
     by_user,
@@ -182,6 +183,17 @@ def test_shift_starts_around_midnight_and_on_machines_left_on(spark):
     }
 
 
+@pytest.mark.parametrize(("half_life_days", "hour"), [(4, 14), (10_000, 8)])
+def test_all_days_bear_on_a_shift_start_and_recent_ones_more(spark, half_life_days, hour):
+    rows = [sample("ann", datetime(2024, 3, day, 8 if day < 20 else 14)) for day in range(4, 28)]
+
+    inferred = shift_starts.infer_starts(
+        log_of(spark, rows), date(2024, 3, 4), half_life_days=half_life_days
+    )
+
+    assert inferred.first().inferred_minute == hour * 60
+
+
 def test_planted_unusual_days_score_highest(spark):
     odd_days = {
         ("user0", 3): ("arrival_hour", "02:00", "1" * 130, {}),
@@ -214,18 +226,17 @@ def test_every_user_day_gets_a_finite_score(spark, awkward_dir):
 
 def test_smoothing_equals_the_sum_over_all_state_paths():
     model = activity_states.StateModel.from_counts(np.random.default_rng(1).random((4, 21)))
-    missing, symbols = 16, [3, 16, 0, 9]
-    likelihood = np.vstack([model.emission.T, np.ones(4)])
+    slots = [[3], [], [0], [9, 2]]
     states, transitions = np.zeros((4, 4)), np.zeros((4, 4))
     for path in itertools.product(range(4), repeat=4):
         steps = list(itertools.pairwise(path))
         weight = model.start[path[0]] * np.prod([model.transition[step] for step in steps])
-        weight *= likelihood[symbols, path].prod()
+        weight *= np.prod([model.emission[state, seen].prod() for state, seen in zip(path, slots)])
         states[range(4), path] += weight
         for step in steps:
             transitions[step] += weight
 
-    padded = np.array([*symbols, missing, missing])[:, None]
+    padded = np.array([sum(1 << symbol for symbol in seen) for seen in [*slots, [], []]])[:, None]
     found_states, found_transitions = model.smooth(padded, np.array([4]))
 
     assert found_states[:4, 0] == pytest.approx(states / states[0].sum())
@@ -258,6 +269,18 @@ def test_hidden_states_are_recovered_for_unseen_users(spark):
         assert np.mean([found == true for true, found in verdicts if true == state]) >= 0.9
 
 
+def test_state_training_ends_by_its_tolerance_and_input_is_never_idle(spark, data_root):
+    log = tables.log(spark, str(data_root / "sf0.001"))
+    sequences = materialize(activity_states.sequences(log), "sequences")
+
+    model = activity_states.train(sequences, tolerance=0.002)
+
+    assert activity_states.improved(model, sequences).distance(model) < 0.002
+    idle_samples = activity_states.label_samples(log, sequences, model).where("is_idle")
+    assert idle_samples.count() > 0
+    assert idle_samples.where("keyboard > 0 OR mouse > 0").count() == 0
+
+
 def test_every_sample_gets_a_state(spark, awkward_dir):
     labelled = predictions.activity_state_model(spark, awkward_dir)
     samples = tables.log(spark, awkward_dir).select(*labelled.columns[:5])
