@@ -105,7 +105,8 @@ def without_boilerplate(texts, sites, max_ratio=0.02, min_pages=5):
         return not key or count < min_pages or count / totals[site] <= max_ratio
 
     def cleaned(site, text):
-        return "\n".join(line for line, key in zip(text.split("\n"), keys(text)) if stays(site, key))
+        keyed = zip(text.split("\n"), keys(text))
+        return "\n".join(line for line, key in keyed if stays(site, key))
 
     return [text and cleaned(site, text) for site, text in zip(sites, texts)]
 

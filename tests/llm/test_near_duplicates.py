@@ -23,7 +23,8 @@ from tests.support import frame, rows_of
 
 def sketched_pairs(similarity, shared, pairs=200):
     """Band keys and sketches of pairs in which one text has ``shared`` of the other's 100 words."""
-    sides = [[numbered_words(100 * n, 100 * n + size) for n in range(pairs)] for size in (100, shared)]
+    starts = range(0, 100 * pairs, 100)
+    sides = [[numbered_words(start, start + size) for start in starts] for size in (100, shared)]
     return [similarity.sketch([text.encode() for text in side])[1:] for side in sides]
 
 

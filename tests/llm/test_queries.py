@@ -23,7 +23,8 @@ def docs(folder):
 
 
 def rows_in(folder, table, *columns):
-    return list(zip(*pq.read_table(f"{folder}/{table}.parquet").select(columns).to_pydict().values()))
+    values = pq.read_table(f"{folder}/{table}.parquet").select(columns).to_pydict()
+    return list(zip(*values.values()))
 
 
 def sha256(parts, separator=","):

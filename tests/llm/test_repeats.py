@@ -45,7 +45,8 @@ def test_a_repeat_is_one_maximal_span_and_the_rest_keeps_its_form(spark):
 
     found = [(row.spans, row.clean_text) for row in by_id(remove_repeats(docs))]
 
-    assert found == [([(2, 202)], "Él  said\n\tso."), ([(0, 200)], ""), ([], "own  text"), ([], None)]
+    assert found[:2] == [([(2, 202)], "Él  said\n\tso."), ([(0, 200)], "")]
+    assert found[2:] == [([], "own  text"), ([], None)]
 
 
 def test_suffixes_meet_under_the_nodes_of_their_common_prefixes():

@@ -73,4 +73,6 @@ def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
 def test_without_rules_the_default_holds(spark):
     pages = pages_of(spark, ["http://a.org/"])
 
-    assert url_rules.judge_urls(pages, rules_of(spark, []), default="block").first().verdict == "block"
+    found = url_rules.judge_urls(pages, rules_of(spark, []), default="block")
+
+    assert found.first().verdict == "block"
