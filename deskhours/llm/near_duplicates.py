@@ -3,8 +3,9 @@
 1. Copies of a text become one node, with its band keys and its odd sketch.
 2. Nodes that share a band key form a bucket. Each is compared with the bucket's hub alone, which
    settles pairs and most of any large group with linear work.
-3. Where the rest of a bucket still lies in several components, its members are compared across
-   those components, in tiles of a bounded size. This step keeps every link that the hubs miss.
+3. Where the rest of a bucket still lies in several components, the hubs may have missed a link.
+   Its two ends would have to share one of their rarest shingles, so only such nodes are compared,
+   across components and in tiles of a bounded size.
 
 A comparison looks at the odd sketches first, and at the full shingle sets only if they are close.
 """
@@ -15,19 +16,24 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskhours.llm.documents import batch_maker, digest, map_batches, shield, texts_of, unshield
+from deskhours.llm.documents import (
+    annotate,
+    batch_maker,
+    digest,
+    map_batches,
+    shield,
+    texts_of,
+    unshield,
+)
 from deskhours.llm.odd_sketch import Similarity
 from deskhours.operators.graphs import connected_components
 from deskhours.operators.joins import join_null_safe, join_skewed
 from deskhours.workspace import Keep, materialize, scratch
 
-_SKETCHES = (
-    "doc_id long, digest binary, n_bytes long, n_shingles long, "
-    "bands array<long>, sketch array<long>"
-)
+_SKETCHES = "doc_id long, digest binary, n_shingles long, bands array<long>, sketch array<long>"
 _LINKS = "one long, two long"
 _RESULTS = ("n_shingles", "component_id", "kept")
 # What a node weighs in a tile besides its text, so that short texts cannot crowd one either.
@@ -47,19 +53,17 @@ def _nodes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """One row for each distinct text that has words, with the lowest id among its copies."""
 
     def sketch(batch: pa.RecordBatch) -> dict:
-        texts = texts_of(batch)
-        n_shingles, bands, sketches = similarity.sketch(texts)
+        n_shingles, bands, sketches = similarity.sketch(texts_of(batch))
         return {
             "doc_id": batch["doc_id"],
             "digest": batch["digest"],
-            "n_bytes": [len(text) + _NODE_BYTES for text in texts],
             "n_shingles": n_shingles,
             "bands": _as_lists(bands),
             "sketch": _as_lists(sketches),
         }
 
     keyed = docs.select(F.col("doc_id").cast("long"), digest().alias("digest"), "text")
-    alike = [F.first(name).alias(name) for name in ("n_bytes", "n_shingles", "bands", "sketch")]
+    alike = [F.first(name).alias(name) for name in ("n_shingles", "bands", "sketch")]
     return (
         map_batches(keyed, sketch, _SKETCHES)
         .where(F.col("n_shingles") > 0)
@@ -70,29 +74,29 @@ def _nodes(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """``bucket, node, size`` for the members of all buckets with more than one."""
+    """``bucket, node`` for the buckets with several members, and each node's ``company`` in all."""
     members = nodes.select("node", F.explode("bands").alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    return join_skewed(members, sizes, ["bucket"])
+    company = F.sum("size").over(Window.partitionBy("node")).alias("company")
+    return join_skewed(members, sizes, ["bucket"]).select("bucket", "node", company)
 
 
 def _suspects(docs: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame:
-    """The nodes in shared buckets, with their text and ``company``, the size of their buckets."""
-    company = members.groupBy("node").agg(F.sum("size").alias("company"))
+    """``node, n_shingles, sketch, text`` for the nodes in shared buckets."""
     texts = docs.select(digest().alias("digest"), F.col("doc_id").cast("long"), "text")
-    suspects = join_null_safe(texts, nodes.join(company, "node"), ["digest", "doc_id"])
-    return suspects.drop("digest", "doc_id").dropDuplicates(["node"])
+    in_buckets = nodes.join(members.select("node").distinct(), "node")
+    suspects = join_null_safe(texts, in_buckets, ["digest", "doc_id"])
+    return suspects.select("node", "n_shingles", "sketch", "text").dropDuplicates(["node"])
 
 
-def _spokes(members: DataFrame, suspects: DataFrame) -> DataFrame:
-    """``bucket, hub, node, n_bytes`` for all members but the hub.
+def _spokes(members: DataFrame) -> DataFrame:
+    """``bucket, hub, node`` for all members but the hub.
 
     The hub is the member with the most company, which is the closest to a text that all vary.
     """
-    members = members.join(suspects.select("node", "company", "n_bytes"), "node")
     hubs = members.groupBy("bucket").agg(F.max(F.struct("company", "node")).node.alias("hub"))
     spokes = join_skewed(members, hubs, ["bucket"]).where(F.col("node") != F.col("hub"))
-    return spokes.select("bucket", "hub", "node", "n_bytes")
+    return spokes.select("bucket", "hub", "node")
 
 
 def _links_to_hubs(spokes: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
@@ -111,27 +115,71 @@ def _links_to_hubs(spokes: DataFrame, suspects: DataFrame, similarity: Similarit
     return map_batches(with_both(close, "text"), confirm, _LINKS)
 
 
-def _tiles(spokes: DataFrame, block_bytes: int) -> DataFrame:
-    """Deal the members of unsettled buckets into blocks, and each block to the tiles it is in.
+def _unsettled(spokes: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
+    """The suspects that share a bucket with another ``component``, with their ``shingles``."""
+
+    def shingles(batch: pa.RecordBatch) -> dict:
+        sets = similarity.shingle_hashes(texts_of(batch))
+        return {"shingles": [own.view(np.int64) for own in sets]}
+
+    mixed = spokes.groupBy("bucket").agg((F.min("component") != F.max("component")).alias("mixed"))
+    nodes = join_skewed(spokes, mixed.where("mixed"), ["bucket"], "semi")
+    nodes = suspects.join(nodes.select("node", "component").distinct(), "node")
+    return annotate(nodes, shingles, "shingles array<long>")
+
+
+def _by_rarest_shingles(unsettled: DataFrame, percent: int, keep: Keep) -> DataFrame:
+    """Put each node in a ``bucket`` for every shingle that may be the rarest it shares in a link.
+
+    Two nodes whose rarest common shingle is the n-th commonest of one have at most n in common
+    (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008). So a text that
+    strays too far from a large group meets only those that stray in the same place.
+    """
+    n_bytes = (F.octet_length("text") + _NODE_BYTES).alias("n_bytes")
+    shingles = unsettled.select(
+        "node", "component", "n_shingles", n_bytes, F.explode("shingles").alias("bucket")
+    )
+    shared = shingles.groupBy("bucket").count().where(F.col("count") > 1)
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "bucket")
+    most_common, size = F.col("most_common"), F.col("n_shingles")
+    rare = (
+        join_skewed(shingles, shared, ["bucket"])
+        .withColumn("most_common", F.row_number().over(commonest_first).cast("long"))
+        .where(100 * most_common >= percent * size)
+    )
+    rare = keep(rare, "rare-shingles")
+    smallest = rare.groupBy("bucket").agg(F.min(size).alias("smallest"))
+    least_union = size + F.col("smallest") - most_common
+    return join_skewed(rare, smallest, ["bucket"]).where(100 * most_common >= percent * least_union)
+
+
+def _tiles(members: DataFrame, block_bytes: int) -> DataFrame:
+    """Deal the members of mixed buckets into blocks, and each block to the tiles it is in.
 
     A tile is a pair of blocks ``low, high``. The largest component of a bucket has blocks of its
-    own, which meet only those of the strays: its members need no comparison among themselves.
+    own, which meet only those of the strays: its members need no comparison among themselves. Of
+    buckets with the very same members, one is enough.
     """
-    parts = spokes.groupBy("bucket", "component").agg(F.sum("n_bytes").alias("n_bytes"))
-    unsettled = (
+    parts = members.groupBy("bucket", "component").agg(
+        F.sum("n_bytes").alias("n_bytes"), F.bit_xor(F.xxhash64("node")).alias("roll")
+    )
+    mixed = (
         parts.groupBy("bucket")
         .agg(
+            F.bit_xor("roll").alias("roll"),
             F.max(F.struct("n_bytes", "component")).component.alias("largest"),
             F.ceil(F.max("n_bytes") / block_bytes).alias("main_blocks"),
             F.ceil((F.sum("n_bytes") - F.max("n_bytes")) / block_bytes).alias("stray_blocks"),
         )
         .where(F.col("stray_blocks") > 0)
+        .groupBy("roll", "largest", "main_blocks", "stray_blocks")
+        .agg(F.min("bucket").alias("bucket"))
     )
     is_stray, draw = F.col("component") != F.col("largest"), F.xxhash64("node")
     strays, mains = F.col("stray_blocks"), F.col("main_blocks")
     block = F.when(is_stray, F.pmod(draw, strays)).otherwise(strays + F.pmod(draw, mains))
     partners = F.sequence(F.lit(0), F.when(is_stray, strays + mains).otherwise(strays) - 1)
-    dealt = join_skewed(spokes, unsettled, ["bucket"]).select(
+    dealt = join_skewed(members, mixed, ["bucket"]).select(
         "bucket", "node", "component", block.alias("block"), F.explode(partners).alias("partner")
     )
     low, high = F.least("block", "partner"), F.greatest("block", "partner")
@@ -140,16 +188,13 @@ def _tiles(spokes: DataFrame, block_bytes: int) -> DataFrame:
 
 def _link_tile(similarity: Similarity, tile: pa.Table) -> dict:
     """Links that join the components of a tile as all its near pairs would; at most one each."""
-    bucket, low, high = (tile[name][0].as_py() for name in ("bucket", "low", "high"))
+    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
+    sketches = _as_matrix(tile["sketch"])
     blocks, components = tile["block"].to_numpy(), tile["component"].to_numpy().copy()
-    sketches, bands = _as_matrix(tile["sketch"]), _as_matrix(tile["bands"])
-    # A pair that shares several bands is looked at in the first of them only.
-    earlier_bands = bands[:, : tile["bands"][0].as_py().index(bucket)]
     opposite, sets, links = np.flatnonzero(blocks == high), None, {"one": [], "two": []}
     for own in np.flatnonzero(blocks == low):
         others = opposite[opposite > own] if low == high else opposite
         others = others[components[others] != components[own]]
-        others = others[(earlier_bands[others] != earlier_bands[own]).all(axis=1)]
         estimates = similarity.estimate(sketches[own], sketches[others])
         others = others[estimates >= similarity.lowest_estimate]
         if not len(others):
@@ -168,7 +213,7 @@ def _links_across_components(
 ) -> DataFrame:
     link, make = partial(_link_tile, similarity), batch_maker(_LINKS)
     return (
-        tiles.join(suspects.select("node", "bands", "sketch", "text"), "node")
+        tiles.join(suspects.select("node", "sketch", "text"), "node")
         .groupBy("bucket", "low", "high")
         .applyInArrow(lambda tile: pa.Table.from_batches([make(link(tile))]), _LINKS)
     )
@@ -187,11 +232,13 @@ def _components(
     """The nodes with ``component``, a label that exactly the linked ones share."""
     members = keep(_shared_buckets(nodes), "members")
     suspects = keep(_suspects(docs, nodes, members), "suspects")
-    spokes = keep(_spokes(members, suspects), "spokes")
+    spokes = keep(_spokes(members), "spokes")
     by_hubs = connected_components(_links_to_hubs(spokes, suspects, similarity), keep)
 
     spokes = keep(_merged(spokes.withColumn("component", F.col("node")), by_hubs), "labelled")
-    links = _links_across_components(_tiles(spokes, block_bytes), suspects, similarity)
+    unsettled = keep(_unsettled(spokes, suspects, similarity), "unsettled")
+    members = keep(_by_rarest_shingles(unsettled, similarity.percent, keep), "regrouped")
+    links = _links_across_components(_tiles(members, block_bytes), unsettled, similarity)
     by_tiles = connected_components(links, keep)
     alone = nodes.select("digest", "doc_id", "n_shingles", F.col("node").alias("component"))
     return _merged(_merged(alone, by_hubs), by_tiles)

@@ -104,11 +104,15 @@ class Similarity:
         even = F.greatest(1 - 2 * ones / self.sketch_bits, F.lit(1 / self.sketch_bits))
         return 1 + self.sketch_bits / (4 * self.samples) * F.log(even)
 
-    def sketch(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per text the number of distinct shingles, the key of each band, and the odd sketch."""
+    def shingle_hashes(self, texts: Sequence[bytes]) -> list[np.ndarray]:
+        """A 64-bit hash of each text's distinct shingles, which is the same in every batch."""
         words = Words([text.lower() for text in texts])
         hashes = row_hashes(_shingle_columns(words, words.hashes(), self.shingle_words))
-        sets = _distinct_per_text(hashes, words.shingle_counts(self.shingle_words))
+        return _distinct_per_text(hashes, words.shingle_counts(self.shingle_words))
+
+    def sketch(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per text the number of distinct shingles, the key of each band, and the odd sketch."""
+        sets = self.shingle_hashes(texts)
         numbers = np.arange(self.samples, dtype=np.uint64)
         multipliers = row_hashes([numbers + 1]).astype(np.uint32) | 1
         minima = np.full((len(texts), self.samples), 2**32 - 1, np.uint32)

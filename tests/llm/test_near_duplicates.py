@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from deskhours.llm import near_duplicates
 from deskhours.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from deskhours.llm.odd_sketch import Similarity
+from deskhours.workspace import materialize
 from tests.llm import brute_force
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -82,6 +83,35 @@ def test_a_large_component_meets_only_the_strays_of_its_bucket(spark):
     assert max(sizes) < 200
 
 
+def test_links_are_complete_even_if_the_hubs_find_none(spark, monkeypatch):
+    monkeypatch.setattr(
+        near_duplicates, "_links_to_hubs", lambda *_: frame(spark, [], "one long, two long")
+    )
+    monkeypatch.setattr(near_duplicates, "_spokes", lambda members: members)
+    texts = [edited(prose(1, 100 + edits % 30), edits % 5, edits) for edits in range(80)]
+    texts += [numbered_words(0, size) for size in (104, 84, 68, 55)]
+    texts += [numbered_words(1000 + 10 * step, 1094 + 10 * step) for step in range(5)]
+
+    found = by_id(find_near_duplicates(docs_of(spark, texts), block_bytes=20_000))
+
+    expected = brute_force.near_duplicate_groups(texts, 5)
+    assert [(row.n_shingles, row.component_id) for row in found] == expected
+    assert [row.component_id for row in found[80:]] == [80, 80, 80, 83, *[84] * 5]
+
+
+def test_strays_with_edits_of_their_own_do_not_meet_their_whole_group(spark):
+    def varied(node, edits):
+        return [*range(edits, 100), *range(1000 * (node + 1), 1000 * (node + 1) + edits)]
+
+    rows = [(node, 0, 100, "", varied(node, 3)) for node in range(200)]
+    rows += [(node, node, 100, "", varied(node, 12)) for node in range(200, 400)]
+    schema = "node long, component long, n_shingles long, text string, shingles array<long>"
+
+    members = near_duplicates._by_rarest_shingles(frame(spark, rows, schema), 80, materialize)
+
+    assert rows_of(members.select("component").distinct()) == [(0,)]
+
+
 def test_null_and_repeated_ids_leave_one_row_of_each_group(spark):
     text, other, unnamed = (prose(seed, 200) for seed in range(3))
     rows = [document(None, text), *[document(5, text + " th")] * 2, document(9, text)]
