@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from array import array
 from collections.abc import Callable, Sequence
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -19,8 +20,13 @@ from deskhours.llm.words import slices
 
 TOKEN_ID = np.dtype("<u4")
 _DEFAULT_FILE = "byte_bpe_50k.json"
-_REMEMBERED_SEGMENTS, _LONGEST_REMEMBERED = 600_000, 32
-_SEGMENTS_PER_CALL = 4096
+_MEMO_BYTES, _MEMO_CHUNKS = 24 << 20, 256
+
+# Latin and Cyrillic words, which the pattern leaves whole, so they can go straight to the model.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏЀ-џ]+")
+# Byte-level vocabularies spell the bytes that do not print as the characters from U+0100 on.
+_UNPRINTED_BYTES = (*range(0x21), *range(0x7F, 0xA1), 0xAD)
+_BYTE_SPELLING = dict(enumerate(range(256))) | dict(zip(_UNPRINTED_BYTES, range(256, 512)))
 
 _OTHER, _LETTER, _DIGIT, _MARK, _SPACE = range(5)
 
@@ -45,19 +51,53 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], _DEFAULT_FILE)
 
 
+class Memo:
+    """Remembers what a function of bytes returned, in Arrow arrays of about ``max_bytes``.
+
+    When they are full, the entries go that were not asked for again since they last were.
+    """
+
+    def __init__(self, compute: Callable[[bytes], bytes], max_bytes: int):
+        self._compute, self._max_bytes = compute, max_bytes
+        self._entries = pa.table(dict.fromkeys(["key", "result"], pa.array([], pa.large_binary())))
+        self._reused = np.zeros(0, np.bool_)
+
+    def results(self, keys: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
+        """The result for each of some distinct keys."""
+        places = pc.index_in(self._entries["key"], keys).fill_null(-1).to_numpy()
+        asked = places >= 0
+        missing = np.delete(np.arange(len(keys)), places[asked])
+        new_keys = keys.take(missing)
+        computed = map(self._compute, new_keys.to_numpy(zero_copy_only=False))
+        new = pa.table({"key": new_keys, "result": pa.array(computed, pa.large_binary())})
+        found = pa.concat_tables([self._entries.filter(asked), new])["result"].combine_chunks()
+
+        self._entries = pa.concat_tables([self._entries, new])
+        self._reused = np.append(self._reused | asked, np.zeros(len(new), np.bool_))
+        if self._entries.nbytes > self._max_bytes:
+            self._entries = self._entries.filter(self._reused)
+            self._reused = np.zeros(len(self._entries), np.bool_)
+            pa.default_memory_pool().release_unused()
+        if self._entries["key"].num_chunks > _MEMO_CHUNKS:
+            self._entries = self._entries.combine_chunks()
+        return found.take(np.argsort(np.append(places[asked], missing)))
+
+
 class Encoder:
     """Gives the ids that the tokenizer gives for whole texts, but encodes each word only once.
 
     Byte-level BPE first splits a text by a fixed pattern and never merges across those splits. The
-    pattern always splits between a visible character and white space, and between a letter and
-    punctuation. Texts are cut into segments at such places, and the ids of recent segments are
-    remembered. Other kinds of tokenizer, and texts that hold an added token, are encoded whole.
+    pattern always splits between a visible character and white space, between a letter and
+    punctuation, and between a lone line feed and a letter. Texts are cut into segments at such
+    places, and the ids of a bounded number of segments are remembered. Other kinds of tokenizer,
+    and texts that hold an added token, are encoded whole.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
         settings = json.loads(definition)
         splitter = settings["pre_tokenizer"] or {}
         self._splits_by_pattern = (
@@ -66,16 +106,17 @@ class Encoder:
             and not splitter["add_prefix_space"]
             and settings["normalizer"] is None
             and not settings["model"].get("dropout")
+            and not any(_PLAIN_WORD.match(token["content"]) for token in settings["added_tokens"])
         )
         self._added_tokens = [token["content"].encode() for token in settings["added_tokens"]]
-        self._remembered: dict[bytes, bytes] = {}
+        self._memo = Memo(self._encode_segment, _MEMO_BYTES)
 
     def encode(self, texts: Sequence[bytes], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and the number of ids of each."""
         data, text_bounds = b"".join(texts), offsets([len(text) for text in texts])
         cuts = self._cuts(texts, data, text_bounds)
         segments = slices(data, cuts).dictionary_encode()
-        encoded = self._ids_of(segments.dictionary.to_numpy(zero_copy_only=False))
+        encoded = self._memo.results(segments.dictionary)
         _, byte_bounds, id_bytes = encoded.take(segments.indices).buffers()
         bounds = np.frombuffer(byte_bounds, np.int64)[np.searchsorted(cuts, text_bounds)]
         bounds //= TOKEN_ID.itemsize
@@ -92,25 +133,21 @@ class Encoder:
             visible = (values[:-2] >= 0xC3) & (values[:-2] <= 0xDF)
             visible |= (before != _OTHER) & (before != _SPACE)
             cuts[2:-1] = visible & (after == _SPACE) | (before == _LETTER) & (after == _MARK)
+            cuts[1:-1] |= cuts[:-2] & (values[:-1] == ord("\n")) & (kinds[1:] == _LETTER)
             for number, text in enumerate(texts):
                 if any(token in text for token in self._added_tokens):
                     cuts[text_bounds[number] : text_bounds[number + 1]] = False
         cuts[text_bounds] = True
         return np.flatnonzero(cuts)
 
-    def _ids_of(self, segments: Sequence[bytes]) -> pa.LargeBinaryArray:
-        if len(self._remembered) > _REMEMBERED_SEGMENTS:
-            self._remembered.clear()
-        encoded = list(map(self._remembered.get, segments))
-        missing = [number for number, ids in enumerate(encoded) if ids is None]
-        for numbers in batched(missing, _SEGMENTS_PER_CALL):
-            strings = [segments[number].decode(errors="replace") for number in numbers]
-            encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            for number, encoding in zip(numbers, encodings):
-                encoded[number] = array("I", encoding.ids).tobytes()
-                if len(segments[number]) <= _LONGEST_REMEMBERED:
-                    self._remembered[segments[number]] = encoded[number]
-        return pa.array(encoded, pa.large_binary())
+    def _encode_segment(self, segment: bytes) -> bytes:
+        text = segment.decode(errors="replace")
+        if self._splits_by_pattern and _PLAIN_WORD.fullmatch(text):
+            spelled = segment.decode("latin-1").translate(_BYTE_SPELLING)
+            ids = [token.id for token in self._model.tokenize(spelled)]
+        else:
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        return array("I", ids).tobytes()
 
 
 def shared_encoder(spark: SparkSession, vocabulary: str | None = None) -> Callable[[], Encoder]:

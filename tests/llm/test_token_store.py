@@ -11,13 +11,14 @@ from tokenizers import Tokenizer
 
 from deskhours.llm.addressable_codes import TokenFile
 from deskhours.llm.token_store import read_manifest, read_token_store, write_token_store
-from deskhours.llm.tokenizer import Encoder, default_vocabulary
+from deskhours.llm.tokenizer import Encoder, Memo, default_vocabulary
 from deskhours.sources import folders
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, docs_of, document, prose, table_of
 from tests.support import Stop, stop_at
 
-FRAGMENTS = [*" \n\t\r\x1c\x85\xa0\u2003\u3000'.!7aZé\u0301ßя中🦊", "'s", "'ll", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x1c\x85\xa0\u2003\u3000'.!7aZéíà×\u0301ßя中🦊", "'s", "'ll", "the"]
+FRAGMENTS += ["<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), min_size=1)
 
 
@@ -36,6 +37,26 @@ def test_encoding_by_segments_equals_encoding_whole_texts(encoder, texts):
     assert list(ids) == list(np.concatenate(expected))
 
 
+def test_every_character_of_up_to_two_bytes_is_encoded_as_the_library_does(encoder):
+    texts = [f"a{character} {character}b\n" for character in map(chr, range(0x800))]
+
+    ids, _ = encoder.encode([text.encode() for text in texts], 0)
+
+    assert list(ids) == list(np.concatenate(brute_force.token_ids(texts, 0)))
+
+
+def test_a_full_memo_keeps_what_was_asked_for_again():
+    computed = []
+    memo = Memo(lambda key: computed.append(key) or key.upper(), max_bytes=200)
+
+    for number in range(300):
+        keys = [b"rare %d" % (number % 100), b"common"]
+        results = memo.results(pa.array(keys, pa.large_binary()))
+        assert results.to_pylist() == [key.upper() for key in keys]
+
+    assert (computed.count(b"common"), computed.count(b"rare 0")) == (1, 3)
+
+
 def test_other_kinds_of_tokenizer_get_whole_texts():
     path, text = Path(default_vocabulary()).with_name("word_bpe_49k.json"), "It's  two\nWords."
 
