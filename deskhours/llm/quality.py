@@ -1,8 +1,8 @@
 """Telling prose from junk by how far a document is from what is usual in a language.
 
 Two histograms describe a text: its characters by class, and its words as each of a language's most
-common words or any other. Both are compared with the language's own by the Jensen-Shannon
-distance. The references are learned from the corpus itself.
+common words, mere punctuation, or any other. Both are compared with the language's own by the
+Jensen-Shannon distance. The references are learned from the corpus itself.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ _UNLABELLED = "und"
 _SYMBOLS, _WHITE_SPACE = b"#*$%&|<>", b" \t\n\v\f\r"
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 _REPEAT_WINDOW = 3
+# All words that consist of punctuation alone are counted as this one.
+_PUNCTUATION = b""
 _SHARE_STEPS = 1000
 
 CHARACTER_CLASSES = ("lower", "upper", "uncased", "digit", "space", "stop", "symbol", "other")
@@ -59,12 +61,15 @@ class QualityRules:
     of them lie in three-word windows that it repeats. Otherwise its distances decide. A short text
     is far from any reference by chance alone, so each limit is widened by the divergence that a
     sample of its length has on average.
+
+    Common words make up more of some languages than of others. ``max_word_distance`` is therefore
+    a fraction of the distance that a text without any of them has.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     max_class_distance: float = 0.25
-    max_word_distance: float = 0.33
+    max_word_distance: float = 0.7
     common_words: int = 24
     min_reference_docs: int = 5
 
@@ -77,6 +82,10 @@ class Reference:
     words: list[bytes]
     word_shares: np.ndarray
 
+    def foreign_distance(self) -> float:
+        """The word distance of a text that has none of the common words."""
+        return float(jensen_shannon(np.eye(len(self.word_shares))[-1], self.word_shares))
+
 
 def jensen_shannon(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
     """The distance, from 0 to 1, between each row of counts and a distribution."""
@@ -138,6 +147,12 @@ def _repeated_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
+def _spellings(words: Words) -> pa.LargeBinaryArray:
+    """The vocabulary as the histograms count it."""
+    is_word = pc.match_substring_regex(words.vocabulary, r"[0-9A-Za-z\x80-\xFF]")
+    return pc.if_else(is_word, words.vocabulary, pa.scalar(_PUNCTUATION, pa.large_binary()))
+
+
 def _tally(batch: pa.RecordBatch, rules: QualityRules) -> dict:
     """Per language, how often each word is used, and how many texts have each share of a class."""
     texts, langs = texts_of(batch), batch["lang"].dictionary_encode()
@@ -149,7 +164,7 @@ def _tally(batch: pa.RecordBatch, rules: QualityRules) -> dict:
     used, uses = np.unique(used, return_counts=True)
     of_words = {
         "lang": langs.dictionary.take(used // size),
-        "word": words.vocabulary.take(used % size),
+        "word": _spellings(words).take(used % size),
         "count": uses,
     }
     counts = _class_counts(texts)[usable]
@@ -207,19 +222,18 @@ def learn_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> d
         raise ValueError(f"lang has over {MAX_REFERENCES} values; it should name languages")
     references = {}
     for row in languages:
-        classes, uses = np.array(row.class_shares), [entry["count"] for entry in row.common]
-        references[row.lang] = Reference(
-            classes / max(classes.sum(), 1),
-            [bytes(entry.word) for entry in row.common],
-            np.array([*uses, row.total - sum(uses)]) / row.total,
-        )
+        classes = np.array(row.class_shares)
+        uses = {bytes(entry.word): entry["count"] for entry in row.common}
+        uses.setdefault(_PUNCTUATION, 0)
+        word_shares = np.array([*uses.values(), row.total - sum(uses.values())]) / row.total
+        references[row.lang] = Reference(classes / max(classes.sum(), 1), list(uses), word_shares)
     return references
 
 
-def _word_counts(words: Words, common: list[bytes]) -> np.ndarray:
+def _word_counts(words: Words, spellings: pa.Array, common: list[bytes]) -> np.ndarray:
     """Per text, the uses of each common word and then of all other words."""
     kinds = len(common) + 1
-    places = pc.index_in(words.vocabulary, pa.array(common, pa.large_binary()))
+    places = pc.index_in(spellings, pa.array(common, pa.large_binary()))
     cells = words.text_numbers * kinds + places.fill_null(len(common)).to_numpy()[words.codes]
     return np.bincount(cells, minlength=len(words.counts) * kinds).reshape(-1, kinds)
 
@@ -228,16 +242,18 @@ def _compare(
     texts: list[bytes], words: Words, references: Mapping[str, Reference], rules: QualityRules
 ) -> tuple[np.ndarray, dict]:
     """Whether each text is close to the reference nearest to its words, and how close."""
-    classes = _class_counts(texts)
+    classes, spellings = _class_counts(texts), _spellings(words)
     close, nearest = np.ones(len(texts), np.bool_), np.full(len(texts), None)
-    class_distance, word_distance = np.full((2, len(texts)), np.inf)
+    class_distance, word_distance, least = np.full((3, len(texts)), np.inf)
     for lang, reference in references.items():
-        uses = _word_counts(words, reference.words)
+        uses = _word_counts(words, spellings, reference.words)
+        foreign = reference.foreign_distance()
         by_words = jensen_shannon(uses, reference.word_shares)
         by_classes = jensen_shannon(classes, reference.class_shares)
-        fits = _within(by_words, rules.max_word_distance, uses.shape[1], words.counts)
+        fits = _within(by_words, rules.max_word_distance * foreign, uses.shape[1], words.counts)
         fits &= _within(by_classes, rules.max_class_distance, classes.shape[1], words.counts)
-        nearer = (by_words < word_distance) & (words.counts > 0)
+        nearer = (by_words / foreign < least) & (words.counts > 0)
+        least[nearer] = by_words[nearer] / foreign
         close[nearer], nearest[nearer] = fits[nearer], lang
         class_distance[nearer], word_distance[nearer] = by_classes[nearer], by_words[nearer]
     unmeasured = np.isinf(word_distance)

@@ -46,6 +46,21 @@ def test_junk_is_rejected_and_prose_is_kept_whatever_its_label(spark):
     assert [row.reference_lang for row in found[59:62]] == ["fr", "en", "en"]
 
 
+def test_junk_does_not_pass_as_a_language_with_few_common_words(spark):
+    def reference(words, share):
+        shares = np.array([*[share / len(words)] * len(words), 0, 1 - share])
+        return quality.Reference(np.array([0.85, 0, 0, 0, 0.15, 0, 0, 0]), [*words, b""], shares)
+
+    references = {"en": reference([b"th", b"er"], 0.2), "xx": reference([b"zz"], 0.1)}
+    rare_words = [word for word in prose(1, 3000).split() if len(word) > 4]
+    texts = [prose(0, 300), " ".join(rare_words), " - ".join(rare_words[:40])]
+
+    found = by_id(quality.assess_quality(docs_of(spark, texts), references=references))
+
+    assert [row.kept for row in found] == [True, False, False]
+    assert not any(row.base_failed for row in found)
+
+
 def test_references_come_from_all_documents_however_they_are_partitioned(spark):
     texts = [prose(n, 200) for n in range(12)]
     docs = docs_of(spark, [*texts, "spam " * 5000])
