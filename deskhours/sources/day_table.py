@@ -105,6 +105,7 @@ class DayTable:
             "schema": rows.schema.jsonValue(),
             "progress": progress,
             "staged": True,
+            "new": sorted(staged - self._day_folders(self.path)),
             "emptied": sorted(day.isoformat() for day in emptied),
         }
         folders.write_note(self.spark, self._note_path, note)
@@ -130,17 +131,28 @@ class DayTable:
         note = folders.read_note(self.spark, self._note_path)
         if note.pop("staged", False):
             schema = StructType.fromJson(note["schema"])
-            due, present = self._day_folders(self._staged_path), self._day_folders(self.path)
-            for name in due - present:
-                folders.move(self.spark, f"{self._staged_path}/{name}", f"{self.path}/{name}")
-            staged = self.spark.read.schema(schema).parquet(self._staged_path)
-            if due & present:
+            due, new = self._day_folders(self._staged_path), set(note.pop("new"))
+            for name in due & new:
+                self._move_in(name)
+            reader = self.spark.read.schema(schema).option("basePath", self._staged_path)
+            staged = reader.parquet(*(f"{self._staged_path}/{name}" for name in due - new))
+            if due - new:
                 self._write(staged, "dynamic")
             for day in note.pop("emptied"):
                 store(staged.drop(self.day_column).limit(0), f"{self.path}/{self.day_column}={day}")
             folders.write_note(self.spark, self._note_path, note)
         return note
 
+    def _move_in(self, name: str) -> None:
+        """Rename a new day's folder. Object stores do that file by file, and may stop halfway."""
+        source, target = f"{self._staged_path}/{name}", f"{self.path}/{name}"
+        if not folders.exists(self.spark, target):
+            folders.move(self.spark, source, target)
+            return
+        arrived = folders.names_in(self.spark, target)
+        for file in set(folders.names_in(self.spark, source)).difference(arrived):
+            folders.move(self.spark, f"{source}/{file}", f"{target}/{file}")
+
     def _rebalanced(self, rows: DataFrame) -> DataFrame:
         return rows.hint("rebalance", self.day_column)
 

@@ -274,3 +274,15 @@ def test_a_stopped_merge_happens_whole_or_not_at_all(
     reopened = DayTable(spark, str(tmp_path))
     assert reopened.progress() == progress
     assert rows_of(reopened.read()) == [(MONDAY, samples)]
+
+
+def test_a_new_day_whose_rename_stopped_halfway_is_completed(spark, tmp_path, monkeypatch):
+    rows = counts(spark, (MONDAY, 1), (MONDAY, 2)).repartitionByRange(2, "samples")
+    stop_at(monkeypatch, folders, "move", 1)
+    with pytest.raises(Stop):
+        DayTable(spark, str(tmp_path)).revise(rows, rebalance=False)
+    first, _ = (tmp_path / f"_staged/rows/day={MONDAY}").glob("part-*")
+    (tmp_path / f"day={MONDAY}").mkdir()
+    first.rename(tmp_path / f"day={MONDAY}" / first.name)
+
+    assert rows_of(DayTable(spark, str(tmp_path)).read()) == [(MONDAY, 1), (MONDAY, 2)]
