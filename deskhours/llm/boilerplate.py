@@ -22,26 +22,31 @@ def _line_keys() -> Column:
     return F.transform(trimmed, lambda line: F.when(line != "", F.xxhash64(line)))
 
 
+def _distinct_pages(rows: DataFrame) -> DataFrame:
+    """``site, page, keys, copies``: each text of a site once, as the hashes of its lines."""
+    keyed = rows.select("site", digest().alias("page"), _line_keys().alias("keys"))
+    return keyed.groupBy("site", "page", "keys").agg(F.count("*").alias("copies"))
+
+
 def _frequent_lines(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
     """``site, line`` for each line that is boilerplate on a site."""
     counts = (
-        pages.select("site", F.explode(F.array_distinct(_line_keys())).alias("line"))
+        pages.select("site", "copies", F.explode(F.array_distinct("keys")).alias("line"))
         .where(F.col("line").isNotNull())
         .groupBy("site", "line")
-        .agg(F.count("*").alias("pages"))
+        .agg(F.sum("copies").alias("pages"))
         .where(F.col("pages") >= min_pages)
     )
-    totals = pages.groupBy("site").agg(F.count("*").alias("site_pages"))
+    totals = pages.groupBy("site").agg(F.sum("copies").alias("site_pages"))
     shares = join_null_safe(counts, totals, ["site"])
     return shares.where(F.col("pages") / F.col("site_pages") > max_ratio).select("site", "line")
 
 
 def _lines_to_drop(pages: DataFrame, frequent: DataFrame) -> DataFrame:
     """``site, page, dropped``: the numbers of the boilerplate lines of each distinct page."""
-    keyed = pages.withColumn("page", digest())
-    lines = keyed.select("site", "page", F.posexplode(_line_keys()).alias("number", "line"))
+    lines = pages.select("site", "page", F.posexplode("keys").alias("number", "line"))
     hits = join_null_safe(lines.dropna(subset="line"), frequent, ["site", "line"], "semi")
-    return hits.groupBy("site", "page").agg(F.collect_set("number").alias("dropped"))
+    return hits.groupBy("site", "page").agg(F.collect_list("number").alias("dropped"))
 
 
 def find_boilerplate(
@@ -62,8 +67,8 @@ def find_boilerplate(
     """
     rows = shield(docs)
     rows = rows.withColumn("site", F.col(rows.columns[docs.columns.index(site)]))
-    pages = rows.select("site", "text")
     with scratch(docs.sparkSession, "boilerplate") as keep:
+        pages = keep(_distinct_pages(rows), "pages")
         frequent = keep(_frequent_lines(pages, max_ratio, min_pages), "frequent")
         dropped = materialize(_lines_to_drop(pages, frequent), "boilerplate-lines")
 
