@@ -22,8 +22,11 @@ def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines that a source repeats; a document that held nothing else goes."""
-    return boilerplate.strip_boilerplate(docs, site="source")
+    """Cut the lines that a source repeats; a document that held nothing else goes.
+
+    Exact copies count as one page, so a much-copied text reaches the next stage and stays once.
+    """
+    return boilerplate.strip_boilerplate(docs, site="source", count_copies=False)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

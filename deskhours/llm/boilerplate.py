@@ -50,7 +50,12 @@ def _lines_to_drop(pages: DataFrame, frequent: DataFrame) -> DataFrame:
 
 
 def find_boilerplate(
-    docs: DataFrame, *, site: str = "source", max_ratio: float = 0.02, min_pages: int = 5
+    docs: DataFrame,
+    *,
+    site: str = "source",
+    max_ratio: float = 0.02,
+    min_pages: int = 5,
+    count_copies: bool = True,
 ) -> DataFrame:
     """Add ``n_lines``, ``n_removed`` and ``clean_text``, the text without its site's boilerplate.
 
@@ -63,12 +68,17 @@ def find_boilerplate(
     Pages without a site form one site. A null or empty text has no lines and stays as it is, but
     counts as a page.
 
+    An article that a site holds often enough would lose all its lines in every copy. Where copies
+    are removed only later, turn ``count_copies`` off: equal texts of a site then count as one page.
+
     Only hashes of lines are counted, by site and line, so a large site is spread over all tasks.
     """
     rows = shield(docs)
     rows = rows.withColumn("site", F.col(rows.columns[docs.columns.index(site)]))
     with scratch(docs.sparkSession, "boilerplate") as keep:
         pages = keep(_distinct_pages(rows), "pages")
+        if not count_copies:
+            pages = pages.withColumn("copies", F.lit(1))
         frequent = keep(_frequent_lines(pages, max_ratio, min_pages), "frequent")
         dropped = materialize(_lines_to_drop(pages, frequent), "boilerplate-lines")
 
@@ -86,7 +96,9 @@ def find_boilerplate(
     return unshield(rows, docs, _RESULTS)
 
 
-def strip_boilerplate(docs: DataFrame, *, site: str = "source", **options: float) -> DataFrame:
+def strip_boilerplate(
+    docs: DataFrame, *, site: str = "source", **options: float | bool
+) -> DataFrame:
     """``docs`` with ``text`` cleaned by ``find_boilerplate`` and ``n_chars``, if any, to match.
 
     A page that held nothing but boilerplate goes. Pages that lose no line stay unchanged.

@@ -50,6 +50,15 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_columns(spark, folder):
     assert sorted(docs.collect()) == [(*document(*own), *["mine"] * 4) for own in CLEAN.items()]
 
 
+def test_a_much_copied_text_loses_its_footer_and_nothing_else(spark, folder):
+    texts = [CLEAN[n] for n in range(1, 6)] + [CLEAN[6]] * 20
+    rows = [document(n, f"{text}\n{FOOTER}") for n, text in enumerate(texts)]
+
+    stripped = corpus_pipeline.strip_boilerplate(spark, table_of(spark, rows), folder)
+
+    assert sorted(stripped.collect()) == [document(*own) for own in enumerate(texts)]
+
+
 @pytest.mark.parametrize("texts", [list(CLEAN.values()), []], ids=["clean", "empty"])
 def test_a_run_packs_every_token_of_what_is_kept(spark, folder, texts):
     rows = [document(*own) for own in enumerate(texts)]
