@@ -4,15 +4,22 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of th
 on everything that the stage before it kept. All but the last return the columns they were given,
 further ones included. Null, empty and repeated values are handled as each operator documents it,
 and an empty table stays empty.
+
+``spark-submit corpus_pipeline.py TABLES OUTPUT`` runs them as a job that can be started again.
 """
 
 from __future__ import annotations
 
+import argparse
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskhours.llm import boilerplate, decontamination, near_duplicates, packing, quality
 from deskhours.llm.queries import read_table
+from deskhours.sources import folders
 from deskhours.workspace import materialize, scratch
 
 
@@ -61,3 +68,53 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for name, stage in cleaning:
             docs = keep(stage(spark, docs, sf_dir), name)
         return materialize(last_stage(spark, docs, sf_dir), last_name)
+
+
+def _fingerprint(table: DataFrame) -> int | None:
+    """A hash of the paths, sizes and times of the files behind a table's rows."""
+    facts = (f"_metadata.file_{fact}" for fact in ("path", "size", "modification_time"))
+    files = table.select(F.xxhash64(*facts).alias("file")).distinct()
+    return files.agg(F.bit_xor("file")).first()[0]
+
+
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> dict[str, str]:
+    """Keep each stage's result as a table in ``output``; return the tables' paths by stage.
+
+    ``output/_run.json`` lists a table once it is complete, so after a stop the same call goes on
+    with the first stage that is not listed. What a stopped stage wrote is never read. An ``output``
+    that holds anything but a run over the very same files is refused.
+    """
+    folders.require_apart(spark, sf_dir, output)
+    tables = {name: read_table(spark, sf_dir, name) for name in ("documents", "benchmark")}
+    inputs = {name: _fingerprint(table) for name, table in tables.items()}
+    note_path = f"{output}/_run.json"
+    if not folders.names_in(spark, output):
+        folders.write_note(spark, note_path, {"inputs": inputs, "finished": {}})
+    note = folders.read_note(spark, note_path)
+    if note.get("inputs") != inputs:
+        raise FileExistsError(f"{output} holds no run over these tables; name a new folder")
+
+    docs, finished = tables["documents"], note["finished"]
+    for name, stage in STAGES:
+        if name not in finished:
+            table = f"{name}-{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(f"{output}/{table}")
+            finished[name] = table
+            folders.write_note(spark, note_path, note)
+        docs = spark.read.parquet(f"{output}/{finished[name]}")
+    return {name: f"{output}/{table}" for name, table in finished.items()}
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder, or that of a stopped run to go on with")
+    options = parser.parse_args(arguments)
+    builder = SparkSession.builder.appName("corpus pipeline").config("spark.ui.enabled", False)
+    spark = builder.getOrCreate()
+    for name, path in run_into(spark, options.tables, options.output).items():
+        print(f"{name}: {spark.read.parquet(path).count():,} rows in {path}")
+
+
+if __name__ == "__main__":
+    main()

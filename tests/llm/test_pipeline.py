@@ -69,3 +69,33 @@ def test_a_run_packs_every_token_of_what_is_kept(spark, folder, texts):
     expected = b"".join(map(np.ndarray.tobytes, brute_force.token_ids(texts, 1)))
     assert b"".join(piece.ids for piece in pieces) == expected
     assert all(piece.offset + piece.length <= 2048 for piece in pieces)
+
+
+def test_a_stopped_job_goes_on_where_it_was_unless_its_input_changed(
+    spark, folder, tmp_path_factory, monkeypatch
+):
+    documents, output = f"{folder}/documents.parquet", str(tmp_path_factory.mktemp("output"))
+    docs = table_of(spark, [document(n, "text") for n in range(4)])
+    docs.write.parquet(documents)
+    calls = []
+
+    def first(spark, docs, sf_dir):
+        calls.append("first")
+        return docs.where("doc_id > 0")
+
+    def second(spark, docs, sf_dir):
+        calls.append("second")
+        stops = F.lit(calls.count("second") == 1) & (F.col("doc_id") == 3)
+        return docs.where(F.when(stops, F.raise_error("stopped")).otherwise(F.col("doc_id") > 1))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run_into(spark, folder, output)
+
+    tables = corpus_pipeline.run_into(spark, folder, output)
+
+    assert calls == ["first", "second", "second"]
+    assert sorted(row.doc_id for row in spark.read.parquet(tables["second"]).collect()) == [2, 3]
+    docs.write.mode("append").parquet(documents)
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run_into(spark, folder, output)
