@@ -234,8 +234,10 @@ class SitePresence(StreamJob):
 
     def _by_site(self, seen: DataFrame) -> DataFrame:
         start = clock.from_seconds(F.unix_seconds("window.start"))
+        # Spark sizes a batch by its input, not by the state that it releases. Without the hint, a
+        # small or empty batch that closes many periods would broadcast all their entries.
         return (
-            seen.join(self.employees, "username")
+            seen.join(self.employees.hint("shuffle_hash"), "username")
             .groupBy("site", start.alias("period_start"))
             .agg(
                 F.sum("samples").alias("samples"),

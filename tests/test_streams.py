@@ -208,6 +208,21 @@ def test_site_presence_writes_finished_periods_and_counts_overdue_rows(spark, fo
     assert job.too_late_rows() == 1
 
 
+def test_site_presence_never_broadcasts_the_periods_it_closes(
+    spark, folder, send, monkeypatch, capsys
+):
+    staff = [(f"user{n}", "north") for n in range(100)]
+    job = SitePresence(spark, folder, frame(spark, staff, "username string, site string"))
+    write = job.periods.write
+    monkeypatch.setattr(job.periods, "write", lambda *own: own[0].explain() or write(*own))
+
+    send(job, sample("user1", on_monday("09:00")), sample("user2", on_monday("15:00")))
+
+    plans = capsys.readouterr().out
+    assert "Join" in plans and "Broadcast" not in plans
+    assert job.periods.read().count() == 3
+
+
 def test_no_shows_are_raised_at_the_deadline_and_settled_later(spark, folder, send):
     due = [(n, user, date(2024, 1, 1)) for n, user in enumerate(["here", "late", "slow", "away"])]
     job = NoShows(spark, folder, frame(spark, due, "employee_id long, username string, day date"))
