@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskhours.functions import clock
@@ -21,8 +21,9 @@ from deskhours.workspace import cached
 class SampleIngest(StreamJob):
     """Lands every distinct sample once, by day, and quarantines undated and overdue rows.
 
-    No copy of a sample is admitted later than ``max_delay_hours`` after it was taken, so from
-    then on the sample is forgotten.
+    The state has one entry per login, workstation and clock hour, so their names are shuffled and
+    stored once for all the hour's samples. No copy of a sample is admitted later than
+    ``max_delay_hours`` after it was taken, so that long after its end the hour is forgotten.
     """
 
     _COLUMNS = ("datetime", "username", "workstation", "keyboard", "mouse", "application")
@@ -40,16 +41,7 @@ class SampleIngest(StreamJob):
         )
 
     def flows(self, feed: DataFrame) -> list[Flow]:
-        # An aggregation, unlike dropDuplicates, collapses a flood of copies before the shuffle.
-        # The current timestamp is fixed per batch, so it tells which batch saw a sample first.
-        new_samples = (
-            feeds.timely_samples(feed, self.max_delay)
-            .withColumn("batch_time", F.current_timestamp())
-            .groupBy("event_time", *self._COLUMNS)
-            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-            .where("is_new")
-            .select(*self._COLUMNS)
-        )
+        new_samples = self._first_copies(feeds.timely_samples(feed, self.max_delay))
         reason = F.when(F.col("datetime").isNull(), "undated").otherwise("too_late")
         refused = feed.where(~feeds.came_in_time(self.max_delay)).withColumn("reason", reason)
         return [
@@ -57,6 +49,29 @@ class SampleIngest(StreamJob):
             Flow("quarantine", refused, self.quarantine.write),
         ]
 
+    def _first_copies(self, timely: DataFrame) -> DataFrame:
+        # An aggregation, unlike dropDuplicates, collapses a flood of copies before the shuffle.
+        # The current timestamp is fixed per batch, so it tells which batch saw a sample.
+        now, seen = F.current_timestamp(), F.col("seen")
+        sample = F.struct("datetime", "keyboard", "mouse", "application").alias("sample")
+        sightings = F.transform(
+            F.collect_set(F.struct(sample, "batch_time")),
+            lambda own: F.struct(own.sample.alias("sample"), (own.batch_time == now).alias("new")),
+        )
+
+        def is_first(own: Column, place: Column) -> Column:
+            """In sorted order, a copy comes right after the sighting of an earlier batch."""
+            return own.new & ~own.sample.eqNullSafe(F.get(seen, place - 1).sample)
+
+        return (
+            timely.withColumn("batch_time", now)
+            .groupBy("username", "workstation", F.window("event_time", "1 hour"))
+            .agg(F.sort_array(sightings).alias("seen"))
+            .select("username", "workstation", F.explode(F.filter(seen, is_first)).alias("first"))
+            .select("username", "workstation", "first.sample.*")
+            .select(*self._COLUMNS)
+        )
+
     def result(self) -> DataFrame:
         return self.samples.read().select(*self._COLUMNS)
 

@@ -22,9 +22,14 @@ _REQUIRED_SETTINGS = {
     "spark.sql.streaming.multipleWatermarkPolicy": "min",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
-# Unless the session names a state store, state is kept on disk instead of on the heap.
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Unless the session says otherwise, state is kept on disk instead of on the heap, tightly packed.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.compression": "zstd",
+    "spark.sql.streaming.stateStore.rocksdb.blockSizeKB": "16",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -68,7 +73,7 @@ class StreamJob(ABC):
         ``settings`` are Spark settings that hold for this job alone.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        state_store = {_STATE_STORE: self.spark.conf.get(_STATE_STORE, _ROCKSDB)}
+        state_store = {key: self.spark.conf.get(key, own) for key, own in _STATE_DEFAULTS.items()}
         # A query copies the session's settings when it starts, so they can be put back at once.
         with configured(self.spark, {**state_store, **(settings or {}), **_REQUIRED_SETTINGS}):
             return [

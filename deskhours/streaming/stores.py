@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deskhours.sources import folders
-from deskhours.workspace import store
+from deskhours.workspace import partitioned_writes, store
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -30,7 +30,8 @@ class BatchTable:
     def write(self, rows: DataFrame, batch_id: int) -> None:
         writer = rows.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
         writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*self.partition_by, "batch").parquet(self.path)
+        with partitioned_writes(rows.sparkSession):
+            writer.partitionBy(*self.partition_by, "batch").parquet(self.path)
 
     def read(self, up_to_batch: int | None = None) -> DataFrame:
         rows = read_or_empty(self.spark, self.path, f"{self.schema}, batch long")

@@ -14,6 +14,7 @@ from deskhours.sources import folders
 
 LOCAL_FOLDER_VARIABLE = "DESKHOURS_LOCAL_FOLDER"
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
 
 Keep = Callable[[DataFrame, str], DataFrame]
 
@@ -74,6 +75,13 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def partitioned_writes(spark: SparkSession) -> Iterator[None]:
+    """Let a task keep a file open for each of a month's days, instead of sorting its rows first."""
+    with configured(spark, _OPEN_FILES):
+        yield
+
+
 @contextmanager
 def scratch(spark: SparkSession, label: str) -> Iterator[Keep]:
     """A function like ``materialize`` whose tables last only until the ``with`` block ends.

@@ -89,6 +89,21 @@ def test_ingest_lands_copies_once_and_a_fast_clock_drops_nobody(spark, folder, s
     assert [row.key.username for row in remembered.collect()] == ["fast"]
 
 
+def test_ingest_remembers_an_hour_in_one_entry_and_tells_its_samples_apart(spark, folder, send):
+    job = SampleIngest(spark, folder)
+    hour = series(None, on_monday("09:00"), "10n" * 4, app=None)
+    other_counter = sample(None, on_monday("09:00"), 7.0, app=None, received=on_monday("09:59"))
+    send(job, *hour[:8], *hour[:3])
+    send(job, *hour[2:], other_counter, other_counter)
+
+    landed = send(job, *hour)
+
+    assert_same_rows(
+        landed.collect(), log_of(spark, [*hour, other_counter]).select(*landed.columns).collect()
+    )
+    assert spark.read.format("statestore").load(f"{folder}/checkpoints/samples").count() == 1
+
+
 def test_ingest_doubles_nothing_when_a_written_batch_is_repeated(spark, folder, send, monkeypatch):
     job = SampleIngest(spark, folder)
     stop_at(monkeypatch, job.samples, "write", 1, afterwards=True)
