@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from deskhours.sources import folders
-from deskhours.workspace import configured
+from deskhours.workspace import bounded_tasks, configured
 
 # Event times are wall-clock times read as UTC. In any other zone, adding days to one would be off
 # by an hour across a daylight-saving change.
@@ -89,7 +89,11 @@ class StreamJob(ABC):
         self, *feeds: DataFrame, every: str | None = None, settings: Mapping[str, str] | None = None
     ) -> None:
         """Start the job and wait until it has ended, or until any of its queries fails."""
-        with stopping(self.start(*feeds, every=every, settings=settings)) as queries:
+        # A file source splits each batch by the settings that this session has at the time.
+        with (
+            bounded_tasks(self.spark),
+            stopping(self.start(*feeds, every=every, settings=settings)) as queries,
+        ):
             while queries := [query for query in queries if not query.awaitTermination(1)]:
                 pass
 

@@ -103,6 +103,7 @@ class WorkstationSessions(StreamJob):
     A session is written and forgotten once no sample that is still allowed to come can extend it.
     """
 
+    SAMPLE_COLUMNS = ("username", "workstation", "datetime", "keyboard", "mouse", "received_at")
     _SCHEMA = (
         "username string, workstation string, session_start timestamp_ntz, "
         "session_end timestamp_ntz, samples long, active_samples long"

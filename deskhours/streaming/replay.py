@@ -12,7 +12,7 @@ from deskhours.sources import folders
 from deskhours.sources.ranges import load_ends
 from deskhours.streaming import feeds
 from deskhours.streaming.job import StreamJob
-from deskhours.workspace import new_folder
+from deskhours.workspace import new_folder, partitioned_writes
 
 BATCH_ROWS = 50_000_000
 
@@ -70,7 +70,8 @@ def replay(
         depot = new_folder(job.spark, "replay")
         number = F.lpad(_cuts_before(F.col(arrival), cuts).cast("string"), len(str(len(cuts))), "0")
         numbered = rows.withColumn("delivery", number)
-        numbered.write.partitionBy("delivery").parquet(f"{depot}/waiting")
+        with partitioned_writes(rows.sparkSession):
+            numbered.write.partitionBy("delivery").parquet(f"{depot}/waiting")
         folders.make_folder(job.spark, f"{depot}/inbox")
         # The files of one delivery are in no order of time, so they must make one batch.
         streams.append(as_stream(job.spark, f"{depot}/inbox", batch_bytes=None))

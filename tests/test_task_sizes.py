@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from deskhours.operators import joins, revisions
 from deskhours.operators.activity import with_day
 from deskhours.sources.stored_log import CORRECTION_TYPE, store_log
+from deskhours.streaming.job import Flow
+from deskhours.streaming.monitoring import WorkstationSessions
+from deskhours.streaming.replay import replay
 from tests.support import (
     correction,
     corrections_of,
@@ -68,3 +71,18 @@ def test_a_log_is_stored_by_tasks_of_bounded_size(spark, log, tmp_path):
 
     assert len(data_files(stored.path)) == 3
     assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
+
+
+def test_a_stream_reads_a_large_batch_in_tasks_of_bounded_size(spark, log, tmp_path, monkeypatch):
+    job, tasks = WorkstationSessions(spark, f"{tmp_path}/job"), []
+    flows = job.flows
+
+    def count_tasks(batch, _):
+        tasks.append(batch.select(F.spark_partition_id()).distinct().count())
+
+    monkeypatch.setattr(job, "flows", lambda feed: [*flows(feed), Flow("tasks", feed, count_tasks)])
+
+    sessions = replay(job, log.repartition(12), batches=1)
+
+    assert tasks == [3]
+    assert rows_of(sessions.select("samples")) == [(240,)]
