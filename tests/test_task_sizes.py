@@ -1,10 +1,15 @@
 """A larger log must make more tasks, not larger ones, and shuffle no more than it needs to."""
 
+import re
+
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from deskhours import workspace
 from deskhours.operators import joins, revisions
 from deskhours.operators.activity import with_day
+from deskhours.plans import log_upkeep
 from deskhours.sources.stored_log import CORRECTION_TYPE, store_log
 from deskhours.streaming.job import Flow
 from deskhours.streaming.monitoring import WorkstationSessions
@@ -40,6 +45,21 @@ def log(spark, tmp_path):
     return spark.read.parquet(path)
 
 
+@pytest.fixture
+def shuffle_widths(monkeypatch, capsys):
+    """At 40 rows to a task, the numbers of partitions into which writes have shuffled samples."""
+    write = DataFrameWriter.parquet
+
+    def explaining(writer, *arguments, **options):
+        writer._df.explain()
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(workspace, "TASK_ROWS", 40)
+    monkeypatch.setattr(DataFrameWriter, "parquet", explaining)
+    by_sample = re.compile(r"hashpartitioning\([^()]*datetime[^()]*, (\d+)\)")
+    return lambda: set(map(int, by_sample.findall(capsys.readouterr().out)))
+
+
 def test_a_merge_leaves_uncorrected_rows_in_their_task(spark):
     stored = with_day(log_of(spark, DAY).repartition(8, "username"))
     stored = stored.withColumn("correction", F.lit(None).cast(CORRECTION_TYPE))
@@ -86,3 +106,11 @@ def test_a_stream_reads_a_large_batch_in_tasks_of_bounded_size(spark, log, tmp_p
 
     assert tasks == [3]
     assert rows_of(sessions.select("samples")) == [(240,)]
+
+
+def test_the_profile_spreads_its_rows_by_their_number(spark, log, tmp_path, shuffle_widths):
+    profile = log_upkeep.log_quality_profile(spark, str(tmp_path))
+
+    assert shuffle_widths() == {6}
+    assert rows_of(profile.select("samples", "surplus_copies")) == [(240, 0)]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
