@@ -16,7 +16,7 @@ from deskhours.operators.revisions import SAMPLE_KEY
 from deskhours.sources import folders
 from deskhours.sources.day_table import DayTable, days_in
 from deskhours.sources.stored_log import live_samples, store_log, stored_rows
-from deskhours.workspace import materialize
+from deskhours.workspace import bounded_tasks, materialize
 
 
 def deduplicate_log(log: DataFrame, path: str, quarantine_path: str) -> DayTable:
@@ -57,9 +57,11 @@ def backfill_from_files(
     """
     wanted = {*SAMPLE_KEY, "keyboard", "mouse", "application", "file_name", "line_no"}
     narrow = file_samples.select(*(name for name in file_samples.columns if name in wanted))
-    offered = materialize(with_day(narrow), "file-samples")
+    with bounded_tasks(narrow.sparkSession):
+        offered = materialize(with_day(narrow), "file-samples")
     stored = stored_log.read(days_in(offered))
-    missing = materialize(revisions.missing_samples(offered, stored), "missing-samples")
+    with bounded_tasks(offered.sparkSession, offered.count() + stored.count()):
+        missing = materialize(revisions.missing_samples(offered, stored), "missing-samples")
     added = with_activity_flag(with_day(missing)).withColumn("received_at", _receipt(received_at))
     stored_log.append(added.to(stored.schema))
     return missing

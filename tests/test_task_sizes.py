@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from deskhours import workspace
+from deskhours.jobs import upkeep
 from deskhours.operators import joins, revisions
 from deskhours.operators.activity import with_day
 from deskhours.plans import log_upkeep
@@ -114,3 +115,12 @@ def test_the_profile_spreads_its_rows_by_their_number(spark, log, tmp_path, shuf
     assert shuffle_widths() == {6}
     assert rows_of(profile.select("samples", "surplus_copies")) == [(240, 0)]
     assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
+
+
+def test_a_backfill_spreads_both_sides_by_their_rows(log, tmp_path, shuffle_widths):
+    stored = store_log(log.where("hour(datetime) < 10"), f"{tmp_path}/stored")
+
+    added = upkeep.backfill_from_files(stored, log.withColumn("file_name", F.lit("1.csv")))
+
+    assert shuffle_widths() == {9}
+    assert added.count() == 120
