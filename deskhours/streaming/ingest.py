@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from deskhours.functions import clock
 from deskhours.operators.activity import with_day
+from deskhours.operators.joins import sift
 from deskhours.operators.revisions import SAMPLE_KEY
 from deskhours.sources.day_table import DayTable, days_in, is_among
 from deskhours.sources.tables import SAMPLE_SCHEMA
@@ -82,7 +83,8 @@ class CorrectionMatching(StreamJob):
     A join of the two streams would hold every sample for as long as the correction feed is quiet.
     Instead the samples' keys go to a table by day of receipt, and a correction is looked up in the
     days within its reach; older days are never read again. It is looked up anew whenever one of its
-    samples arrives, and forgotten once the sample feed has passed its reach.
+    samples arrives, and forgotten once the sample feed has passed its reach. Only the samples that
+    a correction may name are ever shuffled.
     """
 
     SAMPLE_COLUMNS = (*SAMPLE_KEY, "received_at")
@@ -109,12 +111,13 @@ class CorrectionMatching(StreamJob):
 
     def _match(self, batch: DataFrame, batch_id: int) -> None:
         samples = batch.select(*self.SAMPLE_COLUMNS).dropna()
-        counted = samples.groupBy(*samples.columns).agg(F.count("*").alias("copies"))
+        counted = samples.withColumn("copies", F.lit(1).cast("long"))
         self.seen.write(counted.withColumn("received_on", clock.day_of("received_at")), batch_id)
 
         waiting = self.waiting.received(batch_id)
         issued = batch.where(F.col("correction_id").isNotNull()).select(*waiting.columns)
-        reached = waiting.join(samples.select(*SAMPLE_KEY).distinct(), SAMPLE_KEY, "semi")
+        near, _ = sift(samples.select(*SAMPLE_KEY), waiting, SAMPLE_KEY)
+        reached = waiting.join(near.distinct(), SAMPLE_KEY, "semi")
         with cached(issued.unionByName(reached).distinct()) as due:
             if not due.isEmpty():
                 self.matches.merge(self._look_up(due), self._fuller_counts)
@@ -127,9 +130,11 @@ class CorrectionMatching(StreamJob):
         opens, closes = (clock.plus_seconds("issued_at", n * self.reach) for n in (-1, 1))
         dates = F.explode(F.sequence(clock.day_of(opens), clock.day_of(closes))).alias("day")
         seen = self.seen.read().where(is_among("received_on", days_in(corrections.select(dates))))
+        near, _ = sift(seen, corrections, SAMPLE_KEY)
+        counted = near.groupBy(*self.SAMPLE_COLUMNS).agg(F.sum("copies").alias("copies"))
         hits = F.col("received_at").between(opens, closes)
         return (
-            corrections.join(seen, SAMPLE_KEY)
+            corrections.join(counted, SAMPLE_KEY)
             .where(hits)
             .unionByName(corrections.withColumn("copies", F.lit(0)), allowMissingColumns=True)
             .groupBy("correction_id", "is_delete", clock.day_of("issued_at").alias("day"))

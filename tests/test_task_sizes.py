@@ -12,6 +12,7 @@ from deskhours.operators import joins, revisions
 from deskhours.operators.activity import with_day
 from deskhours.plans import log_upkeep
 from deskhours.sources.stored_log import CORRECTION_TYPE, store_log
+from deskhours.streaming.ingest import CorrectionMatching
 from deskhours.streaming.job import Flow
 from deskhours.streaming.monitoring import WorkstationSessions
 from deskhours.streaming.replay import replay
@@ -124,3 +125,16 @@ def test_a_backfill_spreads_both_sides_by_their_rows(log, tmp_path, shuffle_widt
 
     assert shuffle_widths() == {9}
     assert added.count() == 120
+
+
+def test_matching_stores_samples_without_shuffling_them(spark, log, tmp_path, monkeypatch, capsys):
+    job = CorrectionMatching(spark, f"{tmp_path}/job")
+    write = job.seen.write
+    monkeypatch.setattr(job.seen, "write", lambda *own: own[0].explain() or write(*own))
+    change = corrections_of(spark, [correction(1, "2024-01-01", "ann", "2024-01-01 15:00")])
+
+    matches = replay(job, log.union(log), change, batches=2)
+
+    plans = capsys.readouterr().out
+    assert "Scan" in plans and "Exchange" not in plans
+    assert rows_of(matches.select("correction_id", "matched_samples")) == [(1, 2)]
