@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from deskhours import workspace
-from deskhours.jobs import upkeep
+from deskhours.jobs import imports, upkeep
 from deskhours.operators import joins, revisions
 from deskhours.operators.activity import with_day
 from deskhours.plans import log_upkeep
@@ -19,10 +19,12 @@ from deskhours.streaming.replay import replay
 from tests.support import (
     correction,
     corrections_of,
+    csv_line,
     data_files,
     log_of,
     rows_of,
     series,
+    write_csv,
 )
 
 DAY = series("ann", "2024-01-01", "1" * 240)
@@ -138,3 +140,15 @@ def test_matching_stores_samples_without_shuffling_them(spark, log, tmp_path, mo
     plans = capsys.readouterr().out
     assert "Scan" in plans and "Exchange" not in plans
     assert rows_of(matches.select("correction_id", "matched_samples")) == [(1, 2)]
+
+
+def test_csv_files_are_imported_by_tasks_of_bounded_size(spark, tmp_path):
+    for number in range(32):
+        write_csv(tmp_path / f"csv/{number}.csv", csv_line("2024-01-01 09:00:00", f"user{number}"))
+    paths = (f"{tmp_path}/{name}" for name in ("csv", "table", "quarantine"))
+
+    table = imports.import_csv_log(spark, *paths)
+
+    # Four files fill a task, so eight tasks parse the lines and two store what those wrote.
+    assert len(data_files(table.path)) == 2
+    assert table.read().count() == 32
