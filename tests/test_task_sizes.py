@@ -152,3 +152,10 @@ def test_csv_files_are_imported_by_tasks_of_bounded_size(spark, tmp_path):
     # Four files fill a task, so eight tasks parse the lines and two store what those wrote.
     assert len(data_files(table.path)) == 2
     assert table.read().count() == 32
+
+
+def test_deduplication_spreads_its_rows_by_their_number(spark, log, tmp_path, shuffle_widths):
+    kept = log_upkeep.log_deduplication(spark, str(tmp_path))
+
+    assert shuffle_widths() == {6}
+    assert kept.count() == 240
