@@ -10,7 +10,7 @@ from deskhours import workspace
 from deskhours.jobs import imports, upkeep
 from deskhours.operators import joins, revisions
 from deskhours.operators.activity import with_day
-from deskhours.plans import log_upkeep
+from deskhours.plans import log_upkeep, reporting
 from deskhours.sources.stored_log import CORRECTION_TYPE, store_log
 from deskhours.streaming.ingest import CorrectionMatching
 from deskhours.streaming.job import Flow
@@ -159,3 +159,13 @@ def test_deduplication_spreads_its_rows_by_their_number(spark, log, tmp_path, sh
 
     assert shuffle_widths() == {6}
     assert kept.count() == 240
+
+
+def test_cleaned_reports_spread_their_rows_by_their_number(spark, log, tmp_path, shuffle_widths):
+    last_deleted = [correction(1, "2024-01-02", "ann", "2024-01-01 19:55", delete=True)]
+    corrections_of(spark, last_deleted).write.parquet(f"{tmp_path}/sample_corrections.parquet")
+
+    figures = reporting.cleaned_log_reports(spark, str(tmp_path))
+
+    assert shuffle_widths() == {6}
+    assert rows_of(figures.select("username", "total_hours")) == [("ann", 19.83)]
