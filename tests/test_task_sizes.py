@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from deskhours import workspace
 from deskhours.jobs import imports, upkeep
 from deskhours.operators import joins, revisions
-from deskhours.operators.activity import with_day
 from deskhours.plans import log_upkeep, reporting
-from deskhours.sources.stored_log import CORRECTION_TYPE, store_log
+from deskhours.sources.stored_log import store_log
 from deskhours.streaming.ingest import CorrectionMatching
 from deskhours.streaming.job import Flow
 from deskhours.streaming.monitoring import WorkstationSessions
@@ -64,9 +63,8 @@ def shuffle_widths(monkeypatch, capsys):
     return lambda: set(map(int, by_sample.findall(capsys.readouterr().out)))
 
 
-def test_a_merge_leaves_uncorrected_rows_in_their_task(spark):
-    stored = with_day(log_of(spark, DAY).repartition(8, "username"))
-    stored = stored.withColumn("correction", F.lit(None).cast(CORRECTION_TYPE))
+def test_a_merge_leaves_uncorrected_rows_in_their_task(spark, tmp_path):
+    stored = store_log(log_of(spark, DAY).coalesce(1), str(tmp_path)).read()
     change = corrections_of(spark, [correction(1, "2024-01-02", "ann", "2024-01-01", 7.0)])
 
     merged = revisions.merge_corrections(
